@@ -1,0 +1,152 @@
+"""Forest, tree, boosting and logistic regression on Spark MLlib.
+
+Fitting is distributed over the train rows' partitions; nothing is sampled or
+collected. Scikit-learn style parameters map as follows: unlimited depth is
+MLlib's deepest tree (30); ``C`` becomes ``regParam = 1 / (C * n)`` on raw,
+unstandardised features; multiclass boosting is one-vs-rest over binary
+gradient-boosted trees with a softmax over the per-class margins.
+"""
+
+from __future__ import annotations
+
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import (
+    DecisionTreeClassificationModel,
+    DecisionTreeClassifier,
+    GBTClassifier,
+    LogisticRegression,
+    LogisticRegressionModel,
+    OneVsRest,
+    OneVsRestModel,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cultivar.models.base import Classifier, Signature, argmax_label, probabilities_over_labels
+
+MAX_DEPTH = 30
+
+
+def assemble(df: DataFrame, features: list[str], out: str = "features") -> DataFrame:
+    return VectorAssembler(inputCols=features, outputCol=out, handleInvalid="keep").transform(df)
+
+
+def _train_frame(train: DataFrame, features: list[str]) -> DataFrame:
+    return assemble(train.select(*features, F.col("label").cast("double").alias("label")), features)
+
+
+def _depth(d) -> int:
+    return MAX_DEPTH if d is None else min(int(d), MAX_DEPTH)
+
+
+class MLlibClassifier(Classifier):
+    """A fitted MLlib model behind the shared interface."""
+
+    model_cls = None
+
+    def __init__(self, labels, model=None, signature: Signature | None = None, params: dict | None = None):
+        super().__init__(labels, signature, params)
+        self.model = model
+
+    def _raw_scores(self, scored: DataFrame) -> DataFrame:
+        return scored.withColumn("_p", vector_to_array("probability"))
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        cols = df.columns
+        scored = self.model.transform(assemble(df, self.features, "_features"))
+        scored = self._raw_scores(scored)
+        prob = probabilities_over_labels(F.col("_p"), self.labels)
+        out = scored.withColumn("probabilities", prob)
+        out = out.withColumn("prediction", argmax_label(F.col("probabilities"), self.labels))
+        return out.select(*[c for c in cols if c not in ("prediction", "probabilities")], "prediction", "probabilities")
+
+    def _save_state(self, path: str) -> None:
+        self.model.write().overwrite().save(f"{path}/mllib")
+
+    @classmethod
+    def load_state(cls, path: str, meta: dict) -> "MLlibClassifier":
+        model = cls.model_cls.load(f"{path}/mllib")
+        return cls(meta["labels"], model, Signature.from_json(meta["signature"]), meta["params"])
+
+
+class RandomForest(MLlibClassifier):
+    family = "random_forest"
+    model_cls = RandomForestClassificationModel
+
+    @classmethod
+    def fit(cls, train: DataFrame, labels, n_estimators=100, max_depth=None, max_features="sqrt", min_samples_leaf=1,
+            seed=42, max_bins=128, **_) -> "RandomForest":
+        strategy = "sqrt" if max_features in ("auto", "sqrt") else max_features
+        est = RandomForestClassifier(
+            featuresCol="features", labelCol="label", numTrees=int(n_estimators), maxDepth=_depth(max_depth),
+            featureSubsetStrategy=strategy, minInstancesPerNode=int(min_samples_leaf), bootstrap=True, seed=seed,
+            maxBins=max_bins, subsamplingRate=1.0,
+        )
+        m = est.fit(_train_frame(train, Signature().features)).setFeaturesCol("_features")
+        params = dict(n_estimators=n_estimators, max_depth=max_depth, max_features=strategy, min_samples_leaf=min_samples_leaf, seed=seed)
+        return cls(labels, m, params=params)
+
+
+class DecisionTree(MLlibClassifier):
+    family = "decision_tree"
+    model_cls = DecisionTreeClassificationModel
+
+    @classmethod
+    def fit(cls, train: DataFrame, labels, criterion="gini", max_depth=None, min_samples_leaf=1, seed=42, max_bins=1024, **_) -> "DecisionTree":
+        est = DecisionTreeClassifier(
+            featuresCol="features", labelCol="label", impurity=criterion, maxDepth=_depth(max_depth),
+            minInstancesPerNode=int(min_samples_leaf), seed=seed, maxBins=max_bins,
+        )
+        m = est.fit(_train_frame(train, Signature().features)).setFeaturesCol("_features")
+        return cls(labels, m, params=dict(criterion=criterion, max_depth=max_depth, min_samples_leaf=min_samples_leaf, seed=seed))
+
+
+class LogisticRegressionModelWrap(MLlibClassifier):
+    family = "logistic_regression"
+    model_cls = LogisticRegressionModel
+
+    @classmethod
+    def fit(cls, train: DataFrame, labels, C=1.0, penalty="l2", l1_ratio=0.5, max_iter=1000, **_) -> "LogisticRegressionModelWrap":
+        n = train.count()
+        alpha = {"l2": 0.0, "l1": 1.0, "elasticnet": float(l1_ratio)}[penalty]
+        est = LogisticRegression(
+            featuresCol="features", labelCol="label", family="multinomial", regParam=1.0 / (float(C) * n),
+            elasticNetParam=alpha, standardization=False, maxIter=int(max_iter), tol=1e-6,
+        )
+        m = est.fit(_train_frame(train, Signature().features)).setFeaturesCol("_features")
+        return cls(labels, m, params=dict(C=C, penalty=penalty, l1_ratio=l1_ratio, max_iter=max_iter))
+
+
+class GradientBoosting(MLlibClassifier):
+    family = "gradient_boosting"
+    model_cls = OneVsRestModel
+
+    @classmethod
+    def fit(cls, train: DataFrame, labels, n_estimators=100, learning_rate=0.1, max_depth=3, min_samples_leaf=1, seed=42,
+            parallelism=4, **_) -> "GradientBoosting":
+        gbt = GBTClassifier(
+            featuresCol="features", labelCol="label", maxIter=int(n_estimators), stepSize=float(learning_rate),
+            maxDepth=int(max_depth), minInstancesPerNode=int(min_samples_leaf), seed=seed, lossType="logistic",
+        )
+        frame = _train_frame(train, Signature().features).cache()
+        ovr = OneVsRest(classifier=gbt, featuresCol="features", labelCol="label", parallelism=parallelism)
+        m = ovr.fit(frame).setFeaturesCol("_features")
+        frame.unpersist()
+        return cls(labels, m, params=dict(n_estimators=n_estimators, learning_rate=learning_rate, max_depth=max_depth, seed=seed))
+
+    def _raw_scores(self, scored: DataFrame) -> DataFrame:
+        # Softmax of the per-class margins, computed stably.
+        raw = vector_to_array("rawPrediction")
+        m = F.array_max(raw)
+        ex = F.transform(raw, lambda r: F.exp(r - m))
+        tot = F.aggregate(ex, F.lit(0.0), lambda a, b: a + b)
+        return scored.withColumn("_p", F.transform(ex, lambda e: e / tot))
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        for m in self.model.models:
+            m.setFeaturesCol("_features")
+        return super().transform(df)

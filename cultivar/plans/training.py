@@ -410,3 +410,18 @@ def evaluate_tuned(spark, folder):
 def hyperparameter_tuning_job(spark, folder):
     """Tuned best candidate per family with its CV score, holdout scores and the winner."""
     return tune_families(spark, folder)
+
+
+def holdout_classification_report(spark: SparkSession, folder: str, family: str = "gaussian_nb", seed: int = 42) -> DataFrame:
+    """How well does a model classify held-out rows? Stratified 80/20 split,
+    one fit, then a classification report of the test rows."""
+    from cultivar.operators.evaluation import class_stats_from_confusion, classification_report_from_stats, confusion_counts
+
+    labels = class_labels(spark, folder)
+    rows = split_stratified_rows(usable(spark, folder), 0.2, seed).cache()
+    model = fit_family(family, rows.filter(F.col("split") == "train"), labels)
+    scored = model.transform(rows.filter(F.col("split") == "test").select("row_id", "label", *FEATURES))
+    scored = scored.withColumn("model_name", F.lit(family))
+    conf = confusion_counts(scored, ["model_name"], actual="label", predicted="prediction")
+    stats = class_stats_from_confusion(conf, ["model_name"])
+    return classification_report_from_stats(stats, ["model_name"], read_table(spark, folder, "class_names"))

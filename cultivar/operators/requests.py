@@ -50,7 +50,7 @@ def _instance(e: Column) -> Column:
         .when(~ok_nums, _code("non_numeric"))
         .otherwise(F.lit(0))
     )
-    return F.struct(err.alias("err"), F.transform(vals, lambda x: x.cast("double")).alias("x"))
+    return F.struct(err.alias("err"), F.transform(vals, lambda x: x.try_cast("double")).alias("x"))
 
 
 def parse_json_payload(payload: Column) -> Column:
@@ -89,7 +89,7 @@ def parse_delimited_payload(payload: Column) -> Column:
     errors = F.array(*[F.lit(e) for e in ERRORS])
     return F.struct(
         F.when(code.isNotNull(), F.element_at(errors, code.cast("int"))).alias("error"),
-        F.when(code.isNull(), F.array(F.transform(fields, lambda x: x.cast("double")))).alias("instances"),
+        F.when(code.isNull(), F.array(F.transform(fields, lambda x: x.try_cast("double")))).alias("instances"),
     )
 
 

@@ -183,7 +183,7 @@ def shuffle_split_rows(usable: DataFrame, k: int = 5, test_size: float = 0.2, se
     """k independent holdouts: repeat r ranks rows by the hash salted with r."""
     n = usable.count()
     n_test = _n_test(n, test_size)
-    reps = usable.withColumn("repeat", F.explode(F.sequence(F.lit(1), F.lit(k))).cast("int"))
+    reps = usable.withColumn("repeat", F.explode(F.sequence(F.lit(1), F.lit(int(k)))))
     salted = F.concat(F.lit(str(seed)), F.lit("/"), F.col("repeat").cast("string"))
     with_h = reps.withColumn("_h", row_hash("row_id", salted))
     bits = int(math.log2(DEFAULT_BUCKETS))

@@ -174,3 +174,28 @@ def project_selected(rows: DataFrame, selection: DataFrame, keep: list[str] | No
     chosen = [r["feature"] for r in selection.filter("selected").orderBy("position").collect()]
     keep = list(keep or ["row_id"])
     return rows.select(*keep, *chosen)
+
+
+def polynomial_columns(features: list[str] = FEATURES, degree: int = 2, include_bias: bool = False):
+    """All monomials up to ``degree`` in graded order, named ``a``, ``a^2``,
+    ``a b``: 4 features give 14 columns at degree 2."""
+    import itertools
+
+    terms = []
+    if include_bias:
+        terms.append(("1", F.lit(1.0)))
+    for d in range(1, degree + 1):
+        for combo in itertools.combinations_with_replacement(range(len(features)), d):
+            counts = {i: combo.count(i) for i in sorted(set(combo))}
+            name = " ".join(features[i] if c == 1 else f"{features[i]}^{c}" for i, c in counts.items())
+            expr = F.lit(1.0)
+            for i in combo:
+                expr = expr * F.col(features[i])
+            terms.append((name, expr))
+    return terms
+
+
+def polynomial_features(specimens: DataFrame, degree: int = 2, include_bias: bool = False) -> DataFrame:
+    """Usable specimens projected onto their polynomial terms, keyed by row_id."""
+    rows = usable_specimens(specimens)
+    return rows.select("row_id", *[e.alias(n) for n, e in polynomial_columns(FEATURES, degree, include_bias)])

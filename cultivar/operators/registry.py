@@ -99,7 +99,9 @@ def version_stages(model_events: DataFrame) -> DataFrame:
     )
     marks = state.select("model_name", "stage0", "since", "since_time", F.lit(False).alias("_arch"), "version", "run_id")
     events = marks.unionByName(arch.withColumn("version", F.lit(None).cast("int")).withColumn("run_id", F.lit(None).cast("string")))
-    w = Window.partitionBy("model_name", "stage0").orderBy("since").rowsBetween(1, Window.unboundedFollowing)
+    # At equal seq the archiving event sorts first, so a version's own archiving
+    # transition is never among the events that follow it.
+    w = Window.partitionBy("model_name", "stage0").orderBy("since", F.col("_arch").desc()).rowsBetween(1, Window.unboundedFollowing)
     nxt = events.withColumn("_next", F.min(F.when(F.col("_arch"), F.struct("since", "since_time"))).over(w))
     out = nxt.filter(~F.col("_arch"))
     archived = F.col("_next").isNotNull() & F.col("stage0").isin(*ARCHIVING_STAGES)

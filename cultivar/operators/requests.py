@@ -30,12 +30,20 @@ def _code(name: str) -> Column:
     return F.lit(ERRORS.index(name) + 1)
 
 
-def _instance(e: Column) -> Column:
-    """Check one instance's JSON text: a 4-value list or a named object."""
-    is_list = F.startswith(F.trim(e), F.lit("["))
-    is_obj = F.startswith(F.trim(e), F.lit("{"))
-    lst = F.from_json(e, "array<string>")
-    obj = F.from_json(e, "map<string,string>")
+def _parse_instance(e: Column) -> Column:
+    """First stage for one instance's JSON text: both readings of it, once."""
+    t = F.trim(e)
+    return F.struct(
+        F.startswith(t, F.lit("[")).alias("is_list"),
+        F.startswith(t, F.lit("{")).alias("is_obj"),
+        F.from_json(e, "array<string>").alias("lst"),
+        F.from_json(e, "map<string,string>").alias("obj"),
+    )
+
+
+def _check_instance(p: Column) -> Column:
+    """Second stage: error code (0 when valid) and the 4 values of one instance."""
+    is_list, is_obj, lst, obj = p["is_list"], p["is_obj"], p["lst"], p["obj"]
     list_vals = F.transform(lst, lambda x: F.trim(x))
     obj_vals = F.array(*[F.trim(F.element_at(obj, F.lit(f))) for f in FEATURES])
     has_all = F.forall(F.array(*[F.lit(f) for f in FEATURES]), lambda f: F.array_contains(F.map_keys(obj), f))
@@ -53,29 +61,34 @@ def _instance(e: Column) -> Column:
     return F.struct(err.alias("err"), F.transform(vals, lambda x: x.try_cast("double")).alias("x"))
 
 
-def parse_json_payload(payload: Column) -> Column:
-    """A struct of ``error`` (NULL when valid) and ``instances`` (arrays of 4 doubles)."""
-    text = F.trim(payload)
-    obj = F.from_json(text, "map<string,string>")
-    inst_text = F.element_at(obj, F.lit("instances"))
-    inst = F.from_json(inst_text, "array<string>")
-    has_inst = F.array_contains(F.map_keys(obj), "instances")
-    has_feat = F.array_contains(F.map_keys(obj), "features")
-    items = F.when(has_inst, inst).when(has_feat, F.array(F.element_at(obj, F.lit("features")))).otherwise(F.array(text))
-    checked = F.transform(items, _instance)
-    first_err = F.array_min(F.filter(F.transform(checked, lambda c: c["err"]), lambda c: c > 0))
+def _json_stages(df: DataFrame, text: Column) -> DataFrame:
+    """Parse a JSON payload in stages, so every heavy expression runs once per row."""
+    staged = df.withColumn("_obj", F.from_json(text, "map<string,string>"))
+    keys = F.map_keys("_obj")
+    staged = staged.withColumn("_has_inst", F.array_contains(keys, "instances")).withColumn(
+        "_inst", F.from_json(F.element_at("_obj", F.lit("instances")), "array<string>")
+    )
+    items = (
+        F.when(F.col("_has_inst"), F.col("_inst"))
+        .when(F.array_contains(keys, "features"), F.array(F.element_at("_obj", F.lit("features"))))
+        .otherwise(F.array(text))
+    )
+    staged = staged.withColumn("_items", F.transform(items, _parse_instance))
+    staged = staged.withColumn("_checked", F.transform("_items", _check_instance))
+    first_err = F.array_min(F.filter(F.transform("_checked", lambda c: c["err"]), lambda c: c > 0))
     code = (
-        F.when(obj.isNull(), _code("malformed"))
-        .when(F.size(obj) == 0, _code("empty"))
-        .when(has_inst & inst.isNull(), _code("malformed"))
-        .when(has_inst & (F.size(inst) == 0), _code("empty"))
+        F.when(F.col("_obj").isNull(), _code("malformed"))
+        .when(F.size("_obj") == 0, _code("empty"))
+        .when(F.col("_has_inst") & F.col("_inst").isNull(), _code("malformed"))
+        .when(F.col("_has_inst") & (F.size("_inst") == 0), _code("empty"))
         .otherwise(first_err)
     )
+    staged = staged.withColumn("_code", code)
     errors = F.array(*[F.lit(e) for e in ERRORS])
-    return F.struct(
-        F.when(code.isNotNull(), F.element_at(errors, code.cast("int"))).alias("error"),
-        F.when(code.isNull(), F.transform(checked, lambda c: c["x"])).alias("instances"),
+    out = staged.withColumn("error", F.when(F.col("_code").isNotNull(), F.element_at(errors, F.col("_code").cast("int")))).withColumn(
+        "instances", F.when(F.col("_code").isNull(), F.transform("_checked", lambda c: c["x"]))
     )
+    return out.drop("_obj", "_has_inst", "_inst", "_items", "_checked", "_code")
 
 
 def parse_delimited_payload(payload: Column) -> Column:
@@ -96,10 +109,12 @@ def parse_delimited_payload(payload: Column) -> Column:
 def parse_requests(requests: DataFrame) -> DataFrame:
     """Every request with ``kind`` ('json' or 'delimited'), ``error`` and ``instances``."""
     is_json = F.startswith(F.trim(F.col("payload")), F.lit("{"))
-    parsed = F.when(is_json, parse_json_payload(F.col("payload"))).otherwise(parse_delimited_payload(F.col("payload")))
-    return requests.select(
-        "*", F.when(is_json, "json").otherwise("delimited").alias("kind"), parsed.alias("_p")
-    ).select("*", F.col("_p.error").alias("error"), F.col("_p.instances").alias("instances")).drop("_p")
+    kinds = requests.withColumn("kind", F.when(is_json, "json").otherwise("delimited"))
+    js = _json_stages(kinds.filter(F.col("kind") == "json"), F.trim(F.col("payload")))
+    dl = kinds.filter(F.col("kind") == "delimited")
+    dl = dl.withColumn("_p", parse_delimited_payload(F.col("payload")))
+    dl = dl.withColumn("error", F.col("_p.error")).withColumn("instances", F.col("_p.instances")).drop("_p")
+    return js.unionByName(dl)
 
 
 def instance_rows(parsed: DataFrame) -> DataFrame:

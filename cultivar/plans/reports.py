@@ -295,3 +295,23 @@ def model_catalog(spark, folder):
 
 def version_details(spark, folder):
     return registry.version_details(*_t(spark, folder, "model_events", "run_metrics"))
+
+
+def polynomial_features(spark, folder):
+    return preprocess.polynomial_features(*_t(spark, folder, "specimens"))
+
+
+def folds_leave_one_out(spark, folder):
+    """One fold per usable row: fold = 1-based rank by row_id, computed in ranges."""
+    from cultivar.sources.tables import usable_specimens
+
+    rows = usable_specimens(read_table(spark, folder, "specimens")).select("row_id", "label")
+    pos = splits.ordered_positions(rows, "row_id")
+    return pos.select("row_id", "label", (F.col("pos") + 1).cast("int").alias("fold"))
+
+
+def append_monitor_log(spark, folder):
+    """The monitoring log with the tracked batches of the prediction log appended by column name."""
+    log, scored = _t(spark, folder, "monitor_log", "scored_rows")
+    new = monitoring.track_batches(scored).withColumnRenamed("batch_id", "data_source")
+    return monitoring.append_monitor_log(log, new)

@@ -167,3 +167,13 @@ def model_smoke_test(spark: SparkSession, folder: str, experiment_id: int | None
     agg = scored.agg(F.count(F.lit(1)).alias("n_rows"), F.avg("confidence").alias("mean_confidence"),
                      F.count_distinct("prediction").cast("int").alias("n_classes_predicted"))
     return agg.select(F.lit(best["run_id"]).alias("run_id"), "n_rows", "mean_confidence", "n_classes_predicted")
+
+
+def score_batch(spark: SparkSession, folder: str, as_of: str = "2026-07-01 00:00:00", model: Classifier | None = None) -> DataFrame:
+    """All specimen columns of complete distinct rows, plus ``prediction`` and
+    one ``prediction_timestamp`` for the whole batch."""
+    model = model or request_model(spark, folder)
+    rows = distinct_specimens(read_table(spark, folder, "specimens"))
+    for f in FEATURES:
+        rows = rows.filter(F.col(f).isNotNull())
+    return model.transform(rows).drop("probabilities").withColumn("prediction_timestamp", F.to_timestamp(F.lit(as_of)))

@@ -25,6 +25,7 @@ _CTES = {
     "en": ("_entrants", ("fm",)),
     "le": ("_live_events", ()),
     "vv": ("_versions", ("le",)),
+    "bm": ("_batch_monitor", ("dsr",)),
 }
 
 # Query name -> (SQL file, CTEs it reads).
@@ -75,6 +76,19 @@ QUERIES = {
     "model_catalog": ("registered_model_catalog", ("vv",)),
     "fit_knn": ("knn_holdout_votes", ("us",)),
     "leave_one_out_knn": ("knn_leave_one_out", ("us",)),
+    "split_stratified": ("stratified_hash_split", ("us",)),
+    "folds_stratified": ("stratified_hash_folds", ("us",)),
+    "folds_stratified_unshuffled": ("stratified_block_folds", ("us",)),
+    "folds_shuffle_split": ("repeated_hash_holdouts", ("us",)),
+    "folds_leave_one_out": ("one_fold_per_row", ("us",)),
+    "polynomial_features": ("polynomial_terms", ("us",)),
+    "conform_features": ("signature_binding", ("ds",)),
+    "stream_dedup_scores": ("distinct_score_rows", ("dsr",)),
+    "stream_hourly_volume": ("hourly_score_counts", ("dsr",)),
+    "gaussian_nb_classes": ("naive_bayes_class_table", ("us",)),
+    "fit_gaussian_nb": ("naive_bayes_predictions", ("us",)),
+    "append_monitor_log": ("log_with_new_batches", ("bm",)),
+    "sink_csv": ("class_shares_per_batch", ("dsr",)),
 }
 
 

@@ -27,6 +27,8 @@ def _norm(v, places: int = 6):
             return "nan"
         scale = max(1.0, abs(v))
         return round(v / scale, places) * scale if scale > 1e6 else round(v, places)
+    if isinstance(v, dict):
+        return tuple(sorted((str(k), _norm(x, places)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, places) for x in v)
     if hasattr(v, "tzinfo") and v.tzinfo is not None:

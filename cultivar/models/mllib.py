@@ -9,7 +9,6 @@ gradient-boosted trees with a softmax over the per-class margins.
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (
     DecisionTreeClassificationModel,
     DecisionTreeClassifier,
@@ -26,7 +25,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cultivar.models.base import Classifier, Signature, argmax_label, probabilities_over_labels
+from cultivar.models.base import Classifier, Signature, argmax_label, probabilities_over_labels, sized_partitions
 
 MAX_DEPTH = 30
 
@@ -117,7 +116,9 @@ class LogisticRegressionModelWrap(MLlibClassifier):
             featuresCol="features", labelCol="label", family="multinomial", regParam=1.0 / (float(C) * n),
             elasticNetParam=alpha, standardization=False, maxIter=int(max_iter), tol=1e-6,
         )
-        m = est.fit(_train_frame(train, Signature().features)).setFeaturesCol("_features")
+        frame = sized_partitions(_train_frame(train, Signature().features)).cache()
+        m = est.fit(frame).setFeaturesCol("_features")
+        frame.unpersist()
         return cls(labels, m, params=dict(C=C, penalty=penalty, l1_ratio=l1_ratio, max_iter=max_iter))
 
 
@@ -132,7 +133,7 @@ class GradientBoosting(MLlibClassifier):
             featuresCol="features", labelCol="label", maxIter=int(n_estimators), stepSize=float(learning_rate),
             maxDepth=int(max_depth), minInstancesPerNode=int(min_samples_leaf), seed=seed, lossType="logistic",
         )
-        frame = _train_frame(train, Signature().features).cache()
+        frame = sized_partitions(_train_frame(train, Signature().features)).cache()
         ovr = OneVsRest(classifier=gbt, featuresCol="features", labelCol="label", parallelism=parallelism)
         m = ovr.fit(frame).setFeaturesCol("_features")
         frame.unpersist()

@@ -27,13 +27,14 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cultivar.models.base import Classifier, Signature
+from cultivar.models.base import Classifier, Signature, sized_partitions
 from cultivar.sources.tables import FEATURES
 
 
 def _fit_pair(train: DataFrame, cols: list[str], a: int, b: int, C: float, max_iter: int) -> dict:
     pair = train.filter(F.col("label").isin(a, b)).select(*cols, F.when(F.col("label") == b, 1.0).otherwise(0.0).alias("y"))
-    pair = VectorAssembler(inputCols=cols, outputCol="v").transform(pair).select("v", "y").cache()
+    pair = VectorAssembler(inputCols=cols, outputCol="v").transform(pair).select("v", "y")
+    pair = sized_partitions(pair).cache()
     n = pair.count()
     svc = LinearSVC(featuresCol="v", labelCol="y", regParam=1.0 / (C * max(n, 1)), standardization=False, maxIter=max_iter, tol=1e-4)
     m = svc.fit(pair)

@@ -160,6 +160,8 @@ def track_batches(spark, folder):
 def _pair(spark, folder):
     scored = read_table(spark, folder, "scored_rows")
     pair = validation.shadow_pair(scored)
+    if pair is None:
+        raise ValueError("no two versions of one model scored the same rows")
     name, a, b = pair
     key = lambda v: (0, int(v)) if v.isdigit() else (1, v)
     champ, chall = sorted([a, b], key=key)
@@ -188,8 +190,11 @@ def _busiest_model(log: DataFrame) -> str:
 
 
 def performance_history(spark, folder):
+    """History of the model with the most log rows in the look-back window."""
     log = read_table(spark, folder, "monitor_log")
-    return monitoring.performance_history(log, _busiest_model(log))
+    recent = monitoring.in_window(log)
+    name = _busiest_model(recent) if recent.limit(1).count() else _busiest_model(log)
+    return monitoring.performance_history(log, name)
 
 
 def detect_degradation(spark, folder):

@@ -26,6 +26,8 @@ _CTES = {
     "le": ("_live_events", ()),
     "vv": ("_versions", ("le",)),
     "bm": ("_batch_monitor", ("dsr",)),
+    "st": ("_stages", ("le", "vv")),
+    "sc": ("_shadow_cells", ("ls",)),
 }
 
 # Query name -> (SQL file, CTEs it reads).
@@ -89,6 +91,14 @@ QUERIES = {
     "fit_gaussian_nb": ("naive_bayes_predictions", ("us",)),
     "append_monitor_log": ("log_with_new_batches", ("bm",)),
     "sink_csv": ("class_shares_per_batch", ("dsr",)),
+    "version_stages": ("current_stages", ("st",)),
+    "resolve_version": ("resolved_versions", ("st",)),
+    "version_details": ("version_detail_rows", ("st", "fm")),
+    "promotion_gate": ("staging_gate", ("st", "fm")),
+    "run_metric_maps": ("run_maps", ("fm",)),
+    "mcnemar_test": ("paired_mcnemar", ("sc",)),
+    "ab_compare": ("paired_metric_comparison", ("sc",)),
+    "performance_history": ("window_history", ()),
 }
 
 

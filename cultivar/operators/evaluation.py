@@ -9,7 +9,7 @@ actual and predicted values; a zero denominator gives 0.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cultivar.functions.joins import lookup
@@ -74,32 +74,36 @@ def class_stats_from_confusion(conf: DataFrame, by: list[str]) -> DataFrame:
     )
 
 
-def macro_from_class_stats(stats: DataFrame, by: list[str]) -> DataFrame:
+def summary_from_class_stats(stats: DataFrame, by: list[str]) -> DataFrame:
+    """One aggregate per group: n, accuracy, class count, macro and weighted metrics."""
+    n = F.sum("support")
     return stats.groupBy(*by).agg(
+        n.alias("n"),
+        (F.sum("tp") / n).alias("accuracy"),
         F.count(F.lit(1)).cast("int").alias("n_classes"),
         F.avg("precision").alias("precision_macro"),
         F.avg("recall").alias("recall_macro"),
         F.avg("f1").alias("f1_macro"),
-    )
-
-
-def weighted_from_class_stats(stats: DataFrame, by: list[str]) -> DataFrame:
-    n = F.sum("support")
-    return stats.groupBy(*by).agg(
-        n.alias("n"),
-        (F.sum("tp") / n).alias("accuracy"),
         (F.sum(F.col("precision") * F.col("support")) / n).alias("precision_weighted"),
         (F.sum(F.col("recall") * F.col("support")) / n).alias("recall_weighted"),
         (F.sum(F.col("f1") * F.col("support")) / n).alias("f1_weighted"),
     )
 
 
+def macro_from_class_stats(stats: DataFrame, by: list[str]) -> DataFrame:
+    return summary_from_class_stats(stats, by).select(*by, "n_classes", "precision_macro", "recall_macro", "f1_macro")
+
+
+def weighted_from_class_stats(stats: DataFrame, by: list[str]) -> DataFrame:
+    return summary_from_class_stats(stats, by).select(*by, "n", "accuracy", "precision_weighted", "recall_weighted", "f1_weighted")
+
+
 def evaluate(df: DataFrame, by: list[str], actual: str = "actual", predicted: str = "prediction") -> DataFrame:
     """One row per group: n, accuracy, macro and weighted precision, recall and F1."""
     keys = list(by) or ["_all"]
     src = df if by else df.withColumn("_all", F.lit(0))
     stats = class_stats_from_confusion(confusion_counts(src, keys, actual, predicted), keys)
-    out = weighted_from_class_stats(stats, keys).join(macro_from_class_stats(stats, keys), keys, "inner")
+    out = summary_from_class_stats(stats, keys)
     return out if by else out.drop("_all")
 
 
@@ -140,32 +144,38 @@ def metrics_weighted(scored_rows: DataFrame) -> DataFrame:
 
 
 def classification_report_from_stats(stats: DataFrame, by: list[str], class_names: DataFrame) -> DataFrame:
-    """Class rows, then 'accuracy', 'macro avg' and 'weighted avg' rows per group."""
+    """Class rows, then 'accuracy', 'macro avg' and 'weighted avg' rows per group.
+
+    Group totals come from a window over the (tiny) per-class table, and each
+    group's first class row also emits the three summary rows, so the scored
+    rows are aggregated once for the whole report.
+    """
     names = lookup(class_names.select("label", "class_name").dropDuplicates(["label"]))
-    rows = stats.join(names, "label", "left").select(
-        *by,
-        F.coalesce("class_name", F.col("label").cast("string")).alias("row"),
-        "precision",
-        "recall",
-        "f1",
-        F.col("support").cast("long").alias("support"),
-    )
-    macro = macro_from_class_stats(stats, by)
-    weighted = weighted_from_class_stats(stats, by)
-    summary = weighted.join(macro, by, "inner")
-    acc = summary.select(
-        *by, F.lit("accuracy").alias("row"), F.lit(None).cast("double").alias("precision"),
-        F.lit(None).cast("double").alias("recall"), F.col("accuracy").alias("f1"), F.col("n").alias("support"),
-    )
-    mac = summary.select(
-        *by, F.lit("macro avg").alias("row"), F.col("precision_macro").alias("precision"),
-        F.col("recall_macro").alias("recall"), F.col("f1_macro").alias("f1"), F.col("n").alias("support"),
-    )
-    wei = summary.select(
-        *by, F.lit("weighted avg").alias("row"), F.col("precision_weighted").alias("precision"),
-        F.col("recall_weighted").alias("recall"), F.col("f1_weighted").alias("f1"), F.col("n").alias("support"),
+    w = Window.partitionBy(*by)
+    n = F.sum("support").over(w)
+    tot = stats.select(
+        *by, "label", "precision", "recall", "f1", "support",
+        n.alias("_n"),
+        (F.sum("tp").over(w) / n).alias("_acc"),
+        F.avg("precision").over(w).alias("_pm"), F.avg("recall").over(w).alias("_rm"), F.avg("f1").over(w).alias("_fm"),
+        (F.sum(F.col("precision") * F.col("support")).over(w) / n).alias("_pw"),
+        (F.sum(F.col("recall") * F.col("support")).over(w) / n).alias("_rw"),
+        (F.sum(F.col("f1") * F.col("support")).over(w) / n).alias("_fw"),
+        F.row_number().over(w.orderBy("label")).alias("_rn"),
+    ).join(names, "label", "left")
+
+    def row(name, p, r, f, sup):
+        return F.struct(name.alias("row"), p.cast("double").alias("precision"), r.cast("double").alias("recall"),
+                        f.cast("double").alias("f1"), sup.cast("long").alias("support"))
+
+    own = row(F.coalesce("class_name", F.col("label").cast("string")), F.col("precision"), F.col("recall"), F.col("f1"), F.col("support"))
+    summary = F.array(
+        row(F.lit("accuracy"), F.lit(None), F.lit(None), F.col("_acc"), F.col("_n")),
+        row(F.lit("macro avg"), F.col("_pm"), F.col("_rm"), F.col("_fm"), F.col("_n")),
+        row(F.lit("weighted avg"), F.col("_pw"), F.col("_rw"), F.col("_fw"), F.col("_n")),
     )
-    return rows.unionByName(acc).unionByName(mac).unionByName(wei)
+    rows = F.when(F.col("_rn") == 1, F.concat(F.array(own), summary)).otherwise(F.array(own))
+    return tot.select(*by, F.explode(rows).alias("r")).select(*by, "r.*")
 
 
 def classification_report(scored_rows: DataFrame, class_names: DataFrame) -> DataFrame:

@@ -38,14 +38,73 @@ def batch_metrics_from_counts(sizes: DataFrame, conf: DataFrame) -> DataFrame:
     )
 
 
-def track_batches(scored_rows: DataFrame) -> DataFrame:
-    """One monitoring row per (model_name, model_version, batch_id)."""
+def batch_cells(scored_rows: DataFrame) -> DataFrame:
+    """Counts per batch and (actual, prediction) cell, NULLs included, with the
+    batch's latest score time: the one aggregate every monitoring row needs."""
     rows = distinct_scores(scored_rows)
-    sizes = rows.groupBy(*BATCH_KEYS).agg(
-        F.max("scored_at").alias("logged_at"), F.count(F.lit(1)).alias("batch_size")
+    return rows.groupBy(*BATCH_KEYS, "actual", "prediction").agg(
+        F.count(F.lit(1)).alias("n"), F.max("scored_at").alias("last_scored_at")
     )
-    conf = confusion_counts(rows, BATCH_KEYS)
-    return batch_metrics_from_counts(sizes, conf)
+
+
+def rows_from_cells(cells: DataFrame) -> DataFrame:
+    """Monitoring rows from batch cells in one linear chain of aggregates.
+
+    Every cell carries its batch's size and latest time (a window over the
+    small cell table); labelled cells split into per-class contributions,
+    unlabelled cells into one class-less row so their batch is kept; per-class
+    sums then give the support-weighted metrics of each batch.
+    """
+    wb = Window.partitionBy(*BATCH_KEYS)
+    c = cells.select(
+        *BATCH_KEYS, "actual", "prediction", "n",
+        F.sum("n").over(wb).alias("_size"), F.max("last_scored_at").over(wb).alias("_last"),
+    )
+    labelled = F.col("actual").isNotNull() & F.col("prediction").isNotNull()
+    zero = F.lit(0).cast("long")
+    parts = F.when(
+        labelled,
+        F.array(
+            F.struct(F.col("actual").alias("k"), F.col("n").alias("sup"), zero.alias("pred"),
+                     F.when(F.col("actual") == F.col("prediction"), F.col("n")).otherwise(zero).alias("tp")),
+            F.struct(F.col("prediction").alias("k"), zero.alias("sup"), F.col("n").alias("pred"), zero.alias("tp")),
+        ),
+    ).otherwise(F.array(F.struct(F.lit(None).cast("int").alias("k"), zero.alias("sup"), zero.alias("pred"), zero.alias("tp"))))
+    ex = c.select(*BATCH_KEYS, "_size", "_last", F.explode(parts).alias("p")).select(*BATCH_KEYS, "_size", "_last", "p.*")
+    per = ex.groupBy(*BATCH_KEYS, "k").agg(
+        F.max("_size").alias("_size"), F.max("_last").alias("_last"),
+        F.sum("sup").alias("support"), F.sum("pred").alias("_pred"), F.sum("tp").alias("tp"),
+    )
+    tp, fp, fn = F.col("tp"), F.col("_pred") - F.col("tp"), F.col("support") - F.col("tp")
+
+    def ratio(a, b):
+        return F.coalesce(F.try_divide(a.cast("double"), b.cast("double")), F.lit(0.0))
+
+    per = per.select(
+        *BATCH_KEYS, "k", "_size", "_last", "support", "tp",
+        ratio(tp, tp + fp).alias("p"), ratio(tp, tp + fn).alias("r"), ratio(2 * tp, 2 * tp + fp + fn).alias("f"),
+    )
+    is_class = F.col("k").isNotNull()
+    n = F.sum(F.when(is_class, F.col("support")))
+    out = per.groupBy(*BATCH_KEYS).agg(
+        F.max("_last").alias("logged_at"), F.max("_size").alias("batch_size"),
+        F.count_if(is_class).alias("_k"), n.alias("_n"),
+        (F.sum(F.when(is_class, F.col("tp"))) / n).alias("accuracy"),
+        (F.sum(F.when(is_class, F.col("p") * F.col("support"))) / n).alias("precision"),
+        (F.sum(F.when(is_class, F.col("r") * F.col("support"))) / n).alias("recall"),
+        (F.sum(F.when(is_class, F.col("f") * F.col("support"))) / n).alias("f1_score"),
+    )
+    has = F.col("_k") > 0
+    return out.select(
+        "logged_at", "model_name", F.col("model_version").alias("version"), "batch_id",
+        F.col("batch_size").cast("long"), has.alias("has_labels"),
+        *[F.when(has, F.col(m)).alias(m) for m in METRICS],
+    )
+
+
+def track_batches(scored_rows: DataFrame) -> DataFrame:
+    """One monitoring row per (model_name, model_version, batch_id)."""
+    return rows_from_cells(batch_cells(scored_rows))
 
 
 def append_monitor_log(log: DataFrame, new_rows: DataFrame) -> DataFrame:

@@ -172,12 +172,7 @@ def monitoring_rows(cell_epochs: DataFrame) -> DataFrame:
     cells = latest_per_key(cell_epochs.withColumn("_a", F.coalesce("actual", F.lit(-1))).withColumn("_p", F.coalesce("prediction", F.lit(-1))),
                            ["model_name", "model_version", "batch_id", "_a", "_p"])
     cells = cells.select("model_name", "model_version", "batch_id", "actual", "prediction", "n", "last_scored_at")
-    bk = mon.BATCH_KEYS
-    sizes = cells.groupBy(*bk).agg(F.max("last_scored_at").alias("logged_at"), F.sum("n").alias("batch_size"))
-    conf = cells.filter(F.col("actual").isNotNull() & F.col("prediction").isNotNull()).select(
-        *bk, "actual", F.col("prediction").alias("predicted"), "n"
-    )
-    return mon.batch_metrics_from_counts(sizes, conf)
+    return mon.rows_from_cells(cells)
 
 
 def stream_monitor(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,8 +9,6 @@ interpolated, so no task ever holds a whole group.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -67,7 +65,3 @@ def exact_quantiles(df: DataFrame, by: list[str], value: str, qs: list[float], n
     res = need.join(lo, by + ["q", "_lo"], "left").join(hi, by + ["q", "_hi"], "left")
     res = res.withColumn("quantile", F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo")))
     return res.select(*by, "q", "quantile", "count")
-
-
-def n_ranges_for(rows_per_range: int, total_rows: int) -> int:
-    return max(2, min(4096, int(math.ceil(total_rows / max(1, rows_per_range)))))

@@ -76,11 +76,6 @@ def _positions(df: DataFrame, by: list[str], order: list[str], pos_col: str) ->
     )
 
 
-def group_sizes(df: DataFrame, by: list[str] | None = None) -> DataFrame:
-    by = list(by or [])
-    return df.groupBy(*by).agg(F.count(F.lit(1)).alias("_size"))
-
-
 def _n_test(n: int, test_size: float) -> int:
     return int(math.ceil(round(test_size * n, 9)))
 

@@ -18,6 +18,12 @@ from pyspark.sql import functions as F
 from cultivar.sources.tables import FEATURES
 
 
+def active_session() -> SparkSession:
+    """The session of the calling thread, or the process's session when a
+    worker thread (such as a fit submitted from a thread pool) has none."""
+    return SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
+
+
 @dataclass
 class Signature:
     """The model's typed input: named double features, in order."""
@@ -52,7 +58,7 @@ class Classifier:
         raise NotImplementedError
 
     def save(self, path: str) -> None:
-        spark = SparkSession.getActiveSession()
+        spark = active_session()
         meta = {"family": self.family, "labels": self.labels, "params": self.params, "signature": self.signature.to_json()}
         spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("overwrite").text(f"{path}/meta")
         self._save_state(path)

@@ -25,7 +25,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cultivar.models.base import Classifier, Signature
+from cultivar.models.base import Classifier, Signature, active_session
 from cultivar.sources.tables import FEATURES
 
 
@@ -185,7 +185,7 @@ class KNN(Classifier):
 
     @classmethod
     def load_state(cls, path: str, meta: dict) -> "KNN":
-        spark = SparkSession.getActiveSession()
+        spark = active_session()
         pr = meta["params"]
         return cls(meta["labels"], spark.read.parquet(f"{path}/train"), pr["k"], pr["weights"], pr["metric"], pr["p"],
                    Signature.from_json(meta["signature"]), pr)

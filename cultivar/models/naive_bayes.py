@@ -13,7 +13,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cultivar.models.base import Classifier, Signature
+from cultivar.models.base import Classifier, Signature, active_session
 from cultivar.sources.tables import FEATURES
 
 
@@ -74,11 +74,11 @@ class GaussianNB(Classifier):
         return spark.createDataFrame(self.table)
 
     def _save_state(self, path: str) -> None:
-        spark = SparkSession.getActiveSession()
+        spark = active_session()
         self.table_df(spark).coalesce(1).write.mode("overwrite").parquet(f"{path}/classes")
 
     @classmethod
     def load_state(cls, path: str, meta: dict) -> "GaussianNB":
-        spark = SparkSession.getActiveSession()
+        spark = active_session()
         rows = [r.asDict() for r in spark.read.parquet(f"{path}/classes").collect()]
         return cls(meta["labels"], rows, Signature.from_json(meta["signature"]), meta["params"])

@@ -27,7 +27,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cultivar.models.base import Classifier, Signature, sized_partitions
+from cultivar.models.base import Classifier, Signature, sized_partitions, active_session
 from cultivar.sources.tables import FEATURES
 
 
@@ -117,12 +117,12 @@ class LinearSVM(Classifier):
         return {"machines": self.machines}
 
     def _save_state(self, path: str) -> None:
-        spark = SparkSession.getActiveSession()
+        spark = active_session()
         spark.createDataFrame([(json.dumps(self._state()),)], "state string").coalesce(1).write.mode("overwrite").text(f"{path}/state")
 
     @classmethod
     def load_state(cls, path: str, meta: dict):
-        spark = SparkSession.getActiveSession()
+        spark = active_session()
         st = json.loads(spark.read.text(f"{path}/state").first()[0])
         obj = cls(meta["labels"], st["machines"], Signature.from_json(meta["signature"]), meta["params"])
         obj._load_extra(st)
@@ -190,6 +190,6 @@ class RbfSVM(LinearSVM):
 
     @classmethod
     def load_state(cls, path: str, meta: dict):
-        spark = SparkSession.getActiveSession()
+        spark = active_session()
         st = json.loads(spark.read.text(f"{path}/state").first()[0])
         return cls(meta["labels"], st["machines"], st["W"], st["b"], Signature.from_json(meta["signature"]), meta["params"])

@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import itertools
 import json
+import logging
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,7 +22,7 @@ from cultivar.models import FAMILIES, fit_family
 from cultivar.models.knn import metric_p, nearest_neighbors, vote
 from cultivar.models.naive_bayes import GaussianNB
 from cultivar.operators.cvstats import rank_candidates
-from cultivar.operators.evaluation import evaluate
+from cultivar.operators.evaluation import class_stats_from_confusion, classification_report_from_stats, confusion_counts, evaluate
 from cultivar.operators.splits import (
     cutoff_split_rows,
     kfold_rows,
@@ -34,6 +36,7 @@ from cultivar.session import checkpoint_dir
 from cultivar.sources.tables import FEATURES, read_table, usable_specimens
 
 CUTOFF = "2026-05-01 00:00:00"
+log = logging.getLogger(__name__)
 FAMILY_ORDER = list(FAMILIES)
 
 
@@ -148,7 +151,7 @@ def _cv_accuracy(data: DataFrame, family: str, labels: list[int], params: dict |
 
 
 def compare_classifiers(spark: SparkSession, folder: str, families: list[str] | None = None, seed: int = 42,
-                        out_dir: str | None = None) -> DataFrame:
+                        out_dir: str | None = None, threads: int = 4) -> DataFrame:
     """Fit each family on one stratified 80/20 split; rank by holdout accuracy.
 
     Each family: fit time, holdout accuracy, macro F1, weighted metrics, and
@@ -164,8 +167,10 @@ def compare_classifiers(spark: SparkSession, folder: str, families: list[str] |
     test = rows.filter(F.col("split") == "test").select("row_id", "label", *FEATURES).cache()
     n_train, n_test = train.count(), test.count()
     out_dir = out_dir or default_model_dir(spark, "comparison")
-    results = []
-    for order, fam in enumerate(chosen):
+    names = read_table(spark, folder, "class_names")
+
+    def run(order_fam):
+        order, fam = order_fam
         try:
             t0 = time.perf_counter()
             model = fit_family(fam, train, labels)
@@ -173,15 +178,28 @@ def compare_classifiers(spark: SparkSession, folder: str, families: list[str] |
                 model.train = model.train.cache()
                 model.train.count()
             fit_seconds = time.perf_counter() - t0
-            scored = model.transform(test).cache()
+            scored = model.transform(test).withColumn("model_name", F.lit(fam)).cache()
             ev = evaluate(scored, [], actual="label", predicted="prediction").first()
             cv_m, cv_s = _cv_accuracy(train, fam, labels)
-            model.save(f"{out_dir}/models/{fam}") if fam != "knn" else model.train.write.mode("overwrite").parquet(f"{out_dir}/models/knn/train")
-            scored.groupBy("label", "prediction").count().write.mode("overwrite").json(f"{out_dir}/confusion/{fam}")
-            results.append((fam, n_train, n_test, ev["accuracy"], ev["f1_macro"], ev["precision_weighted"], ev["recall_weighted"],
-                            ev["f1_weighted"], cv_m, cv_s, max(fit_seconds, 1e-9), order))
-        except Exception:  # a family whose fit fails is left out of the comparison
-            continue
+            if fam == "knn":
+                model.train.write.mode("overwrite").parquet(f"{out_dir}/models/knn/train")
+            else:
+                model.save(f"{out_dir}/models/{fam}")
+            conf = confusion_counts(scored, ["model_name"], actual="label", predicted="prediction")
+            conf.write.mode("overwrite").json(f"{out_dir}/confusion/{fam}")
+            report = classification_report_from_stats(class_stats_from_confusion(conf, ["model_name"]), ["model_name"], names)
+            report.write.mode("overwrite").json(f"{out_dir}/classification_report/{fam}")
+            return (fam, n_train, n_test, ev["accuracy"], ev["f1_macro"], ev["precision_weighted"], ev["recall_weighted"],
+                    ev["f1_weighted"], cv_m, cv_s, max(fit_seconds, 1e-9), order)
+        except Exception as exc:  # a family whose fit fails is left out of the comparison
+            failures[fam] = repr(exc)
+            log.warning("family %s left out of the comparison: %r", fam, exc)
+            return None
+
+    failures: dict[str, str] = {}
+    # Families are independent distributed jobs; a few run at once.
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        results = [r for r in pool.map(run, list(enumerate(chosen))) if r is not None]
     board = spark.createDataFrame(
         results,
         "model_name string, n_train bigint, n_test bigint, accuracy double, f1_macro double, precision_weighted double, "
@@ -219,21 +237,28 @@ def membership_for(data: DataFrame, strategy: str, k: int = 5, seed: int = 42) -
 
 
 def cross_validation(spark: SparkSession, folder: str, families: list[str] | None = None,
-                     strategies: list[str] | None = None, k: int = 5, seed: int = 42, out_dir: str | None = None) -> DataFrame:
+                     strategies: list[str] | None = None, k: int = 5, seed: int = 42, out_dir: str | None = None,
+                     threads: int = 4) -> DataFrame:
     """Train and test scores per family, strategy and fold (1-based)."""
     chosen = [f for f in (families or ["gaussian_nb", "knn", "decision_tree", "random_forest"]) if f in FAMILIES]
     strategies = list(strategies or STRATEGIES)
     labels = class_labels(spark, folder)
     data = usable(spark, folder).cache()
-    parts = []
+    members = {}
     for strategy in strategies:
         member = membership_for(data, strategy, k, seed)
-        if member is None:
-            continue
-        member = member.cache()
-        for fam in chosen:
-            fm = fold_metrics(fold_predictions(data, member, fam, labels))
-            parts.append(fm.select(F.lit(fam).alias("model_name"), F.lit(strategy).alias("strategy"), "*"))
+        if member is not None:
+            members[strategy] = member.cache()
+
+    def run(combo):
+        strategy, fam = combo
+        fm = fold_metrics(fold_predictions(data, members[strategy], fam, labels)).cache()
+        fm.count()
+        return fm.select(F.lit(fam).alias("model_name"), F.lit(strategy).alias("strategy"), "*")
+
+    combos = [(s_, f_) for s_ in members for f_ in chosen]
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        parts = list(pool.map(run, combos))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -415,8 +440,6 @@ def hyperparameter_tuning_job(spark, folder):
 def holdout_classification_report(spark: SparkSession, folder: str, family: str = "gaussian_nb", seed: int = 42) -> DataFrame:
     """How well does a model classify held-out rows? Stratified 80/20 split,
     one fit, then a classification report of the test rows."""
-    from cultivar.operators.evaluation import class_stats_from_confusion, classification_report_from_stats, confusion_counts
-
     labels = class_labels(spark, folder)
     rows = split_stratified_rows(usable(spark, folder), 0.2, seed).cache()
     model = fit_family(family, rows.filter(F.col("split") == "train"), labels)

@@ -14,12 +14,15 @@ from pyspark.sql import types as T
 
 # Timestamps keep their microseconds in CSV text.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+# NULL is written as \N so it stays distinct from an empty string.
+NULL_TOKEN = "\\N"
 
 
-def scan_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
+def scan_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None, null_value: str = NULL_TOKEN) -> DataFrame:
     """A CSV table with a header; types come from ``schema`` or are inferred."""
     reader = spark.read.options(header=True, timestampFormat=TIMESTAMP_FORMAT, multiLine=True, escape='"',
-                                ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+                                ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
+                                nullValue=null_value, emptyValue="")
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
     return reader.csv(path)
 
@@ -37,16 +40,17 @@ def scan_labeled_csv(spark: SparkSession, path: str, id_col: str | None = "row_i
     return df.select(*keep, *[F.col(f"`{c}`").cast("double").alias(c) for c in features], F.col(f"`{target}`").cast("int").alias("label"))
 
 
-def sink_csv(df: DataFrame, path: str) -> DataFrame:
+def sink_csv(df: DataFrame, path: str, null_value: str = NULL_TOKEN) -> DataFrame:
     """Write with a header, replacing earlier output; nested columns become JSON text."""
     flat = df.select(*[
         F.to_json(F.col(f"`{f.name}`")).alias(f.name) if isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType)) else F.col(f"`{f.name}`")
         for f in df.schema.fields
     ])
     flat.write.mode("overwrite").options(
-        header=True, timestampFormat=TIMESTAMP_FORMAT, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+        header=True, timestampFormat=TIMESTAMP_FORMAT, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
+        nullValue=null_value, emptyValue='""',
     ).csv(path)
-    return scan_csv(df.sparkSession, path, flat.schema)
+    return scan_csv(df.sparkSession, path, flat.schema, null_value)
 
 
 def sink_json(df: DataFrame, path: str, metadata: dict[str, str] | None = None) -> DataFrame:

@@ -9,12 +9,31 @@ interpolated, so no task ever holds a whole group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_RANGES = 512
 
 
+def count_below(sorted_cuts: Column, v: Column, n_cuts: int) -> Column:
+    """Number of entries of an ascending array below ``v``, by binary search:
+    about log2(n_cuts) comparisons per row instead of one per cut."""
+    steps = max(1, math.ceil(math.log2(n_cuts + 1)) + 1)
+    init = F.struct(F.lit(0).alias("lo"), F.size(sorted_cuts).alias("hi"))
+
+    def step(acc, _):
+        lo, hi = acc["lo"], acc["hi"]
+        mid = F.floor((lo + hi) / 2).cast("int")
+        below = (lo < hi) & (F.element_at(sorted_cuts, mid + 1) < v)
+        return F.when(lo >= hi, acc).otherwise(
+            F.struct(F.when(below, mid + 1).otherwise(lo).alias("lo"), F.when(below, hi).otherwise(mid).alias("hi"))
+        )
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(steps)), init, step)["lo"]
+
+
 def exact_positions(
     df: DataFrame,
     by: list[str],
@@ -34,7 +53,7 @@ def exact_positions(
     )
     staged = keyed.join(F.broadcast(cuts), keys, "inner")
     v = F.col(value).cast("double")
-    staged = staged.withColumn("_range", F.size(F.filter("_cuts", lambda c: c < v))).drop("_cuts")
+    staged = staged.withColumn("_range", count_below(F.col("_cuts"), v, n_ranges - 1)).drop("_cuts")
     counts = staged.groupBy(*keys, "_range").agg(F.count(F.lit(1)).alias("_n"))
     w_cum = Window.partitionBy(*keys).orderBy("_range")
     offsets = counts.withColumn("_offset", F.sum("_n").over(w_cum) - F.col("_n")).drop("_n")

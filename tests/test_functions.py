@@ -51,3 +51,13 @@ def test_exact_quantiles_match_interpolation(spark):
     for q in (0.25, 0.5, 0.75):
         assert out[("a", q)] == pytest.approx(interp(q))
         assert out[("b", q)] == 7.0
+
+
+def test_count_below_matches_linear_count(spark):
+    from cultivar.functions.quantiles import count_below
+
+    cuts = [0.5, 1.0, 1.0, 2.0, 3.5, 3.5, 7.0]
+    vals = [-1.0, 0.5, 0.75, 1.0, 1.5, 3.5, 5.0, 7.0, 9.0]
+    df = spark.createDataFrame([(v,) for v in vals], "v double").withColumn("c", F.array(*[F.lit(c) for c in cuts]))
+    got = [r[0] for r in df.select(count_below(F.col("c"), F.col("v"), len(cuts))).collect()]
+    assert got == [sum(1 for c in cuts if c < v) for v in vals]

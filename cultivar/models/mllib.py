@@ -1,7 +1,7 @@
 """Forest, tree, boosting and logistic regression on Spark MLlib.
 
 Fitting is distributed over the train rows' partitions; nothing is sampled or
-collected. Scikit-learn style parameters map as follows: unlimited depth is
+collected. Common hyperparameters map as follows: unlimited depth is
 MLlib's deepest tree (30); ``C`` becomes ``regParam = 1 / (C * n)`` on raw,
 unstandardised features; multiclass boosting is one-vs-rest over binary
 gradient-boosted trees with a softmax over the per-class margins.

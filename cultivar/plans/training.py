@@ -151,7 +151,7 @@ def _cv_accuracy(data: DataFrame, family: str, labels: list[int], params: dict |
 
 
 def compare_classifiers(spark: SparkSession, folder: str, families: list[str] | None = None, seed: int = 42,
-                        out_dir: str | None = None, threads: int = 4) -> DataFrame:
+                        out_dir: str | None = None, threads: int = 8) -> DataFrame:
     """Fit each family on one stratified 80/20 split; rank by holdout accuracy.
 
     Each family: fit time, holdout accuracy, macro F1, weighted metrics, and

@@ -93,14 +93,24 @@ def mcnemar_test(
     return mcnemar_from_cells(paired_cells(scored_rows, model_name, champion_version, challenger_version), confidence)
 
 
-def recommendation_from(compare: DataFrame, test: DataFrame) -> DataFrame:
-    won = compare.agg(
+def decision_from(compare: DataFrame, test: DataFrame) -> DataFrame:
+    """One row combining the four-metric comparison and the test.
+
+    Both inputs are stacked by column name and folded in one aggregate, so no
+    join is needed: test fields come from the test row, accuracies and wins
+    from the comparison rows.
+    """
+    stacked = test.unionByName(compare, allowMissingColumns=True)
+    is_acc = F.col("metric") == "accuracy"
+    won = stacked.agg(
+        *[F.max(c).alias(c) for c in ["n_pairs", "both_right", "b", "c", "both_wrong", "chi2", "p_value"]],
+        F.coalesce(F.max("significant"), F.lit(False)).alias("significant"),
+        F.max(F.when(is_acc, F.col("champion"))).alias("champion_accuracy"),
+        F.max(F.when(is_acc, F.col("challenger"))).alias("challenger_accuracy"),
         F.count_if(F.col("winner") == "Challenger").cast("int").alias("metrics_won"),
         F.lit(len(AB_METRICS)).cast("int").alias("metrics_total"),
-        F.coalesce(F.max(F.when(F.col("metric") == "accuracy", F.col("winner") == "Challenger")), F.lit(False)).alias("accuracy_rose"),
-        F.lit(1).alias("_k"),
+        F.coalesce(F.max(F.when(is_acc, F.col("winner") == "Challenger")), F.lit(False)).alias("accuracy_rose"),
     )
-    j = won.join(test.select("significant").withColumn("_k", F.lit(1)), "_k", "inner").drop("_k")
     share = F.col("metrics_won") / F.col("metrics_total")
     rec = (
         F.when(~F.col("significant"), "no_clear_winner")
@@ -108,8 +118,12 @@ def recommendation_from(compare: DataFrame, test: DataFrame) -> DataFrame:
         .when(share >= 0.5, "consider")
         .otherwise("keep_champion")
     )
-    return j.select("metrics_won", "metrics_total", "accuracy_rose", "significant", rec.alias("recommendation")).withColumn(
-        "promote", F.col("recommendation") == "promote"
+    return won.withColumn("recommendation", rec).withColumn("promote", F.col("recommendation") == "promote")
+
+
+def recommendation_from(compare: DataFrame, test: DataFrame) -> DataFrame:
+    return decision_from(compare, test).select(
+        "metrics_won", "metrics_total", "accuracy_rose", "significant", "recommendation", "promote"
     )
 
 

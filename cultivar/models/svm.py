@@ -1,9 +1,9 @@
 """Support vector classifiers: linear one-vs-one, and RBF by random Fourier features.
 
-Each pair of classes gets a binary hinge-loss ``LinearSVC`` (``regParam = 1 /
-(C * n_pair)``, raw features) fitted on that pair's rows, plus a Platt sigmoid
-fitted to its margins by a 1-D logistic regression. Fits run concurrently from
-a small thread pool; each is a distributed MLlib job. Scoring is pure column
+Each pair of classes gets a binary hinge-loss machine on raw features fitted
+to that pair's rows, plus a Platt sigmoid fitted to its margins. All pairs are
+solved in one block-diagonal MLlib ``LinearSVC`` run (see ``fit_ovo``), so
+the number of distributed solver iterations does not grow with the pairs. Scoring is pure column
 arithmetic: margins, votes, pairwise probabilities coupled by averaging.
 Prediction is the class with most votes (smallest label on ties), and the
 probabilities are made consistent with it by blending the vote shares in and,
@@ -18,7 +18,6 @@ from __future__ import annotations
 
 import json
 import math
-from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 from pyspark.ml.classification import LinearSVC, LogisticRegression
@@ -31,28 +30,67 @@ from cultivar.models.base import Classifier, Signature, sized_partitions, active
 from cultivar.sources.tables import FEATURES
 
 
-def _fit_pair(train: DataFrame, cols: list[str], a: int, b: int, C: float, max_iter: int) -> dict:
-    pair = train.filter(F.col("label").isin(a, b)).select(*cols, F.when(F.col("label") == b, 1.0).otherwise(0.0).alias("y"))
-    pair = VectorAssembler(inputCols=cols, outputCol="v").transform(pair).select("v", "y")
-    pair = sized_partitions(pair).cache()
-    n = pair.count()
-    svc = LinearSVC(featuresCol="v", labelCol="y", regParam=1.0 / (C * max(n, 1)), standardization=False, maxIter=max_iter, tol=1e-4)
-    m = svc.fit(pair)
-    w = [float(x) for x in m.coefficients]
-    c0 = float(m.intercept)
-    margin = sum((F.col("v_arr")[i] * F.lit(wi) for i, wi in enumerate(w)), F.lit(c0))
-    marg = pair.withColumn("v_arr", vector_to_array("v")).select(margin.alias("f"), "y")
-    marg = VectorAssembler(inputCols=["f"], outputCol="fv").transform(marg)
-    platt = LogisticRegression(featuresCol="fv", labelCol="y", regParam=0.0, maxIter=50, tol=1e-6, family="binomial").fit(marg)
-    pair.unpersist()
-    return {"a": a, "b": b, "w": w, "c": c0, "A": float(platt.coefficients[0]), "B": float(platt.intercept)}
-
-
-def fit_ovo(train: DataFrame, cols: list[str], C: float = 1.0, max_iter: int = 100, threads: int = 6) -> list[dict]:
+def fit_ovo(train: DataFrame, cols: list[str], C: float = 1.0, max_iter: int = 100, bias: float = 1.0) -> list[dict]:
+    """All one-vs-one machines in one block-diagonal fit.
+
+    Rows of pair p = (a, b) get features ``x`` in block p and ``bias`` in
+    bias column p, zeros elsewhere. The hinge losses and squared-norm
+    penalties then separate by block, so with ``regParam = 1 / (C * N)`` over
+    all N stacked rows the joint minimiser is each pair's own minimiser of
+    ``C * sum(hinge) + |w|^2 / 2`` (the bias is penalised like a feature, as in
+    liblinear). One solver run replaces one per pair. The Platt sigmoids are
+    fitted the same way, unpenalised, in one logistic regression.
+    """
     present = sorted(r["label"] for r in train.select("label").distinct().collect())
     pairs = [(a, b) for i, a in enumerate(present) for b in present[i + 1:]]
-    with ThreadPoolExecutor(max_workers=threads) as pool:
-        return list(pool.map(lambda p: _fit_pair(train, cols, p[0], p[1], C, max_iter), pairs))
+    if not pairs:
+        return []
+    d = len(cols)
+    stacked = None
+    for p, (a, b) in enumerate(pairs):
+        part = train.filter(F.col("label").isin(a, b)).select(
+            F.lit(p).alias("_pair"), *[F.col(c) for c in cols], F.when(F.col("label") == b, 1.0).otherwise(0.0).alias("y")
+        )
+        stacked = part if stacked is None else stacked.unionByName(part)
+    blocks = []
+    for p in range(len(pairs)):
+        on = F.col("_pair") == p
+        blocks += [F.when(on, F.col(c)).otherwise(0.0).alias(f"_x{p}_{j}") for j, c in enumerate(cols)]
+        blocks.append(F.when(on, F.lit(bias)).otherwise(0.0).alias(f"_b{p}"))
+    wide = stacked.select("_pair", "y", *cols, *blocks)
+    # Assemble in block order: x block then bias, per pair.
+    order = []
+    for p in range(len(pairs)):
+        order += [f"_x{p}_{j}" for j in range(d)] + [f"_b{p}"]
+    vec = VectorAssembler(inputCols=order, outputCol="v").transform(wide).select("_pair", "y", *cols, "v")
+    vec = sized_partitions(vec).cache()
+    n = vec.count()
+    svc = LinearSVC(featuresCol="v", labelCol="y", regParam=1.0 / (C * max(n, 1)), standardization=False,
+                    fitIntercept=False, maxIter=max_iter, tol=1e-4)
+    coef = [float(x) for x in svc.fit(vec).coefficients]
+    machines = []
+    for p, (a, b) in enumerate(pairs):
+        blk = coef[p * (d + 1):(p + 1) * (d + 1)]
+        machines.append({"a": a, "b": b, "w": blk[:d], "c": blk[d] * bias})
+    # Platt: per pair sigmoid(A f + B) on the pair's margins, as one unpenalised fit.
+    margin = None
+    for p, m in enumerate(machines):
+        f = sum((F.col(c) * F.lit(w) for c, w in zip(cols, m["w"])), F.lit(m["c"]))
+        margin = F.when(F.col("_pair") == p, f) if margin is None else margin.when(F.col("_pair") == p, f)
+    mf = vec.select("_pair", "y", margin.alias("_f"))
+    pcols = []
+    for p in range(len(pairs)):
+        on = F.col("_pair") == p
+        pcols += [F.when(on, F.col("_f")).otherwise(0.0).alias(f"_pf{p}"), F.when(on, F.lit(1.0)).otherwise(0.0).alias(f"_pb{p}")]
+    porder = [x for p in range(len(pairs)) for x in (f"_pf{p}", f"_pb{p}")]
+    pv = VectorAssembler(inputCols=porder, outputCol="fv").transform(mf.select("y", *pcols))
+    platt = LogisticRegression(featuresCol="fv", labelCol="y", regParam=0.0, maxIter=100, tol=1e-6,
+                               family="binomial", fitIntercept=False, standardization=False).fit(pv)
+    pc = [float(x) for x in platt.coefficients]
+    for p, m in enumerate(machines):
+        m["A"], m["B"] = pc[2 * p], pc[2 * p + 1]
+    vec.unpersist()
+    return machines
 
 
 def ovo_apply(df: DataFrame, machines: list[dict], cols: list[str], labels: list[int]) -> DataFrame:

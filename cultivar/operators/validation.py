@@ -101,12 +101,18 @@ def decision_from(compare: DataFrame, test: DataFrame) -> DataFrame:
     from the comparison rows.
     """
     stacked = test.unionByName(compare, allowMissingColumns=True)
+    have = set(stacked.columns)
+
+    def col(name: str, kind: str) -> Column:
+        return F.col(name) if name in have else F.lit(None).cast(kind)
+
     is_acc = F.col("metric") == "accuracy"
     won = stacked.agg(
-        *[F.max(c).alias(c) for c in ["n_pairs", "both_right", "b", "c", "both_wrong", "chi2", "p_value"]],
+        *[F.max(col(c, "long")).alias(c) for c in ["n_pairs", "both_right", "b", "c", "both_wrong"]],
+        *[F.max(col(c, "double")).alias(c) for c in ["chi2", "p_value"]],
         F.coalesce(F.max("significant"), F.lit(False)).alias("significant"),
-        F.max(F.when(is_acc, F.col("champion"))).alias("champion_accuracy"),
-        F.max(F.when(is_acc, F.col("challenger"))).alias("challenger_accuracy"),
+        F.max(F.when(is_acc, col("champion", "double"))).alias("champion_accuracy"),
+        F.max(F.when(is_acc, col("challenger", "double"))).alias("challenger_accuracy"),
         F.count_if(F.col("winner") == "Challenger").cast("int").alias("metrics_won"),
         F.lit(len(AB_METRICS)).cast("int").alias("metrics_total"),
         F.coalesce(F.max(F.when(is_acc, F.col("winner") == "Challenger")), F.lit(False)).alias("accuracy_rose"),

@@ -71,3 +71,34 @@ def test_knn_matches_brute_force(spark):
 
     for qid, *x in [(100, 0.1, 0.0, 0.0, 0.0), (101, 5.0, 5.0, 5.0, 5.0), (102, 60.0, 0.0, 0.0, 0.0)]:
         assert got[qid] == brute(x)
+
+
+@pytest.mark.parametrize("family", ["svm_linear", "svm_rbf", "gradient_boosting"])
+def test_slow_family_laws_small(spark, sf0001, family):
+    rows = cutoff_split_rows(usable_specimens(read_table(spark, sf0001, "specimens"))).cache()
+    train, test = rows.filter("split = 'train'"), rows.filter("split = 'test'").select("row_id", "label", *FEATURES)
+    out = fit_family(family, train, [0, 1, 2, 3]).transform(test)
+    r = out.agg(
+        F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("acc"),
+        F.max(F.abs(F.aggregate("probabilities", F.lit(0.0), lambda a, b: a + b) - 1)).alias("dev"),
+        F.count_if(F.element_at("probabilities", F.col("prediction") + 1) < F.array_max("probabilities")).alias("bad"),
+    ).first()
+    majority = test.groupBy("label").count().agg(F.max("count")).first()[0] / test.count()
+    assert r["dev"] < 1e-9 and r["bad"] == 0 and r["acc"] > majority
+
+
+def test_block_diagonal_pairs_separate(spark):
+    from cultivar.models.svm import fit_ovo
+
+    # Three well separated classes made up for the test.
+    pts = [(i, c, float(c * 10 + (i % 3)), float((i % 5) - 2), 0.0, 0.0) for c in range(3) for i in range(c * 20, c * 20 + 20)]
+    df = spark.createDataFrame(pts, "row_id long, label int, stem_length_cm double, stem_width_cm double, bract_length_cm double, bract_width_cm double")
+    machines = fit_ovo(df, FEATURES, C=1.0)
+    assert [(m["a"], m["b"]) for m in machines] == [(0, 1), (0, 2), (1, 2)]
+    for m in machines:
+        sides = {}
+        for _, c, *x in pts:
+            if c in (m["a"], m["b"]):
+                f = sum(w * v for w, v in zip(m["w"], x)) + m["c"]
+                sides.setdefault(c, []).append(f > 0)
+        assert all(not v for v in sides[m["a"]]) and all(sides[m["b"]])

@@ -283,6 +283,9 @@ KNN_RANDOM_GRID = {
     "metric": ["euclidean", "manhattan", "minkowski"], "p": [1, 2],
 }
 TREE_GRID = {"max_depth": [None, 5, 10, 15, 20, 25], "min_samples_leaf": [1, 2, 4, 8], "criterion": ["gini", "entropy"]}
+# The forest grid without a minimum split size, which MLlib trees do not have.
+FOREST_GRID = {"n_estimators": [50, 100, 200, 300], "max_depth": [None, 5, 10, 15, 20], "min_samples_leaf": [1, 2, 4],
+               "max_features": ["sqrt", "log2"]}
 
 
 def grid_candidates(grid: dict) -> list[dict]:
@@ -405,9 +408,10 @@ def random_search(spark: SparkSession, folder: str, family: str = "knn", grid: d
                          F.when(F.col("is_best"), F.lit(acc)).cast("double").alias("test_accuracy"))
 
 
-def tune_families(spark: SparkSession, folder: str, cutoff: str = CUTOFF, tree_iter: int = 4) -> DataFrame:
-    """Best candidate per tuned family (KNN by grid, decision tree by random
-    search), refit on all train rows and scored on the holdout."""
+def tune_families(spark: SparkSession, folder: str, cutoff: str = CUTOFF, tree_iter: int = 4, forest_iter: int = 2) -> DataFrame:
+    """Best candidate per tuned family (KNN by grid; decision tree and random
+    forest by seeded random search), refit on all train rows and scored on the
+    holdout."""
     labels = class_labels(spark, folder)
     rows = cutoff_split_rows(usable(spark, folder), cutoff).cache()
     train = rows.filter(F.col("split") == "train").drop("split").cache()
@@ -419,6 +423,8 @@ def tune_families(spark: SparkSession, folder: str, cutoff: str = CUTOFF, tree_i
     r = random_search(spark, folder, "decision_tree", TREE_GRID, tree_iter, 42, cutoff).filter(F.col("rank") == 1).orderBy("candidate").first()
     tree_params = json.loads(r["candidate"])
     entries.append(("decision_tree", "random", r["candidate"], r["cv_accuracy"], tree_params))
+    f = random_search(spark, folder, "random_forest", FOREST_GRID, forest_iter, 42, cutoff).filter(F.col("rank") == 1).orderBy("candidate").first()
+    entries.append(("random_forest", "random", f["candidate"], f["cv_accuracy"], json.loads(f["candidate"])))
     out = []
     for order, (fam, search, cand, cv, params) in enumerate(entries):
         acc, f1 = _holdout_accuracy(train, test, fam, labels, params)

@@ -71,8 +71,18 @@ def anova_f_scores(spark, folder):
     return preprocess.anova_f_scores(*_t(spark, folder, "specimens"))
 
 
-def select_k_best(spark, folder):
-    return preprocess.select_k_best(*_t(spark, folder, "specimens"))
+def select_k_best(spark, folder, k: int = 3, out_dir: str | None = None):
+    """Feature ranks and selection; the specimen rows projected onto the
+    selected features (in table order) are written beside them."""
+    from cultivar.session import checkpoint_dir
+    from cultivar.sources.tables import usable_specimens
+
+    specimens = read_table(spark, folder, "specimens")
+    selection = preprocess.select_k_best(specimens, k).cache()
+    rows = usable_specimens(specimens)
+    out_dir = out_dir or f"{checkpoint_dir(spark).rstrip('/')}/models/feature_selection"
+    preprocess.project_selected(rows, selection, ["row_id", "label"]).write.mode("overwrite").parquet(f"{out_dir}/rows")
+    return selection
 
 
 def sample_n(spark, folder):
@@ -290,8 +300,16 @@ def compare_versions(spark, folder):
     return registry.compare_versions(events, metrics, top["model_name"], v1 if v1 is not None else top["v2"], top["v2"])
 
 
-def promotion_gate(spark, folder):
-    return registry.promotion_gate(*_t(spark, folder, "model_events", "run_metrics"))
+def promotion_gate(spark, folder, out_dir: str | None = None, event_time: str = "2026-07-01 00:00:00"):
+    """Gate decisions; for passed models a transition to Production that
+    archives other holders is appended to a registry log copy."""
+    from cultivar.session import checkpoint_dir
+
+    events, metrics = _t(spark, folder, "model_events", "run_metrics")
+    decisions = registry.promotion_gate(events, metrics).cache()
+    out_dir = out_dir or f"{checkpoint_dir(spark).rstrip('/')}/models/registry"
+    registry.promotion_events(decisions, events, event_time).write.mode("append").parquet(f"{out_dir}/promotion_events")
+    return decisions
 
 
 def model_catalog(spark, folder):

@@ -189,6 +189,11 @@ def compare_classifiers(spark: SparkSession, folder: str, families: list[str] |
             conf.write.mode("overwrite").json(f"{out_dir}/confusion/{fam}")
             report = classification_report_from_stats(class_stats_from_confusion(conf, ["model_name"]), ["model_name"], names)
             report.write.mode("overwrite").json(f"{out_dir}/classification_report/{fam}")
+            metrics = {"accuracy": ev["accuracy"], "f1_macro": ev["f1_macro"], "precision_weighted": ev["precision_weighted"],
+                       "recall_weighted": ev["recall_weighted"], "f1_weighted": ev["f1_weighted"], "cv_accuracy": cv_m,
+                       "cv_std": cv_s, "training_time": fit_seconds}
+            run = {"run_name": fam, "params": {k: str(v) for k, v in model.params.items()}, "metrics": metrics}
+            spark.createDataFrame([(json.dumps(run),)], "run string").write.mode("overwrite").text(f"{out_dir}/runs/{fam}")
             return (fam, n_train, n_test, ev["accuracy"], ev["f1_macro"], ev["precision_weighted"], ev["recall_weighted"],
                     ev["f1_weighted"], cv_m, cv_s, max(fit_seconds, 1e-9), order)
         except Exception as exc:  # a family whose fit fails is left out of the comparison
@@ -268,6 +273,12 @@ def cross_validation(spark: SparkSession, folder: str, families: list[str] | Non
     )
     if out_dir:
         out.write.mode("overwrite").json(f"{out_dir}/fold_details")
+        summary = out.groupBy("model_name", "strategy").agg(
+            F.count(F.lit(1)).alias("n_folds"),
+            *[F.avg(c).alias(f"{c}_mean") for c in ("train_accuracy", "test_accuracy", "test_f1_macro", "gap")],
+            *[F.stddev_pop(c).alias(f"{c}_std") for c in ("train_accuracy", "test_accuracy", "test_f1_macro")],
+        )
+        summary.write.mode("overwrite").json(f"{out_dir}/summary")
     return out
 
 

@@ -33,11 +33,13 @@ def _code(name: str) -> Column:
 def _parse_instance(e: Column) -> Column:
     """First stage for one instance's JSON text: both readings of it, once."""
     t = F.trim(e)
+    is_list = F.startswith(t, F.lit("["))
+    is_obj = F.startswith(t, F.lit("{"))
     return F.struct(
-        F.startswith(t, F.lit("[")).alias("is_list"),
-        F.startswith(t, F.lit("{")).alias("is_obj"),
-        F.from_json(e, "array<string>").alias("lst"),
-        F.from_json(e, "map<string,string>").alias("obj"),
+        is_list.alias("is_list"),
+        is_obj.alias("is_obj"),
+        F.when(is_list, F.from_json(e, "array<string>")).alias("lst"),
+        F.when(is_obj, F.from_json(e, "map<string,string>")).alias("obj"),
     )
 
 
@@ -68,12 +70,31 @@ def _json_stages(df: DataFrame, text: Column) -> DataFrame:
     staged = staged.withColumn("_has_inst", F.array_contains(keys, "instances")).withColumn(
         "_inst", F.from_json(F.element_at("_obj", F.lit("instances")), "array<string>")
     )
+    # Typed readings of the common shapes, once per payload; a shape that does
+    # not fit a reading leaves it NULL.
+    staged = (
+        staged.withColumn("_lists", F.from_json(text, "struct<instances: array<array<string>>>")["instances"])
+        .withColumn("_maps", F.from_json(text, "struct<instances: array<map<string,string>>>")["instances"])
+        .withColumn("_feats", F.from_json(text, "struct<features: array<string>>")["features"])
+    )
+    no_map = F.lit(None).cast("map<string,string>")
+    no_list = F.lit(None).cast("array<string>")
+
+    def as_list(lst):
+        return F.struct(F.lit(True).alias("is_list"), F.lit(False).alias("is_obj"), lst.alias("lst"), no_map.alias("obj"))
+
+    def as_obj(obj):
+        return F.struct(F.lit(False).alias("is_list"), F.lit(True).alias("is_obj"), no_list.alias("lst"), obj.alias("obj"))
+
     items = (
-        F.when(F.col("_has_inst"), F.col("_inst"))
-        .when(F.array_contains(keys, "features"), F.array(F.element_at("_obj", F.lit("features"))))
-        .otherwise(F.array(text))
+        F.when(F.col("_has_inst") & F.col("_lists").isNotNull(), F.transform("_lists", as_list))
+        .when(F.col("_has_inst") & F.col("_maps").isNotNull(), F.transform("_maps", as_obj))
+        .when(F.col("_has_inst"), F.transform(F.col("_inst"), _parse_instance))
+        .when(F.array_contains(keys, "features") & F.col("_feats").isNotNull(), F.array(as_list(F.col("_feats"))))
+        .when(F.array_contains(keys, "features"), F.array(_parse_instance(F.element_at("_obj", F.lit("features")))))
+        .otherwise(F.array(as_obj(F.col("_obj"))))
     )
-    staged = staged.withColumn("_items", F.transform(items, _parse_instance))
+    staged = staged.withColumn("_items", items)
     staged = staged.withColumn("_checked", F.transform("_items", _check_instance))
     first_err = F.array_min(F.filter(F.transform("_checked", lambda c: c["err"]), lambda c: c > 0))
     code = (
@@ -88,7 +109,7 @@ def _json_stages(df: DataFrame, text: Column) -> DataFrame:
     out = staged.withColumn("error", F.when(F.col("_code").isNotNull(), F.element_at(errors, F.col("_code").cast("int")))).withColumn(
         "instances", F.when(F.col("_code").isNull(), F.transform("_checked", lambda c: c["x"]))
     )
-    return out.drop("_obj", "_has_inst", "_inst", "_items", "_checked", "_code")
+    return out.drop("_obj", "_has_inst", "_inst", "_lists", "_maps", "_feats", "_items", "_checked", "_code")
 
 
 def parse_delimited_payload(payload: Column) -> Column:

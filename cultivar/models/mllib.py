@@ -83,7 +83,7 @@ class RandomForest(MLlibClassifier):
         est = RandomForestClassifier(
             featuresCol="features", labelCol="label", numTrees=int(n_estimators), maxDepth=_depth(max_depth),
             featureSubsetStrategy=strategy, minInstancesPerNode=int(min_samples_leaf), bootstrap=True, seed=seed,
-            maxBins=max_bins, subsamplingRate=1.0,
+            maxBins=max_bins, subsamplingRate=1.0, cacheNodeIds=True, maxMemoryInMB=1024,
         )
         m = est.fit(_train_frame(train, Signature().features)).setFeaturesCol("_features")
         params = dict(n_estimators=n_estimators, max_depth=max_depth, max_features=strategy, min_samples_leaf=min_samples_leaf, seed=seed)
@@ -98,7 +98,7 @@ class DecisionTree(MLlibClassifier):
     def fit(cls, train: DataFrame, labels, criterion="gini", max_depth=None, min_samples_leaf=1, seed=42, max_bins=1024, **_) -> "DecisionTree":
         est = DecisionTreeClassifier(
             featuresCol="features", labelCol="label", impurity=criterion, maxDepth=_depth(max_depth),
-            minInstancesPerNode=int(min_samples_leaf), seed=seed, maxBins=max_bins,
+            minInstancesPerNode=int(min_samples_leaf), seed=seed, maxBins=max_bins, cacheNodeIds=True, maxMemoryInMB=1024,
         )
         m = est.fit(_train_frame(train, Signature().features)).setFeaturesCol("_features")
         return cls(labels, m, params=dict(criterion=criterion, max_depth=max_depth, min_samples_leaf=min_samples_leaf, seed=seed))
@@ -132,6 +132,7 @@ class GradientBoosting(MLlibClassifier):
         gbt = GBTClassifier(
             featuresCol="features", labelCol="label", maxIter=int(n_estimators), stepSize=float(learning_rate),
             maxDepth=int(max_depth), minInstancesPerNode=int(min_samples_leaf), seed=seed, lossType="logistic",
+            cacheNodeIds=True, maxMemoryInMB=1024,
         )
         frame = sized_partitions(_train_frame(train, Signature().features)).cache()
         ovr = OneVsRest(classifier=gbt, featuresCol="features", labelCol="label", parallelism=parallelism)

@@ -44,3 +44,23 @@ def test_realtime_stream_keeps_rejected(spark, sf0001):
     assert out.count() == n and out.select("request_id").distinct().count() == n
     bad = out.filter("status = 'rejected'")
     assert bad.filter("error IS NULL OR n_instances <> 0 OR predictions IS NOT NULL").count() == 0
+
+
+def test_hourly_volume_counts_late_rows_after_restart(spark, sf0001):
+    scored = read_table(spark, sf0001, "scored_rows")
+    work = tempfile.mkdtemp(prefix="cultivar-hourly-")
+    src = os.path.join(work, "src")
+    ordered = scored.withColumn("_part", F.ntile(3).over(Window.orderBy("ingested_at", "score_id")))
+    for p in (1, 2, 3):
+        ordered.filter(F.col("_part") == p).drop("_part").coalesce(1).write.mode("append").parquet(src)
+        jobs.hourly_volume(spark, src, f"{work}/out", f"{work}/ckpt")
+    got = jobs.latest_per_key(spark.read.parquet(f"{work}/out"), ["model_name", "window_start"])
+    rows = scored.dropDuplicates(["score_id"])
+    want = rows.groupBy("model_name", F.date_trunc("hour", "scored_at").alias("window_start")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("prediction").isNull()).alias("n_failed"),
+        F.count_if(F.col("prediction").isNotNull() & F.col("actual").isNotNull()).alias("n_labelled"),
+        F.count_if(F.col("prediction") == F.col("actual")).alias("n_correct"),
+    )
+    cols = want.columns
+    assert rows_of([r.asDict() for r in got.select(*cols).collect()], cols) == rows_of([r.asDict() for r in want.collect()], cols)

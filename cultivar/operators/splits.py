@@ -37,7 +37,7 @@ def hash_positions(
     with_h = df.withColumn("_h", row_hash(key, seed)).withColumn(
         "_bucket", F.shiftright(F.col("_h"), HASH_BITS - bits)
     )
-    return _positions(with_h, by, ["_h", key], pos_col).drop("_h")
+    return _positions(with_h, by, ["_h", key], pos_col).drop("_h", "_group_n")
 
 
 def ordered_positions(
@@ -60,14 +60,19 @@ def ordered_positions(
     staged = df.withColumn("_v", F.col(order_col).cast("double"))
     bucketed = Bucketizer(splits=splits, inputCol="_v", outputCol="_bucketd").transform(staged)
     bucketed = bucketed.withColumn("_bucket", F.col("_bucketd").cast("long")).drop("_bucketd", "_v")
-    return _positions(bucketed, by, [order_col], pos_col)
+    return _positions(bucketed, by, [order_col], pos_col).drop("_group_n")
 
 
 def _positions(df: DataFrame, by: list[str], order: list[str], pos_col: str) -> DataFrame:
     keys = by + ["_bucket"]
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     w_cum = Window.partitionBy(*by).orderBy("_bucket") if by else Window.orderBy("_bucket")
-    offsets = counts.withColumn("_offset", F.sum("_n").over(w_cum) - F.col("_n")).drop("_n")
+    w_all = Window.partitionBy(*by) if by else Window.partitionBy()
+    # The bucket-count table also gives each group's size, so callers need no
+    # separate count over the rows.
+    offsets = counts.withColumn("_offset", F.sum("_n").over(w_cum) - F.col("_n")).withColumn(
+        "_group_n", F.sum("_n").over(w_all)
+    ).drop("_n")
     w_in = Window.partitionBy(*keys).orderBy(*order)
     ranked = df.withColumn("_rank", F.row_number().over(w_in) - 1)
     out = ranked.join(F.broadcast(offsets), keys, "inner")
@@ -93,10 +98,11 @@ def sample_n(specimens: DataFrame, n: int = 5, seed: int = 42) -> DataFrame:
 
 def split_holdout_rows(usable: DataFrame, test_size: float = 0.2, seed: int = 42) -> DataFrame:
     """Add ``split``: exactly ceil(test_size * n) rows are 'test'."""
-    n = usable.count()
-    n_test = _n_test(n, test_size)
-    pos = hash_positions(usable, seed)
-    return pos.withColumn("split", F.when(F.col("pos") < n_test, "test").otherwise("train")).drop("pos")
+    bits = int(math.log2(DEFAULT_BUCKETS))
+    with_h = usable.withColumn("_h", row_hash("row_id", seed)).withColumn("_bucket", F.shiftright(F.col("_h"), HASH_BITS - bits))
+    pos = _positions(with_h, [], ["_h", "row_id"], "pos").drop("_h")
+    n_test = F.ceil(F.round(F.lit(float(test_size)) * F.col("_group_n"), 9))
+    return pos.withColumn("split", F.when(F.col("pos") < n_test, "test").otherwise("train")).drop("pos", "_group_n")
 
 
 def split_holdout(specimens: DataFrame, test_size: float = 0.2, seed: int = 42) -> DataFrame:
@@ -176,15 +182,14 @@ def folds_stratified(specimens: DataFrame, k: int = 5, shuffle: bool = True, see
 
 def shuffle_split_rows(usable: DataFrame, k: int = 5, test_size: float = 0.2, seed: int = 42) -> DataFrame:
     """k independent holdouts: repeat r ranks rows by the hash salted with r."""
-    n = usable.count()
-    n_test = _n_test(n, test_size)
     reps = usable.withColumn("repeat", F.explode(F.sequence(F.lit(1), F.lit(int(k)))))
     salted = F.concat(F.lit(str(seed)), F.lit("/"), F.col("repeat").cast("string"))
     with_h = reps.withColumn("_h", row_hash("row_id", salted))
     bits = int(math.log2(DEFAULT_BUCKETS))
     with_h = with_h.withColumn("_bucket", F.shiftright(F.col("_h"), HASH_BITS - bits))
     pos = _positions(with_h, ["repeat"], ["_h", "row_id"], "pos").drop("_h")
-    return pos.withColumn("split", F.when(F.col("pos") < n_test, "test").otherwise("train")).drop("pos")
+    n_test = F.ceil(F.round(F.lit(float(test_size)) * F.col("_group_n"), 9))
+    return pos.withColumn("split", F.when(F.col("pos") < n_test, "test").otherwise("train")).drop("pos", "_group_n")
 
 
 def folds_shuffle_split(specimens: DataFrame, k: int = 5, test_size: float = 0.2, seed: int = 42) -> DataFrame:

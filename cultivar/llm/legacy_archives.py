@@ -38,6 +38,8 @@ ARC_SCHEMA = "record_id string, url string, ip string, date string, http string,
 WARC_SCHEMA = "record_id string, record_type string, url string, date string, refers_to string, payload_digest string, http string, payload binary"
 WARC_END = "\r\n\r\n"
 BATCH_BYTES = 8 << 20
+# Page text shrinks almost as well at the fastest level, for a third of the time.
+GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 
 def digest(payload: bytes) -> str:
@@ -163,7 +165,7 @@ def convert(spark: SparkSession, arc_path: str, warc_path: str, newest: Column,
     )
     # The text writer puts out the bytes as they are, and ends each record as WARC does.
     record = F.concat(header.cast("binary"), http, body).cast("string")
-    records.select(record.alias("value")).write.option("lineSep", WARC_END).option("compression", "gzip").text(warc_path)
+    records.select(record.alias("value")).write.options(lineSep=WARC_END, **GZIP).text(warc_path)
 
 
 def resolved(records: DataFrame) -> DataFrame:

@@ -44,6 +44,54 @@ def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (ends - lengths), lengths) + np.arange(ends[-1] if len(ends) else 0)
 
 
+class SortedKeys:
+    """Distinct 64-bit hashes in order, with the place where each run of equal first bits begins."""
+
+    BITS = np.uint64(44)
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        order = np.argsort(keys)
+        self.keys, self.values = np.append(keys[order], np.uint64(0)), values[order]
+        self.begins = np.searchsorted(keys[order], np.arange((1 << 20) + 1, dtype=np.uint64) << self.BITS).astype(np.int32)
+        self.begins[-1] = len(keys)
+        self.filled = np.diff(self.begins) > 0
+        self.deepest = int(np.diff(self.begins).max(initial=0))
+
+    def find(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the wanted hashes are keys, and their values."""
+        first_bits = wanted >> self.BITS
+        may = np.flatnonzero(self.filled[first_bits])
+        wanted, at = wanted[may], self.begins[first_bits[may]]
+        same = self.keys[at] == wanted
+        for _ in range(1, self.deepest):
+            at = at + ~same
+            same = self.keys[np.minimum(at, len(self.keys) - 1)] == wanted
+        return may[same], self.values[at[same]]
+
+
+class WordMemory:
+    """Words encoded so far in a task, by hash. It starts anew when it is full."""
+
+    LIMIT = 1_000_000
+
+    def __init__(self) -> None:
+        self.hashes, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.begins = self.counts = np.zeros(0, np.int64)
+
+    def missing(self, hashes: np.ndarray) -> np.ndarray:
+        if not len(self.hashes):
+            return np.arange(len(hashes))
+        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        return np.flatnonzero(self.hashes[at] != hashes)
+
+    def add(self, hashes: np.ndarray, ids: np.ndarray, counts: np.ndarray) -> None:
+        begins = np.concatenate([self.begins, len(self.ids) + np.cumsum(counts) - counts])
+        hashes, counts = np.concatenate([self.hashes, hashes]), np.concatenate([self.counts, counts])
+        order = np.argsort(hashes, kind="stable")
+        self.hashes, self.begins, self.counts = hashes[order], begins[order], counts[order]
+        self.ids = np.concatenate([self.ids, ids])
+
+
 class PieceModel:
     """A SentencePiece BPE model as arrays."""
 
@@ -80,18 +128,9 @@ class PieceModel:
                 self.left[i], self.right[i] = parts
             else:  # merging never ends in this piece
                 del within[i]
-        keys = np.array([(a + 1) * len(ids) + b for a, b in pairs], np.int64)
-        at = np.argsort(keys)
-        self.pair_keys, self.pair_ranks = keys[at], np.array(list(pairs.values()), np.int64)[at]
-        self.may_merge = np.zeros(1 << 20, bool)  # by the low bits of a pair's key: most pairs need no search
-        self.may_merge[self.pair_keys & 0xFFFFF] = True
-
+        self.merges = SortedKeys(self._pair_hash(*np.array(list(pairs)).T), np.array(list(pairs.values())))
         self.longest = max(map(len, within.values()))
-        hashes = np.array([self._hash(p) for p in within.values()], np.uint64)
-        at = np.argsort(hashes)
-        self.keys, self.key_ids = hashes[at], np.array(list(within))[at]
-        self.may_hold = np.zeros(1 << 20, bool)  # by a key's first 20 bits: most substrings need no search
-        self.may_hold[self.keys >> np.uint64(44)] = True
+        self.pieces = SortedKeys(np.array([self._hash(p) for p in within.values()], np.uint64), np.array(list(within)))
         self.width = np.ones(len(ids) + 1, np.int64)  # the last is for UNKNOWN
         self.width[list(text)] = [len(p) for p in text.values()]
 
@@ -107,6 +146,10 @@ class PieceModel:
             total = (total * int(BASE) + value) & 0xFFFFFFFFFFFFFFFF
         return total
 
+    @staticmethod
+    def _pair_hash(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return ((left << 32) + right + 1).astype(np.uint64) * BASE
+
     def fits(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Would merging the text of both pieces end in just these two?
 
@@ -117,11 +160,9 @@ class PieceModel:
         out = np.ones(len(left), bool)
         open_, before = np.arange(len(left)), np.full(len(left), NEVER)
         while len(open_):
-            key = (left + 1) * np.int64(len(self.rank)) + right
-            known = np.flatnonzero(self.may_merge[key & 0xFFFFF])
-            at = np.minimum(np.searchsorted(self.pair_keys, key[known]), len(self.pair_keys) - 1)
-            crossed = np.zeros(len(key), bool)
-            crossed[known] = (self.pair_keys[at] == key[known]) & (self.pair_ranks[at] < before[known])
+            known, merged_rank = self.merges.find(self._pair_hash(left, right))
+            crossed = np.zeros(len(left), bool)
+            crossed[known] = merged_rank < before[known]
             out[open_[crossed]] = False
             left_rank, right_rank = self.rank[left], self.rank[right]
             more = ~crossed & ((left_rank >= 0) | (right_rank >= 0))
@@ -140,10 +181,7 @@ class PieceModel:
             hashed = np.zeros(n, np.uint64)
             for width in range(1, min(end, self.longest) + 1):
                 hashed = hashed * BASE + values[:, end - width]
-                hit = np.flatnonzero(self.may_hold[hashed >> np.uint64(44)])
-                at = np.minimum(np.searchsorted(self.keys, hashed[hit]), len(self.keys) - 1)
-                same = self.keys[at] == hashed[hit]
-                hit, piece = hit[same], self.key_ids[at[same]]
+                hit, piece = self.pieces.find(hashed)
                 before = last[end - width, hit]
                 good = before == UNKNOWN  # the word's start or a character that no piece holds
                 check = np.flatnonzero(~good)
@@ -188,7 +226,7 @@ class PieceModel:
             n %= width
         return out
 
-    def encode(self, block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, block: TextBlock, memory: WordMemory) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, end to end, and the number of ids of each text."""
         if SPACE.encode() in block.data.tobytes():
             texts = (block.data[a:b].tobytes().decode().replace(SPACE, " ") for a, b in zip(block.starts, block.starts[1:]))
@@ -200,15 +238,20 @@ class PieceModel:
         first = np.flatnonzero(filled[1:-1] & (~filled[:-2] | cuts[:-1]))
         last = np.flatnonzero(filled[1:-1] & (~filled[2:] | cuts[1:])) + 1
         row = np.searchsorted(starts, first, side="right") - 1
-        _, example, word = np.unique(span_hashes(data, first, last), return_index=True, return_inverse=True)
+        hashes, example, word = np.unique(span_hashes(data, first, last), return_index=True, return_inverse=True)
+        if len(memory.hashes) + len(hashes) > memory.LIMIT:
+            memory.__init__()
+        new = memory.missing(hashes)
+        example = example[new]
         bytes_ = data[ragged(first[example], last[example] - first[example])]
         points = np.frombuffer(bytes_.tobytes().decode().encode("utf-32-le"), np.uint32)
         n_points = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
         lengths = n_points[last[example]] - n_points[first[example]]
         with_space = np.full(len(points) + len(lengths), ord(SPACE), np.uint32)
         with_space[ragged(np.cumsum(lengths + 1) - lengths, lengths)] = points
-        ids, counts = self.encode_words(with_space, lengths + 1)
-        begins = np.cumsum(counts) - counts
+        memory.add(hashes[new], *self.encode_words(with_space, lengths + 1))
+        at = np.searchsorted(memory.hashes, hashes)
+        ids, begins, counts = memory.ids, memory.begins[at], memory.counts[at]
         bare = ids[begins] == self.bare_space if len(begins) else np.zeros(0, bool)
         begins, counts = begins + bare, counts - bare
 
@@ -254,9 +297,10 @@ def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
     model = docs.sparkSession.sparkContext.broadcast(PieceModel(model_file))
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        memory = WordMemory()
         for batch in batches:
             for rows, block in slices(batch, "text", 4 << 20):
-                ids, counts = model.value.encode(block)
+                ids, counts = model.value.encode(block, memory)
                 data, sizes = model.value.decode(ids, counts)
                 same = sizes == np.diff(block.starts)
                 if same.all():

@@ -8,21 +8,47 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cultivar.llm.exact_dedup import drop_repeats
-from cultivar.llm.quality_rules import keep_sound
-from cultivar.llm.source_mixing import mix_sources
+from cultivar.llm import exact_dedup, near_duplicates, piece_encoding, quality_rules, source_mixing
 from cultivar.llm.storage import stored
 
+
+def keep_sound_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents that the quality rules reject go."""
+    return quality_rules.keep_sound(docs)
+
+
+def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Of documents with equal texts, the one with the smallest id stays."""
+    return exact_dedup.drop_repeats(docs)
+
+
+def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Of near duplicates, the one with the smallest id stays."""
+    return near_duplicates.drop_near_duplicates(docs)
+
+
+def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents are repeated or left out until the sources have their target weights."""
+    return source_mixing.mix_sources(docs)
+
+
+def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Texts become token ids."""
+    return piece_encoding.encode_documents(docs, piece_encoding.model_path())
+
+
 STAGES = [
-    ("quality_rules", lambda spark, docs, folder: keep_sound(docs)),
-    ("exact_dedup", lambda spark, docs, folder: drop_repeats(docs)),
-    ("source_mixing", lambda spark, docs, folder: mix_sources(docs)),
+    ("quality rules", keep_sound_documents),
+    ("exact duplicates", drop_exact_copies),
+    ("near duplicates", drop_near_copies),
+    ("source mixing", mix_sources),
+    ("token ids", encode_texts),
 ]
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """The documents of folder after all stages."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    for name, stage in STAGES[:-1]:
-        docs = stored(stage(spark, docs, folder), name)
-    return STAGES[-1][1](spark, docs, folder)
+    for name, stage in STAGES:
+        docs = stored(stage(spark, docs, folder), name.replace(" ", "-"))
+    return docs

@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cultivar.llm.id_marks import without_ids
 from cultivar.llm.storage import stored
 from cultivar.llm.textblock import BYTE_VALUES, mix
 
@@ -129,8 +130,8 @@ def find_repeats(docs: DataFrame, history: DataFrame | None = None) -> DataFrame
 
 def drop_repeats(docs: DataFrame, history: DataFrame | None = None) -> DataFrame:
     """The documents whose text no other document with a smaller id has, with all their columns."""
-    gone = find_repeats(docs, history).where(~F.col("kept")).select(F.col("doc_id").alias("gone_id"))
-    return docs.join(gone.distinct(), F.col("doc_id").eqNullSafe(F.col("gone_id")), "left_anti")
+    gone = find_repeats(docs, history).where(~F.col("kept")).select("doc_id")
+    return without_ids(docs, "doc_id", stored(gone, "gone"))
 
 
 def exact_repeats(spark: SparkSession, folder: str) -> DataFrame:

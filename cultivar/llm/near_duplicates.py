@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cultivar.llm.components import connected_components
+from cultivar.llm.id_marks import marked, without_ids
 from cultivar.llm.storage import stored
 from cultivar.llm.textblock import BASE, TextBlock, mix, slices, span_hashes, window_hashes
 
@@ -185,6 +186,7 @@ def compare_groups(texts: DataFrame, groups: DataFrame) -> DataFrame:
             first = np.concatenate([a + link(shingles[at[a] : at[b]], count[a:b]) for a, b in zip(begins, begins[1:])])
             yield pa.RecordBatch.from_arrays([pa.array(doc), pa.array(doc[first])], ["doc", "component"])
 
+    texts = marked(texts, "doc", groups.select("node")).where("may_match")
     rows = texts.join(groups.withColumnRenamed("node", "doc"), "doc").select("doc", "component", "text")
     return rows.repartition("component").sortWithinPartitions("component", "doc").mapInArrow(compared, "doc long, component long")
 
@@ -205,8 +207,8 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """One document of each group, that with the smallest id, with all its columns."""
-    gone = group_near_duplicates(docs).where("doc_id is null and component_id is not null or doc_id != component_id").select(F.col("doc_id").alias("gone_id")).distinct()
-    return docs.join(gone, F.col("doc_id").eqNullSafe(F.col("gone_id")), "left_anti")
+    gone = group_near_duplicates(docs).where("not doc_id <=> component_id").select("doc_id")
+    return without_ids(docs, "doc_id", stored(gone, "gone"))
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

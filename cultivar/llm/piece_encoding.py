@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cultivar.llm.textblock import BASE, TextBlock, mix, slices, span_hashes
+from cultivar.llm.textblock import BASE, TextBlock, mix, row_sums, slices, span_hashes
 
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
@@ -75,7 +75,7 @@ class WordMemory:
     LIMIT = 1_000_000
 
     def __init__(self) -> None:
-        self.hashes, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.hashes, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.int32)
         self.begins = self.counts = np.zeros(0, np.int64)
 
     def missing(self, hashes: np.ndarray) -> np.ndarray:
@@ -85,11 +85,12 @@ class WordMemory:
         return np.flatnonzero(self.hashes[at] != hashes)
 
     def add(self, hashes: np.ndarray, ids: np.ndarray, counts: np.ndarray) -> None:
-        begins = np.concatenate([self.begins, len(self.ids) + np.cumsum(counts) - counts])
-        hashes, counts = np.concatenate([self.hashes, hashes]), np.concatenate([self.counts, counts])
-        order = np.argsort(hashes, kind="stable")
-        self.hashes, self.begins, self.counts = hashes[order], begins[order], counts[order]
-        self.ids = np.concatenate([self.ids, ids])
+        """Take in new words; their hashes are in order."""
+        at = np.searchsorted(self.hashes, hashes)
+        self.begins = np.insert(self.begins, at, len(self.ids) + np.cumsum(counts) - counts)
+        self.counts = np.insert(self.counts, at, counts)
+        self.hashes = np.insert(self.hashes, at, hashes)
+        self.ids = np.concatenate([self.ids, ids.astype(np.int32)])
 
 
 class PieceModel:
@@ -245,8 +246,8 @@ class PieceModel:
         example = example[new]
         bytes_ = data[ragged(first[example], last[example] - first[example])]
         points = np.frombuffer(bytes_.tobytes().decode().encode("utf-32-le"), np.uint32)
-        n_points = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
-        lengths = n_points[last[example]] - n_points[first[example]]
+        n_bytes = last[example] - first[example]
+        lengths = row_sums((bytes_ & 0xC0) != 0x80, np.concatenate([[0], np.cumsum(n_bytes)]))
         with_space = np.full(len(points) + len(lengths), ord(SPACE), np.uint32)
         with_space[ragged(np.cumsum(lengths + 1) - lengths, lengths)] = points
         memory.add(hashes[new], *self.encode_words(with_space, lengths + 1))
@@ -287,6 +288,14 @@ class PieceModel:
         kept = np.concatenate([[0], np.cumsum(keep)])
         return data[keep], np.diff(kept[ends])
 
+    def restores(self, block: TextBlock, ids: np.ndarray, counts: np.ndarray, start: int, end: int) -> np.ndarray:
+        """Do the ids of texts start to end decode to the same texts?"""
+        begin = int(counts[:start].sum())
+        counts, starts = counts[start:end], block.starts[start : end + 1]
+        data, sizes = self.decode(ids[begin : begin + int(counts.sum())], counts)
+        ends = np.cumsum(sizes)
+        return np.array([np.array_equal(data[e - n : e], block.data[a:b]) for e, n, a, b in zip(ends, sizes, starts, starts[1:])], bool)
+
 
 def model_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], MODEL_FILE)
@@ -301,14 +310,7 @@ def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
         for batch in batches:
             for rows, block in slices(batch, "text", 4 << 20):
                 ids, counts = model.value.encode(block, memory)
-                data, sizes = model.value.decode(ids, counts)
-                same = sizes == np.diff(block.starts)
-                if same.all():
-                    wrong = np.flatnonzero(data != block.data)
-                    same[np.searchsorted(block.starts, wrong, side="right") - 1] = False
-                else:
-                    begins = np.cumsum(sizes) - sizes
-                    same &= [np.array_equal(data[b : b + n], block.data[s : s + n]) for b, n, s in zip(begins, sizes, block.starts)]
+                same = np.concatenate([model.value.restores(block, ids, counts, i, i + 200) for i in range(0, len(block), 200)])
                 offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([rows["doc_id"], pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids)), pa.array(counts), pa.array(same)], ["doc_id", "token_ids", "n_tokens", "restored"])
 

@@ -101,20 +101,23 @@ def blank_before(inside: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 def span_hashes(data: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
-    """Hash of each byte span [first, last); spans don't overlap and are in order."""
-    if not len(first):
-        return np.zeros(0, np.uint64)
+    """Hash of each byte span [first, last); spans are not empty, don't overlap and are in order."""
+    parts = [_span_hashes(data, first[i : i + 100_000], last[i : i + 100_000]) for i in range(0, len(first), 100_000)]
+    return np.concatenate(parts) if parts else np.zeros(0, np.uint64)
+
+
+def _span_hashes(data: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
     length = last - first
-    place = np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length)
-    powers = np.ones(int(length.max()), np.uint64)
-    powers[1:] = BASE
-    powers = np.multiply.accumulate(powers)
-    terms = BYTE_VALUES[data[np.repeat(first, length) + place]] * mix(powers)[place]
-    sums = np.add.reduceat(terms, np.cumsum(length) - length)
-    return mix(sums ^ length.astype(np.uint64))
+    begins = np.cumsum(length) - length
+    place = np.arange(length.sum()) - np.repeat(begins, length)
+    powers = np.full(int(length.max()), BASE)
+    powers[0] = 1
+    powers = mix(np.multiply.accumulate(powers))
+    terms = BYTE_VALUES[data[np.repeat(first, length) + place]] * powers[place]
+    return mix(np.add.reduceat(terms, begins) ^ length.astype(np.uint64))
 
 
-def slices(batch: pa.RecordBatch, column: str, limit: int = 2 << 20) -> Iterator[tuple[pa.RecordBatch, TextBlock]]:
+def slices(batch: pa.RecordBatch, column: str, limit: int = 1 << 20) -> Iterator[tuple[pa.RecordBatch, TextBlock]]:
     """The batch in pieces of about limit bytes of text, so that work arrays stay small.
 
     A text longer than that is a piece of its own.

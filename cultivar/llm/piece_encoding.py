@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,7 @@ from cultivar.llm.textblock import BASE, TextBlock, mix, row_sums, slices, span_
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 UNKNOWN = -1
+BLOCKS_TOGETHER = 8  # of 1 MB of text, whose new words are encoded at once
 NEVER = np.int64(1) << 40
 
 
@@ -227,30 +229,51 @@ class PieceModel:
             n %= width
         return out
 
-    def encode(self, block: TextBlock, memory: WordMemory) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts, end to end, and the number of ids of each text."""
+    @staticmethod
+    def split(block: TextBlock) -> tuple[TextBlock, np.ndarray, np.ndarray, np.ndarray]:
+        """The texts, and start, end and hash of their words: all that is not a space."""
         if SPACE.encode() in block.data.tobytes():
             texts = (block.data[a:b].tobytes().decode().replace(SPACE, " ") for a, b in zip(block.starts, block.starts[1:]))
             block = TextBlock.of(pa.array(texts, pa.large_string()))
-        data, starts = block.data, block.starts
-        filled = np.concatenate([[False], data != 32, [False]])
-        cuts = np.zeros(len(data) + 1, bool)
-        cuts[starts] = True
+        filled = np.concatenate([[False], block.data != 32, [False]])
+        cuts = np.zeros(len(block.data) + 1, bool)
+        cuts[block.starts] = True
         first = np.flatnonzero(filled[1:-1] & (~filled[:-2] | cuts[:-1]))
         last = np.flatnonzero(filled[1:-1] & (~filled[2:] | cuts[1:])) + 1
-        row = np.searchsorted(starts, first, side="right") - 1
-        hashes, example, word = np.unique(span_hashes(data, first, last), return_index=True, return_inverse=True)
-        if len(memory.hashes) + len(hashes) > memory.LIMIT:
+        return block, first, last, span_hashes(block.data, first, last)
+
+    def encode(self, blocks: list[TextBlock], memory: WordMemory) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each block, the ids of all its texts, end to end, and the number of ids of each text.
+
+        New words of all blocks are encoded together.
+        """
+        parts = [self.split(block) for block in blocks]
+        if len(memory.hashes) > memory.LIMIT:
             memory.__init__()
-        new = memory.missing(hashes)
-        example = example[new]
-        bytes_ = data[ragged(first[example], last[example] - first[example])]
+        new_hashes, new_bytes, new_sizes = [], [], []
+        for block, first, last, hashes in parts:
+            hashes, example = np.unique(hashes, return_index=True)
+            new = memory.missing(hashes)
+            size = (last - first)[example[new]]
+            new_hashes.append(hashes[new])
+            new_sizes.append(size)
+            new_bytes.append(block.data[ragged(first[example[new]], size)])
+        hashes, example = np.unique(np.concatenate(new_hashes), return_index=True)
+        size = np.concatenate(new_sizes)
+        bytes_ = np.concatenate(new_bytes)[ragged((np.cumsum(size) - size)[example], size[example])]
         points = np.frombuffer(bytes_.tobytes().decode().encode("utf-32-le"), np.uint32)
-        n_bytes = last[example] - first[example]
-        lengths = row_sums((bytes_ & 0xC0) != 0x80, np.concatenate([[0], np.cumsum(n_bytes)]))
+        lengths = row_sums((bytes_ & 0xC0) != 0x80, np.concatenate([[0], np.cumsum(size[example])]))
         with_space = np.full(len(points) + len(lengths), ord(SPACE), np.uint32)
         with_space[ragged(np.cumsum(lengths + 1) - lengths, lengths)] = points
-        memory.add(hashes[new], *self.encode_words(with_space, lengths + 1))
+        memory.add(hashes, *self.encode_words(with_space, lengths + 1))
+        for part in parts:
+            yield self._assemble(*part, memory)
+
+    def _assemble(self, block: TextBlock, first: np.ndarray, last: np.ndarray, hashes: np.ndarray, memory: WordMemory) -> tuple[np.ndarray, np.ndarray]:
+        """Put the ids of known words and of the spaces between them together."""
+        starts = block.starts
+        row = np.searchsorted(starts, first, side="right") - 1
+        hashes, word = np.unique(hashes, return_inverse=True)
         at = np.searchsorted(memory.hashes, hashes)
         ids, begins, counts = memory.ids, memory.begins[at], memory.counts[at]
         bare = ids[begins] == self.bare_space if len(begins) else np.zeros(0, bool)
@@ -266,7 +289,7 @@ class PieceModel:
         runs = np.unique(np.concatenate([gap, tail, [0]]))
         run_ids = [self.space_ids(int(n)) for n in runs]
         run_counts = np.array([len(x) for x in run_ids])
-        pool = np.concatenate([ids, *(np.array(x, np.int64) for x in run_ids)])
+        pool = np.concatenate([ids, *(np.array(x, np.int32) for x in run_ids)])
         run_begins = len(ids) + np.cumsum(run_counts) - run_counts
 
         # Every text is a row of units: gap, word, gap, word, ..., tail.
@@ -308,11 +331,12 @@ def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memory = WordMemory()
         for batch in batches:
-            for rows, block in slices(batch, "text", 4 << 20):
-                ids, counts = model.value.encode(block, memory)
-                same = np.concatenate([model.value.restores(block, ids, counts, i, i + 200) for i in range(0, len(block), 200)])
-                offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([rows["doc_id"], pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids)), pa.array(counts), pa.array(same)], ["doc_id", "token_ids", "n_tokens", "restored"])
+            parts = slices(batch, "text")
+            while some := list(islice(parts, BLOCKS_TOGETHER)):
+                for (rows, block), (ids, counts) in zip(some, model.value.encode([block for _, block in some], memory)):
+                    same = np.concatenate([model.value.restores(block, ids, counts, i, i + 200) for i in range(0, len(block), 200)])
+                    offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
+                    yield pa.RecordBatch.from_arrays([rows["doc_id"], pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids)), pa.array(counts), pa.array(same)], ["doc_id", "token_ids", "n_tokens", "restored"])
 
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     return texts.mapInArrow(encoded, f"doc_id {dict(docs.dtypes)['doc_id']}, token_ids array<int>, n_tokens long, restored boolean")

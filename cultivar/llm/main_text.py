@@ -37,6 +37,7 @@ SKIPPED_WORDS = frozenset(
 )
 # What a start tag closes when it is still open.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
+UNFINISHED = re.compile(r"<(?:/?[a-zA-Z]|!--)")  # a tag or comment that the page breaks off in
 WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -195,6 +196,8 @@ def main_text(html: str | None) -> str:
     """The article of a page: its blocks in order, one to a line."""
     reader = PageReader()
     reader.feed(html or "")
+    if UNFINISHED.match(reader.rawdata):
+        reader.rawdata = ""
     reader.close()
     lines = (" ".join(text.split()) for block in article_blocks(reader.root, reader.blocks) for text in block_texts(block))
     return "\n".join(filter(None, lines))

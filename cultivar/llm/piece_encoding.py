@@ -32,7 +32,7 @@ from cultivar.llm.textblock import BASE, TextBlock, mix, row_sums, slices, span_
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 UNKNOWN = -1
-BLOCKS_TOGETHER = 8  # of 1 MB of text, whose new words are encoded at once
+BLOCKS_TOGETHER = 6  # of 1 MB of text, whose new words are encoded at once
 NEVER = np.int64(1) << 40
 
 

@@ -4,8 +4,8 @@ Sizes are added up per source, which gives each source a repetition rate: its
 target divided by its size. A document is emitted floor(rate) times, plus once
 more with a probability equal to the rate's fraction. That last copy is drawn
 from a hash of the document and a seed, so reruns agree. Everything runs on
-built-in Spark functions; the only tables that meet in one task or travel to
-every executor hold one row per source.
+built-in Spark functions; the only table that meets in one task holds one row per
+source, and it travels to every executor only after a check of its size.
 
 Defined cases: a null text has size 0; a null source is a source of its own,
 last in order; rows that repeat an id are mixed like any others and share one
@@ -20,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cultivar.functions.joins import lookup
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -56,7 +58,7 @@ def repetition_plan(docs: DataFrame, weights: Sequence[int] = (1, 2, 3), max_rat
     """
     sized = docs.select(F.struct("*").alias("document"), F.col("source").cast("string").alias("source"), word_count(F.col("text")).alias("size"))
     targets = source_targets(sized.select("source", "size"), weights, max_rate).withColumnRenamed("source", "target_source")
-    joined = sized.join(targets, F.col("source").eqNullSafe(F.col("target_source")), "left")
+    joined = sized.join(lookup(targets), F.col("source").eqNullSafe(F.col("target_source")), "left")
     rate = F.when(F.col("source_size") > 0, F.least(F.col("target") / F.col("source_size"), F.lit(float(max_rate)))).otherwise(0.0)
     drawn = F.xxhash64(F.lit(seed), F.col("document.doc_id"), F.col("source"), F.col("size"))
     uniform = F.pmod(drawn, F.lit(1 << 52)) / F.lit(float(1 << 52))

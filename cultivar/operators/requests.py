@@ -22,8 +22,24 @@ ERRORS = ["empty", "malformed", "wrong_arity", "missing_feature", "non_numeric"]
 NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
+LARGEST = 1.7976931348623157e308
+WHITE_SPACE = " \t\n\r\x0b\x0c"
+# A JSON string that is a value, not a key: no colon follows it.
+STRING_VALUE = r'"((?:[^"\\]++|\\.)*+)"(?=\s*[,\]}])'
+
+
 def _numeric(v: Column) -> Column:
-    return v.isNotNull() & v.rlike(NUMBER)
+    return v.isNotNull() & v.rlike(NUMBER) & v.try_cast("double").between(-LARGEST, LARGEST)
+
+
+def _trim(v: Column) -> Column:
+    return F.btrim(v, F.lit(WHITE_SPACE))
+
+
+def _valid_json(text: Column) -> Column:
+    """Is the text one JSON value, with nothing after it?"""
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return listed.isNotNull() & F.try_variant_get(listed, "$[1]", "string").isNull()
 
 
 def _code(name: str) -> Column:
@@ -32,7 +48,7 @@ def _code(name: str) -> Column:
 
 def _parse_instance(e: Column) -> Column:
     """First stage for one instance's JSON text: both readings of it, once."""
-    t = F.trim(e)
+    t = _trim(e)
     is_list = F.startswith(t, F.lit("["))
     is_obj = F.startswith(t, F.lit("{"))
     return F.struct(
@@ -46,8 +62,8 @@ def _parse_instance(e: Column) -> Column:
 def _check_instance(p: Column) -> Column:
     """Second stage: error code (0 when valid) and the 4 values of one instance."""
     is_list, is_obj, lst, obj = p["is_list"], p["is_obj"], p["lst"], p["obj"]
-    list_vals = F.transform(lst, lambda x: F.trim(x))
-    obj_vals = F.array(*[F.trim(F.element_at(obj, F.lit(f))) for f in FEATURES])
+    list_vals = F.transform(lst, lambda x: _trim(x))
+    obj_vals = F.array(*[_trim(F.element_at(obj, F.lit(f))) for f in FEATURES])
     has_all = F.forall(F.array(*[F.lit(f) for f in FEATURES]), lambda f: F.array_contains(F.map_keys(obj), f))
     vals = F.when(is_list, list_vals).when(is_obj, obj_vals)
     ok_nums = F.forall(vals, lambda x: _numeric(x))
@@ -65,6 +81,9 @@ def _check_instance(p: Column) -> Column:
 
 def _json_stages(df: DataFrame, text: Column) -> DataFrame:
     """Parse a JSON payload in stages, so every heavy expression runs once per row."""
+    # from_json reads "5" like 5, so strings get a mark that no number has.
+    df = df.withColumn("_valid", _valid_json(text)).withColumn("_text", F.regexp_replace(text, STRING_VALUE, '"~$1"'))
+    text = F.col("_text")
     staged = df.withColumn("_obj", F.from_json(text, "map<string,string>"))
     keys = F.map_keys("_obj")
     staged = staged.withColumn("_has_inst", F.array_contains(keys, "instances")).withColumn(
@@ -98,7 +117,7 @@ def _json_stages(df: DataFrame, text: Column) -> DataFrame:
     staged = staged.withColumn("_checked", F.transform("_items", _check_instance))
     first_err = F.array_min(F.filter(F.transform("_checked", lambda c: c["err"]), lambda c: c > 0))
     code = (
-        F.when(F.col("_obj").isNull(), _code("malformed"))
+        F.when(F.col("_obj").isNull() | ~F.col("_valid"), _code("malformed"))
         .when(F.size("_obj") == 0, _code("empty"))
         .when(F.col("_has_inst") & F.col("_inst").isNull(), _code("malformed"))
         .when(F.col("_has_inst") & (F.size("_inst") == 0), _code("empty"))
@@ -109,12 +128,12 @@ def _json_stages(df: DataFrame, text: Column) -> DataFrame:
     out = staged.withColumn("error", F.when(F.col("_code").isNotNull(), F.element_at(errors, F.col("_code").cast("int")))).withColumn(
         "instances", F.when(F.col("_code").isNull(), F.transform("_checked", lambda c: c["x"]))
     )
-    return out.drop("_obj", "_has_inst", "_inst", "_lists", "_maps", "_feats", "_items", "_checked", "_code")
+    return out.drop("_valid", "_text", "_obj", "_has_inst", "_inst", "_lists", "_maps", "_feats", "_items", "_checked", "_code")
 
 
 def parse_delimited_payload(payload: Column) -> Column:
-    text = F.trim(payload)
-    fields = F.transform(F.split(text, ","), lambda x: F.trim(x))
+    text = _trim(payload)
+    fields = F.transform(F.split(text, ","), lambda x: _trim(x))
     code = (
         F.when(F.length(text) == 0, _code("empty"))
         .when(F.size(fields) != len(FEATURES), _code("wrong_arity"))
@@ -129,9 +148,9 @@ def parse_delimited_payload(payload: Column) -> Column:
 
 def parse_requests(requests: DataFrame) -> DataFrame:
     """Every request with ``kind`` ('json' or 'delimited'), ``error`` and ``instances``."""
-    is_json = F.startswith(F.trim(F.col("payload")), F.lit("{"))
+    is_json = F.startswith(_trim(F.col("payload")), F.lit("{"))
     kinds = requests.withColumn("kind", F.when(is_json, "json").otherwise("delimited"))
-    js = _json_stages(kinds.filter(F.col("kind") == "json"), F.trim(F.col("payload")))
+    js = _json_stages(kinds.filter(F.col("kind") == "json"), _trim(F.col("payload")))
     dl = kinds.filter(F.col("kind") == "delimited")
     dl = dl.withColumn("_p", parse_delimited_payload(F.col("payload")))
     dl = dl.withColumn("error", F.col("_p.error")).withColumn("instances", F.col("_p.instances")).drop("_p")

@@ -52,7 +52,7 @@ def request_model(spark: SparkSession, folder: str) -> Classifier:
 def score_instances(rows: DataFrame, model: Classifier) -> DataFrame:
     ok = rows.filter(F.col("error").isNull())
     bad = rows.filter(F.col("error").isNotNull()).withColumn("prediction", F.lit(None).cast("int"))
-    scored = model.transform(ok.withColumn("row_id", F.col("request_id"))).drop("row_id", "probabilities")
+    scored = model.transform(ok.withColumn("row_id", F.struct("request_id", "instance"))).drop("row_id", "probabilities")
     return scored.unionByName(bad)
 
 

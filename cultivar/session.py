@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "cultivar") -> SparkSession:
-    """A session with UTC time, AQE and skew-join handling switched on and the web UI off."""
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "cultivar", checkpoint_dir: str | None = None) -> SparkSession:
+    """A session with UTC time, AQE and skew-join handling switched on and the web UI off.
+
+    checkpoint_dir is the folder that driver and executors share; Spark takes it
+    only when a session starts. Leave it out where the cluster sets it.
+    """
+    builder = SparkSession.builder if checkpoint_dir is None else SparkSession.builder.config("spark.checkpoint.dir", checkpoint_dir)
     spark = (
-        SparkSession.builder.master(master)
+        builder.master(master)
         .appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
@@ -29,16 +32,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (spark.checkpoint.dir).
-
-    Only when the session names none, as in a local test run, a fresh folder is
-    created and registered, so lineage can still be cut with ``checkpoint()``.
-    """
-    current = spark.conf.get("spark.checkpoint.dir", None)
-    if not current:
-        current = spark.sparkContext.getCheckpointDir()
+    """The cluster's shared checkpoint folder (spark.checkpoint.dir)."""
+    current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not current:
-        current = tempfile.mkdtemp(prefix="cultivar-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", current)
+        raise ValueError("start the session with spark.checkpoint.dir set to a folder that the driver and all executors share")
     spark.sparkContext.setCheckpointDir(current)
     return current

@@ -6,10 +6,10 @@ partition, overwriting it: a replayed epoch after a restart rewrites only its
 own output, so output is exactly once. The result table is read back from the
 epochs. ``run_*`` helpers run a job to completion with ``availableNow``.
 
-Deduplication of repeated score_ids uses ``dropDuplicatesWithinWatermark``
-on the event time; copies are identical, so a repeat carries the same event
-time and is dropped while its key is in state, and the watermark (default
-7 days, above the largest lateness of the log) bounds the state.
+Repeats are recognised however late they come. A repeated score_id carries the
+same scored_at, so the rows kept so far are stored by the day they were scored,
+and an arrival is compared only with the days it holds. Counts are those of an
+arrival's new rows, and add up over epochs.
 """
 
 from __future__ import annotations
@@ -26,9 +26,6 @@ from cultivar.plans.scoring import request_model, request_summaries, score_insta
 from cultivar.session import checkpoint_dir
 from cultivar.sources.tables import SCHEMAS
 
-LATENESS = "7 days"
-
-
 def _source(spark: SparkSession, path: str, name: str, max_files: int | None = None) -> DataFrame:
     """A file stream of the table: ``path`` is a folder of its files, or one
     ``<name>.parquet`` file inside a folder of tables."""
@@ -102,9 +99,30 @@ def realtime_scoring_stream(spark: SparkSession, folder: str) -> DataFrame:
 SCORED_COLUMNS = [f.name for f in SCHEMAS["scored_rows"].fields]
 
 
-def dedup_scores(spark: SparkSession, source: str, out: str, ckpt: str, lateness: str = LATENESS) -> None:
-    stream = _source(spark, source, "scored_rows").withWatermark("ingested_at", lateness).dropDuplicatesWithinWatermark(["score_id"])
-    _run(stream, out, ckpt, lambda b, e: b.select(*SCORED_COLUMNS))
+def _new_rows(batch: DataFrame, epoch: int, kept: str, columns: list[str]) -> DataFrame:
+    """The arrival's rows whose score_id came in no earlier epoch, stored with the
+    given columns under ``kept`` by epoch and day of scoring."""
+    spark = batch.sparkSession
+    rows = batch.dropDuplicates(["score_id"]).withColumn("day", F.to_date("scored_at"))
+    if epoch > 0:
+        days = [r.day for r in rows.select("day").distinct().collect()]
+        stored = spark.read.schema("score_id long, day date, epoch int").parquet(kept)
+        earlier = stored.filter((F.col("epoch") < epoch) & F.col("day").isin(days)).select("day", "score_id")
+        rows = rows.join(earlier, ["day", "score_id"], "left_anti")
+    path = f"{kept}/epoch={epoch}"
+    rows = rows.select(*columns, "day")
+    rows.write.mode("overwrite").partitionBy("day").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def dedup_scores(spark: SparkSession, source: str, out: str, ckpt: str) -> None:
+    """Write each score_id once, into ``out``."""
+
+    def write(batch: DataFrame, epoch: int) -> None:
+        _new_rows(batch, epoch, out, SCORED_COLUMNS)
+
+    stream = _source(spark, source, "scored_rows")
+    stream.writeStream.option("checkpointLocation", ckpt).foreachBatch(write).trigger(availableNow=True).start().awaitTermination()
 
 
 def stream_dedup_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,66 +131,60 @@ def stream_dedup_scores(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{work}/out").select(*SCORED_COLUMNS)
 
 
-def hourly_volume(spark: SparkSession, source: str, out: str, ckpt: str, lateness: str = LATENESS) -> None:
-    """Running hourly counts per model; each epoch writes the windows it updated."""
-    stream = _source(spark, source, "scored_rows").withWatermark("scored_at", lateness).dropDuplicatesWithinWatermark(["score_id"])
-    agg = stream.groupBy("model_name", F.window("scored_at", "1 hour").alias("w")).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(F.col("prediction").isNull()).alias("n_failed"),
-        F.count_if(F.col("prediction").isNotNull() & F.col("actual").isNotNull()).alias("n_labelled"),
-        F.count_if(F.col("prediction") == F.col("actual")).alias("n_correct"),
-    )
-    _run(agg, out, ckpt, lambda b, e: b.select("model_name", F.col("w.start").alias("window_start"), "n", "n_failed", "n_labelled", "n_correct"),
-         output_mode="update")
+def hourly_volume(spark: SparkSession, source: str, out: str, ckpt: str) -> None:
+    """Hourly counts per model; each epoch writes the counts of its new rows."""
+
+    def counts(batch: DataFrame, epoch: int) -> DataFrame:
+        rows = _new_rows(batch, epoch, f"{out}_rows", ["score_id", "model_name", "scored_at", "prediction", "actual"])
+        return rows.groupBy("model_name", F.date_trunc("hour", "scored_at").alias("window_start")).agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count_if(F.col("prediction").isNull()).alias("n_failed"),
+            F.count_if(F.col("prediction").isNotNull() & F.col("actual").isNotNull()).alias("n_labelled"),
+            F.count_if(F.col("prediction") == F.col("actual")).alias("n_correct"),
+        )
 
+    _run(_source(spark, source, "scored_rows"), out, ckpt, counts)
 
-def latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
-    """The row of each key from its latest epoch (counts only grow)."""
-    cols = [c for c in df.columns if c not in keys and c != "epoch"]
-    best = df.groupBy(*keys).agg(F.max_by(F.struct(*cols), "epoch").alias("s"))
-    return best.select(*keys, "s.*")
+
+def add_epochs(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Counts of each key added up over all epochs; of times, the latest."""
+    values = [f for f in df.schema.fields if f.name not in keys and f.name != "epoch"]
+    aggs = [(F.max if f.dataType.typeName() == "timestamp" else F.sum)(f.name).alias(f.name) for f in values]
+    return df.groupBy(*keys).agg(*aggs)
 
 
 def stream_hourly_volume(spark: SparkSession, folder: str) -> DataFrame:
     work = _workdir(spark, "hourly")
     hourly_volume(spark, f"{folder}/scored_rows.parquet", f"{work}/out", f"{work}/ckpt")
-    return latest_per_key(spark.read.parquet(f"{work}/out"), ["model_name", "window_start"])
+    return add_epochs(spark.read.parquet(f"{work}/out"), ["model_name", "window_start"])
+
+
+CELL = ["model_name", "model_version", "batch_id", "actual", "prediction"]
 
 
-def monitor_counts(spark: SparkSession, source: str, out: str, ckpt: str, lateness: str = LATENESS, verdict_dir: str | None = None) -> None:
+def monitor_counts(spark: SparkSession, source: str, out: str, ckpt: str, verdict_dir: str | None = None) -> None:
     """Per batch and (actual, predicted) cell: counts that add across arrivals.
 
-    After each arrival the current monitoring rows are rebuilt from the summed
-    counts and degradation is rechecked per model.
+    After each arrival, the monitoring rows of the models in it are rebuilt from
+    the summed counts, and degradation is rechecked for them.
     """
-    stream = _source(spark, source, "scored_rows").withWatermark("scored_at", lateness).dropDuplicatesWithinWatermark(["score_id"])
-    cells = stream.groupBy("model_name", "model_version", "batch_id", "actual", "prediction").agg(
-        F.count(F.lit(1)).alias("n"), F.max("scored_at").alias("last_scored_at")
-    )
-
-    def process(batch: DataFrame, epoch: int) -> DataFrame:
-        return batch.select("model_name", "model_version", "batch_id", "actual", "prediction", "n", "last_scored_at")
 
     def write(batch: DataFrame, epoch: int) -> None:
-        process(batch, epoch).write.mode("overwrite").parquet(f"{out}/epoch={epoch}")
+        rows = _new_rows(batch, epoch, f"{out}_rows", ["score_id", *CELL, "scored_at"])
+        cells = rows.groupBy(*CELL).agg(F.count(F.lit(1)).alias("n"), F.max("scored_at").alias("last_scored_at"))
+        cells.write.mode("overwrite").parquet(f"{out}/epoch={epoch}")
         if verdict_dir:
-            rows = monitoring_rows(batch.sparkSession.read.parquet(out))
-            mon.degradation_from_log(rows).write.mode("overwrite").parquet(f"{verdict_dir}/epoch={epoch}")
+            models = rows.select("model_name").distinct()
+            current = monitoring_rows(batch.sparkSession.read.parquet(out).join(models, "model_name", "left_semi"))
+            mon.degradation_from_log(current).write.mode("overwrite").parquet(f"{verdict_dir}/epoch={epoch}")
 
-    q = (
-        cells.writeStream.outputMode("update").option("checkpointLocation", ckpt).foreachBatch(write)
-        .trigger(availableNow=True).start()
-    )
-    q.awaitTermination()
+    stream = _source(spark, source, "scored_rows")
+    stream.writeStream.option("checkpointLocation", ckpt).foreachBatch(write).trigger(availableNow=True).start().awaitTermination()
 
 
 def monitoring_rows(cell_epochs: DataFrame) -> DataFrame:
-    """Monitoring rows from the latest counts of every (batch, cell)."""
-    keys = ["model_name", "model_version", "batch_id", "actual", "prediction"]
-    cells = latest_per_key(cell_epochs.withColumn("_a", F.coalesce("actual", F.lit(-1))).withColumn("_p", F.coalesce("prediction", F.lit(-1))),
-                           ["model_name", "model_version", "batch_id", "_a", "_p"])
-    cells = cells.select("model_name", "model_version", "batch_id", "actual", "prediction", "n", "last_scored_at")
-    return mon.rows_from_cells(cells)
+    """Monitoring rows from the counts of every (batch, cell)."""
+    return mon.rows_from_cells(add_epochs(cell_epochs, CELL))
 
 
 def stream_monitor(spark: SparkSession, folder: str) -> DataFrame:

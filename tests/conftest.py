@@ -22,9 +22,7 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    s = build_session("local[8]", shuffle_partitions=8)
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="cultivar-test-"))
+    s = build_session("local[8]", shuffle_partitions=8, checkpoint_dir=tempfile.mkdtemp(prefix="cultivar-test-"))
     yield s
 
 

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import functions as F
 
-from cultivar.operators.requests import parse_requests
+from cultivar.operators.requests import instance_rows, parse_requests
 from cultivar.operators.validation import mcnemar_from_cells, recommendation_from
+from cultivar.plans.scoring import score_instances
+from cultivar.plans.training import class_labels, fit_family, usable
+from cultivar.sources.tables import FEATURES
 
 
 def _parse(spark, payloads):
@@ -16,7 +21,7 @@ def _parse(spark, payloads):
 def test_json_shapes_and_errors(spark):
     # Payloads made up for the test, one per shape and per error.
     payloads = [
-        '{"features": [5.1, 3.5, 1.4, 0.2]}',
+        '{"features": [6.5, 2.5, 4.25, 1.75]}',
         '{"stem_length_cm": 1, "stem_width_cm": 2, "bract_length_cm": 3, "bract_width_cm": 4, "extra": 9}',
         '{"instances": [[1, 2, 3, 4], [5, 6, 7, 8]]}',
         '{"instances": [{"stem_length_cm": 1, "stem_width_cm": 2, "bract_length_cm": 3, "bract_width_cm": 4}]}',
@@ -25,7 +30,7 @@ def test_json_shapes_and_errors(spark):
         '{"features": [1, "n/a", 3, 4]}', '{"instances": [[1, 2, 3, 4], [1, 2, 3]]}',
     ]
     got = _parse(spark, payloads)
-    assert got[0] == (None, [[5.1, 3.5, 1.4, 0.2]])
+    assert got[0] == (None, [[6.5, 2.5, 4.25, 1.75]])
     assert got[1][0] is None and got[1][1] == [[1.0, 2.0, 3.0, 4.0]]
     assert got[2][1] == [[1.0, 2.0, 3.0, 4.0], [5.0, 6.0, 7.0, 8.0]]
     assert got[3][0] is None
@@ -33,12 +38,36 @@ def test_json_shapes_and_errors(spark):
 
 
 def test_delimited(spark):
-    got = _parse(spark, [" 5.1 , 3.5,1.4 , 0.2 ", "", "   ", "1,2,3", "1,2,3,4,5", "1,n/a,3,4", "1,2,1.2.3,4", "NaN,1,2,3", "3e-2,-1.25,5,.5"])
-    assert got[0] == (None, [[5.1, 3.5, 1.4, 0.2]])
+    got = _parse(spark, [" 6.5 , 2.5,4.25 , 1.75 ", "", "   ", "1,2,3", "1,2,3,4,5", "1,n/a,3,4", "1,2,1.2.3,4", "NaN,1,2,3", "3e-2,-1.25,5,.5"])
+    assert got[0] == (None, [[6.5, 2.5, 4.25, 1.75]])
     assert [got[i][0] for i in range(1, 8)] == ["empty", "empty", "wrong_arity", "wrong_arity", "non_numeric", "non_numeric", "non_numeric"]
     assert got[8] == (None, [[0.03, -1.25, 5.0, 0.5]])
 
 
+def test_strict_json_and_numbers(spark):
+    # Made-up payloads that lenient parsers accept.
+    payloads = [
+        '{"features": [1, 2, 3, 4]} more', "{'features': [1, 2, 3, 4]}", '{"features": [1, 2, 3, 4]}}', '{"features": [1, 2, 3, 4]},{}',
+        '{"features": [1, "2", 3, 4]}', '{"instances": [{"stem_length_cm": "1", "stem_width_cm": 2, "bract_length_cm": 3, "bract_width_cm": 4}]}',
+        '{"features": [1, 2, 3, 1e999]}', "1,2,3,1e999", "\t1,\t2 ,3\n,4\r\n", '\t{"features": [1, 2, 3, 4]}\n',
+    ]
+    got = _parse(spark, payloads)
+    assert [got[i][0] for i in range(10)] == ["malformed"] * 4 + ["non_numeric"] * 4 + [None, None]
+    assert got[8][1] == got[9][1] == [[1.0, 2.0, 3.0, 4.0]]
+
+
+def test_instances_of_one_request_are_scored_apart(spark, sf0001):
+    labels = class_labels(spark, sf0001)
+    model = fit_family("knn", usable(spark, sf0001), labels)
+    rows = [[r[f] for f in FEATURES] for r in usable(spark, sf0001).orderBy("label", "row_id").limit(400).collect()[::40]]
+    together = [(0, "m", json.dumps({"instances": rows}))]
+    apart = [(i + 1, "m", json.dumps({"features": row})) for i, row in enumerate(rows)]
+    requests = spark.createDataFrame(together + apart, "request_id long, model_name string, payload string")
+    got = score_instances(instance_rows(parse_requests(requests)), model).orderBy("request_id", "instance").collect()
+    found = [r.prediction for r in got]
+    assert len(found) == 2 * len(rows) and found[: len(rows)] == found[len(rows) :]
+
+
 def _cells(spark, b, c, both_right=10, both_wrong=1):
     rows = [(0, 0, 0, both_right), (0, 0, 1, b), (0, 1, 0, c), (0, 1, 1, both_wrong)]
     return spark.createDataFrame(rows, "actual int, champion int, challenger int, n long")

@@ -54,7 +54,7 @@ def test_hourly_volume_counts_late_rows_after_restart(spark, sf0001):
     for p in (1, 2, 3):
         ordered.filter(F.col("_part") == p).drop("_part").coalesce(1).write.mode("append").parquet(src)
         jobs.hourly_volume(spark, src, f"{work}/out", f"{work}/ckpt")
-    got = jobs.latest_per_key(spark.read.parquet(f"{work}/out"), ["model_name", "window_start"])
+    got = jobs.add_epochs(spark.read.parquet(f"{work}/out"), ["model_name", "window_start"])
     rows = scored.dropDuplicates(["score_id"])
     want = rows.groupBy("model_name", F.date_trunc("hour", "scored_at").alias("window_start")).agg(
         F.count(F.lit(1)).alias("n"),
@@ -64,3 +64,23 @@ def test_hourly_volume_counts_late_rows_after_restart(spark, sf0001):
     )
     cols = want.columns
     assert rows_of([r.asDict() for r in got.select(*cols).collect()], cols) == rows_of([r.asDict() for r in want.collect()], cols)
+
+
+def test_rows_months_late_are_kept_once(spark, sf0001):
+    scored = read_table(spark, sf0001, "scored_rows")
+    work = tempfile.mkdtemp(prefix="cultivar-late-")
+    src = os.path.join(work, "src")
+    # June arrives first, the months before it after a restart, and then everything once more.
+    june = F.month("scored_at") == 6
+    for part in (scored.filter(june), scored.filter(~june), scored):
+        part.coalesce(1).write.mode("append").parquet(src)
+        jobs.dedup_scores(spark, src, f"{work}/dedup", f"{work}/dedup_ckpt")
+        jobs.hourly_volume(spark, src, f"{work}/hours", f"{work}/hours_ckpt")
+        jobs.monitor_counts(spark, src, f"{work}/cells", f"{work}/cells_ckpt", verdict_dir=f"{work}/verdicts")
+    ids = scored.select("score_id").distinct().count()
+    dedup = spark.read.parquet(f"{work}/dedup")
+    assert dedup.count() == ids == dedup.select("score_id").distinct().count()
+    assert spark.read.parquet(f"{work}/hours").agg(F.sum("n")).first()[0] == ids
+    want = track_batches(scored)
+    got = jobs.monitoring_rows(spark.read.parquet(f"{work}/cells")).select(*want.columns)
+    assert rows_of([r.asDict() for r in got.collect()], want.columns) == rows_of([r.asDict() for r in want.collect()], want.columns)

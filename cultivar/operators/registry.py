@@ -13,6 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cultivar.sources.added_rows import add_new, added_rows
+from cultivar.sources.tables import SCHEMAS
+
 from cultivar.operators.runs import final_metrics
 
 ARCHIVING_STAGES = ("Staging", "Production")
@@ -221,6 +224,13 @@ def promotion_events(decisions: DataFrame, model_events: DataFrame, event_time:
     )
 
 
+def add_promotions(decisions: DataFrame, model_events: DataFrame, event_time: str, path: str) -> None:
+    """Add the promotion events to the log's added rows under path, each once."""
+    schema = SCHEMAS["model_events"]
+    log = model_events.unionByName(added_rows(model_events.sparkSession, path, schema))
+    add_new(promotion_events(decisions, log, event_time), path, schema, ["model_name", "action", "version", "stage"])
+
+
 def model_catalog(model_events: DataFrame) -> DataFrame:
     live = live_events(model_events).cache()
     versions = registered_versions(live).filter(F.col("del_seq").isNull())

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cultivar.operators import cvstats, evaluation, monitoring, preprocess, profile, registry, runs, splits, validation
+from cultivar.sources.added_rows import source_key
 from cultivar.sources.tables import read_table
 
 
@@ -302,13 +303,13 @@ def compare_versions(spark, folder):
 
 def promotion_gate(spark, folder, out_dir: str | None = None, event_time: str = "2026-07-01 00:00:00"):
     """Gate decisions; for passed models a transition to Production that
-    archives other holders is appended to a registry log copy."""
+    archives other holders is added to the registry log, once."""
     from cultivar.session import checkpoint_dir
 
     events, metrics = _t(spark, folder, "model_events", "run_metrics")
     decisions = registry.promotion_gate(events, metrics).cache()
-    out_dir = out_dir or f"{checkpoint_dir(spark).rstrip('/')}/models/registry"
-    registry.promotion_events(decisions, events, event_time).write.mode("append").parquet(f"{out_dir}/promotion_events")
+    out_dir = out_dir or f"{checkpoint_dir(spark).rstrip('/')}/models/registry-{source_key(folder)}"
+    registry.add_promotions(decisions, events, event_time, f"{out_dir}/promotion_events")
     return decisions
 
 

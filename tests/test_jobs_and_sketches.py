@@ -65,6 +65,24 @@ def test_monitoring_job_rerun_adds_no_copy(spark, sf0001):
     assert n1 == n2 and first == second
 
 
+def test_written_events_are_not_repeated(spark, sf001, sf0001):
+    out = tempfile.mkdtemp(prefix="cultivar-events-")
+    first = lifecycle.register_runs_job(spark, sf001, out_dir=out).collect()
+    assert first and lifecycle.register_runs_job(spark, sf001, out_dir=out).count() == 0
+    written = spark.read.parquet(f"{out}/appended_events")
+    assert written.filter("action = 'register'").count() == len(first) == written.filter("action = 'register'").select("seq").distinct().count()
+    decisions = reports.promotion_gate(spark, sf001, out_dir=out)
+    reports.promotion_gate(spark, sf001, out_dir=out)
+    promoted = spark.read.parquet(f"{out}/promotion_events")
+    assert promoted.count() == decisions.filter("passed").count() == promoted.select("seq").distinct().count()
+
+
+def test_monitoring_of_one_source_leaves_others_alone(spark, sf001, sf0001):
+    alone = lifecycle.monitoring(spark, sf001, log_dir=tempfile.mkdtemp(prefix="cultivar-monitor-")).collect()
+    lifecycle.monitoring_job(spark, sf0001)
+    assert lifecycle.monitoring_job(spark, sf001).collect() == alone
+
+
 def test_assigned_versions_have_no_gaps(spark, sf001):
     out = registry.assign_versions(read_table(spark, sf001, "model_events"))
     per = out.groupBy("model_name").agg(F.count(F.lit(1)).alias("n"), F.max("version").alias("m"), F.min("version").alias("lo"))

@@ -13,6 +13,7 @@ from cultivar.models.base import Classifier, Signature
 from cultivar.operators.registry import resolve_request, resolve_version
 from cultivar.operators.requests import instance_rows, parse_requests
 from cultivar.plans.training import class_labels, default_model_dir, usable
+from cultivar.sources import files
 from cultivar.sources.tables import FEATURES, distinct_specimens, read_table
 
 
@@ -114,7 +115,7 @@ def batch_scoring(spark: SparkSession, folder: str, model_name: str | None = Non
     good = rows.filter(complete)
     scored = model.transform(good).drop("probabilities").withColumn("prediction_timestamp", F.to_timestamp(F.lit(as_of)))
     out_dir = out_dir or default_model_dir(spark, "batch_scoring")
-    scored.write.mode("overwrite").option("header", True).csv(f"{out_dir}/predictions")
+    written = files.sink_csv(scored, f"{out_dir}/predictions")
     rejected = rows.filter(~complete)
     reason = None
     for f in FEATURES:
@@ -125,7 +126,7 @@ def batch_scoring(spark: SparkSession, folder: str, model_name: str | None = Non
     log = {"model_name": model_name, "version": chosen, "batch_size": total,
            "distribution": {str(r["prediction"]): {"count": r["count"], "percent": 100.0 * r["count"] / total} for r in dist.collect()}}
     spark.createDataFrame([(json.dumps(log),)], "run string").write.mode("overwrite").text(f"{out_dir}/run")
-    return spark.read.option("header", True).schema(scored.schema).csv(f"{out_dir}/predictions")
+    return written
 
 
 def batch_scoring_job(spark, folder):

@@ -9,7 +9,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from cultivar.operators import profile, registry
-from cultivar.plans import lifecycle, reports, training
+from cultivar.plans import lifecycle, reports, scoring, training
 from cultivar.sources import files
 from cultivar.sources.tables import FEATURES, distinct_specimens, read_table
 
@@ -83,6 +83,13 @@ def test_monitoring_of_one_source_leaves_others_alone(spark, sf001, sf0001):
     assert lifecycle.monitoring_job(spark, sf001).collect() == alone
 
 
+def test_batch_scoring_leaves_specimens_unchanged(spark, sf0001):
+    rows = distinct_specimens(read_table(spark, sf0001, "specimens")).dropna(subset=FEATURES)
+    scored = scoring.batch_scoring(spark, sf0001, out_dir=tempfile.mkdtemp(prefix="cultivar-batch-"))
+    assert scored.count() == rows.count() and scored.filter("prediction is null or prediction_timestamp is null").count() == 0
+    assert scored.select(*rows.columns).exceptAll(rows).count() == 0
+
+
 def test_assigned_versions_have_no_gaps(spark, sf001):
     out = registry.assign_versions(read_table(spark, sf001, "model_events"))
     per = out.groupBy("model_name").agg(F.count(F.lit(1)).alias("n"), F.max("version").alias("m"), F.min("version").alias("lo"))

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cultivar.models.base import Classifier, read_meta
+from cultivar.models.boosting import GradientBoosting
 from cultivar.models.knn import KNN
-from cultivar.models.mllib import DecisionTree, GradientBoosting, LogisticRegressionModelWrap, RandomForest
+from cultivar.models.logistic import LogisticRegression
+from cultivar.models.mllib import DecisionTree, RandomForest
 from cultivar.models.naive_bayes import GaussianNB
 from cultivar.models.svm import LinearSVM, RbfSVM
 
@@ -15,7 +17,7 @@ FAMILIES = {
     "random_forest": RandomForest,
     "svm_rbf": RbfSVM,
     "svm_linear": LinearSVM,
-    "logistic_regression": LogisticRegressionModelWrap,
+    "logistic_regression": LogisticRegression,
     "decision_tree": DecisionTree,
     "knn": KNN,
     "gaussian_nb": GaussianNB,

@@ -1,10 +1,7 @@
-"""Forest, tree, boosting and logistic regression on Spark MLlib.
+"""Random forest and decision tree on Spark MLlib.
 
 Fitting is distributed over the train rows' partitions; nothing is sampled or
-collected. Common hyperparameters map as follows: unlimited depth is
-MLlib's deepest tree (30); ``C`` becomes ``regParam = 1 / (C * n)`` on raw,
-unstandardised features; multiclass boosting is one-vs-rest over binary
-gradient-boosted trees with a softmax over the per-class margins.
+collected. Unlimited depth is MLlib's deepest tree (30).
 """
 
 from __future__ import annotations
@@ -12,11 +9,6 @@ from __future__ import annotations
 from pyspark.ml.classification import (
     DecisionTreeClassificationModel,
     DecisionTreeClassifier,
-    GBTClassifier,
-    LogisticRegression,
-    LogisticRegressionModel,
-    OneVsRest,
-    OneVsRestModel,
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
@@ -25,7 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cultivar.models.base import Classifier, Signature, argmax_label, probabilities_over_labels, sized_partitions
+from cultivar.models.base import Classifier, Signature, argmax_label, probabilities_over_labels
 
 MAX_DEPTH = 30
 
@@ -102,53 +94,3 @@ class DecisionTree(MLlibClassifier):
         )
         m = est.fit(_train_frame(train, Signature().features)).setFeaturesCol("_features")
         return cls(labels, m, params=dict(criterion=criterion, max_depth=max_depth, min_samples_leaf=min_samples_leaf, seed=seed))
-
-
-class LogisticRegressionModelWrap(MLlibClassifier):
-    family = "logistic_regression"
-    model_cls = LogisticRegressionModel
-
-    @classmethod
-    def fit(cls, train: DataFrame, labels, C=1.0, penalty="l2", l1_ratio=0.5, max_iter=1000, **_) -> "LogisticRegressionModelWrap":
-        n = train.count()
-        alpha = {"l2": 0.0, "l1": 1.0, "elasticnet": float(l1_ratio)}[penalty]
-        est = LogisticRegression(
-            featuresCol="features", labelCol="label", family="multinomial", regParam=1.0 / (float(C) * n),
-            elasticNetParam=alpha, standardization=False, maxIter=int(max_iter), tol=1e-6,
-        )
-        frame = sized_partitions(_train_frame(train, Signature().features)).cache()
-        m = est.fit(frame).setFeaturesCol("_features")
-        frame.unpersist()
-        return cls(labels, m, params=dict(C=C, penalty=penalty, l1_ratio=l1_ratio, max_iter=max_iter))
-
-
-class GradientBoosting(MLlibClassifier):
-    family = "gradient_boosting"
-    model_cls = OneVsRestModel
-
-    @classmethod
-    def fit(cls, train: DataFrame, labels, n_estimators=100, learning_rate=0.1, max_depth=3, min_samples_leaf=1, seed=42,
-            parallelism=4, **_) -> "GradientBoosting":
-        gbt = GBTClassifier(
-            featuresCol="features", labelCol="label", maxIter=int(n_estimators), stepSize=float(learning_rate),
-            maxDepth=int(max_depth), minInstancesPerNode=int(min_samples_leaf), seed=seed, lossType="logistic",
-            cacheNodeIds=True, maxMemoryInMB=1024,
-        )
-        frame = sized_partitions(_train_frame(train, Signature().features)).cache()
-        ovr = OneVsRest(classifier=gbt, featuresCol="features", labelCol="label", parallelism=parallelism)
-        m = ovr.fit(frame).setFeaturesCol("_features")
-        frame.unpersist()
-        return cls(labels, m, params=dict(n_estimators=n_estimators, learning_rate=learning_rate, max_depth=max_depth, seed=seed))
-
-    def _raw_scores(self, scored: DataFrame) -> DataFrame:
-        # Softmax of the per-class margins, computed stably.
-        raw = vector_to_array("rawPrediction")
-        m = F.array_max(raw)
-        ex = F.transform(raw, lambda r: F.exp(r - m))
-        tot = F.aggregate(ex, F.lit(0.0), lambda a, b: a + b)
-        return scored.withColumn("_p", F.transform(ex, lambda e: e / tot))
-
-    def transform(self, df: DataFrame) -> DataFrame:
-        for m in self.model.models:
-            m.setFeaturesCol("_features")
-        return super().transform(df)

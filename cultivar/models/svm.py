@@ -1,233 +1,191 @@
 """Support vector classifiers: linear one-vs-one, and RBF by random Fourier features.
 
-Each pair of classes gets a binary hinge-loss machine on raw features fitted
-to that pair's rows, plus a Platt sigmoid fitted to its margins. All pairs are
-solved in one block-diagonal MLlib ``LinearSVC`` run (see ``fit_ovo``), so
-the number of distributed solver iterations does not grow with the pairs. Scoring is pure column
-arithmetic: margins, votes, pairwise probabilities coupled by averaging.
-Prediction is the class with most votes (smallest label on ties), and the
-probabilities are made consistent with it by blending the vote shares in and,
-on a vote tie, swapping the winner's entry with the largest.
-
-The RBF machine maps features through ``z(x) = sqrt(2/D) cos(W x + b)`` with
+Each pair of classes gets a hinge-loss machine and a sigmoid fitted to its
+margins. The machines of all pairs and fits are solved together. The corner of
+the hinge is rounded off (``h log(1 + exp(x / h))``), which makes Newton's method
+apply; the rounding ``h`` shrinks from solution to solution, to 0.01 in the last.
+
+Prediction is the class with most votes (smallest label on ties). Probabilities
+blend the vote shares with the averaged pairwise probabilities; if another class
+comes out ahead of the voted one, the two swap.
+
+The RBF machine maps rows through ``sqrt(2/D) cos(W x + b)`` with
 ``W ~ N(0, 2 gamma)`` and ``b ~ U(0, 2 pi)`` (Rahimi and Recht, 2007), which
 approximates ``exp(-gamma |x - y|^2)``, and then fits the linear machine.
 """
 
 from __future__ import annotations
 
-import json
 import math
 
 import numpy as np
-from pyspark.ml.classification import LinearSVC, LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from cultivar.models.base import Classifier, Signature, sized_partitions, active_session
-from cultivar.sources.tables import FEATURES
-
-
-def fit_ovo(train: DataFrame, cols: list[str], C: float = 1.0, max_iter: int = 100, bias: float = 1.0) -> list[dict]:
-    """All one-vs-one machines in one block-diagonal fit.
-
-    Rows of pair p = (a, b) get features ``x`` in block p and ``bias`` in
-    bias column p, zeros elsewhere. The hinge losses and squared-norm
-    penalties then separate by block, so with ``regParam = 1 / (C * N)`` over
-    all N stacked rows the joint minimiser is each pair's own minimiser of
-    ``C * sum(hinge) + |w|^2 / 2`` (the bias is penalised like a feature, as in
-    liblinear). One solver run replaces one per pair. The Platt sigmoids are
-    fitted the same way, unpenalised, in one logistic regression.
-    """
-    present = sorted(r["label"] for r in train.select("label").distinct().collect())
-    pairs = [(a, b) for i, a in enumerate(present) for b in present[i + 1:]]
-    if not pairs:
-        return []
-    d = len(cols)
-    stacked = None
-    for p, (a, b) in enumerate(pairs):
-        part = train.filter(F.col("label").isin(a, b)).select(
-            F.lit(p).alias("_pair"), *[F.col(c) for c in cols], F.when(F.col("label") == b, 1.0).otherwise(0.0).alias("y")
-        )
-        stacked = part if stacked is None else stacked.unionByName(part)
-    blocks = []
-    for p in range(len(pairs)):
-        on = F.col("_pair") == p
-        blocks += [F.when(on, F.col(c)).otherwise(0.0).alias(f"_x{p}_{j}") for j, c in enumerate(cols)]
-        blocks.append(F.when(on, F.lit(bias)).otherwise(0.0).alias(f"_b{p}"))
-    wide = stacked.select("_pair", "y", *cols, *blocks)
-    # Assemble in block order: x block then bias, per pair.
-    order = []
-    for p in range(len(pairs)):
-        order += [f"_x{p}_{j}" for j in range(d)] + [f"_b{p}"]
-    vec = VectorAssembler(inputCols=order, outputCol="v").transform(wide).select("_pair", "y", *cols, "v")
-    vec = sized_partitions(vec).cache()
-    n = vec.count()
-    svc = LinearSVC(featuresCol="v", labelCol="y", regParam=1.0 / (C * max(n, 1)), standardization=False,
-                    fitIntercept=False, maxIter=max_iter, tol=1e-4)
-    coef = [float(x) for x in svc.fit(vec).coefficients]
-    machines = []
-    for p, (a, b) in enumerate(pairs):
-        blk = coef[p * (d + 1):(p + 1) * (d + 1)]
-        machines.append({"a": a, "b": b, "w": blk[:d], "c": blk[d] * bias})
-    # Platt: per pair sigmoid(A f + B) on the pair's margins, as one unpenalised fit.
-    margin = None
-    for p, m in enumerate(machines):
-        f = sum((F.col(c) * F.lit(w) for c, w in zip(cols, m["w"])), F.lit(m["c"]))
-        margin = F.when(F.col("_pair") == p, f) if margin is None else margin.when(F.col("_pair") == p, f)
-    mf = vec.select("_pair", "y", margin.alias("_f"))
-    pcols = []
-    for p in range(len(pairs)):
-        on = F.col("_pair") == p
-        pcols += [F.when(on, F.col("_f")).otherwise(0.0).alias(f"_pf{p}"), F.when(on, F.lit(1.0)).otherwise(0.0).alias(f"_pb{p}")]
-    porder = [x for p in range(len(pairs)) for x in (f"_pf{p}", f"_pb{p}")]
-    pv = VectorAssembler(inputCols=porder, outputCol="fv").transform(mf.select("y", *pcols))
-    platt = LogisticRegression(featuresCol="fv", labelCol="y", regParam=0.0, maxIter=100, tol=1e-6,
-                               family="binomial", fitIntercept=False, standardization=False).fit(pv)
-    pc = [float(x) for x in platt.coefficients]
-    for p, m in enumerate(machines):
-        m["A"], m["B"] = pc[2 * p], pc[2 * p + 1]
-    vec.unpersist()
-    return machines
-
-
-def ovo_apply(df: DataFrame, machines: list[dict], cols: list[str], labels: list[int]) -> DataFrame:
-    """Add ``prediction`` and ``probabilities`` from pairwise machines over ``cols``."""
-    if not machines:
-        return df.withColumn("prediction", F.lit(labels[0]).cast("int")).withColumn(
-            "probabilities", F.array(*[F.lit(1.0 if i == 0 else 0.0) for i in range(len(labels))])
-        )
-    staged = df.select(
-        "*",
-        *[sum((F.col(c) * F.lit(w) for c, w in zip(cols, m["w"])), F.lit(m["c"])).alias(f"_f{i}") for i, m in enumerate(machines)],
-    )
-    votes = {l: F.lit(0.0) for l in labels}
-    pij = {l: F.lit(0.0) for l in labels}
-    present = sorted({m["a"] for m in machines} | {m["b"] for m in machines})
-    for i, m in enumerate(machines):
-        f = F.col(f"_f{i}")
-        p_b = F.lit(1.0) / (F.lit(1.0) + F.exp(-(F.lit(m["A"]) * f + F.lit(m["B"]))))
-        votes[m["b"]] = votes[m["b"]] + F.when(f > 0, 1.0).otherwise(0.0)
-        votes[m["a"]] = votes[m["a"]] + F.when(f > 0, 0.0).otherwise(1.0)
-        pij[m["b"]] = pij[m["b"]] + p_b
-        pij[m["a"]] = pij[m["a"]] + (F.lit(1.0) - p_b)
-    k = len(present)
-    n_pairs = k * (k - 1) / 2
-    staged = staged.withColumn("_votes", F.array(*[votes[l] for l in labels])).withColumn(
-        "_coupled", F.array(*[(pij[l] / F.lit(n_pairs)) if l in present else F.lit(0.0) for l in labels])
-    )
-    staged = staged.withColumn("_pi", F.array_position("_votes", F.array_max("_votes")).cast("int"))
-    staged = staged.withColumn("_bl", F.zip_with("_votes", "_coupled", lambda v, q: (v + q) / F.lit(n_pairs + 1.0)))
-    # Keep the largest probability on the voted class: swap it with the largest entry.
-    staged = staged.withColumn("_mx", F.array_max("_bl")).withColumn("_arg", F.array_position("_bl", F.col("_mx")).cast("int"))
-    staged = staged.withColumn("_mine", F.element_at("_bl", F.col("_pi")))
-    fixed = F.transform(
-        "_bl", lambda p, i: F.when(i + 1 == F.col("_pi"), F.col("_mx")).when(i + 1 == F.col("_arg"), F.col("_mine")).otherwise(p)
-    )
-    label_arr = F.array(*[F.lit(int(l)) for l in labels])
-    staged = staged.withColumn("probabilities", fixed).withColumn("prediction", F.element_at(label_arr, F.col("_pi")).cast("int"))
-    return staged
-
-
-class LinearSVM(Classifier):
-    family = "svm_linear"
+from pyspark import RDD
 
-    def __init__(self, labels, machines: list[dict], signature: Signature | None = None, params: dict | None = None):
-        super().__init__(labels, signature, params)
-        self.machines = machines
+from cultivar.models.blocks import Block, BlockClassifier, Fit, add_up, class_counts
+from cultivar.models.logistic import with_ones
+from cultivar.models.newton import minimise
 
-    def _inputs(self, df: DataFrame) -> tuple[DataFrame, list[str]]:
-        return df, self.features
+ROUNDING = (1.0, 0.3, 0.1, 0.03, 0.01)
 
-    @classmethod
-    def fit(cls, train: DataFrame, labels, C=1.0, max_iter=100, **_) -> "LinearSVM":
-        return cls(labels, fit_ovo(train, list(FEATURES), float(C), int(max_iter)), params={"C": C})
 
-    def transform(self, df: DataFrame) -> DataFrame:
-        staged, cols = self._inputs(df.drop("prediction", "probabilities"))
-        out = ovo_apply(staged, self.machines, cols, self.labels)
-        keep = [c for c in df.columns if c not in ("prediction", "probabilities")]
-        return out.select(*keep, "prediction", "probabilities")
+class LinearSVM(BlockClassifier):
+    """``pairs`` holds two class positions per machine, ``weights`` its weights
+    and intercept, ``sigmoids`` slope and offset of its probability."""
 
-    def _state(self) -> dict:
-        return {"machines": self.machines}
+    family = "svm_linear"
 
-    def _save_state(self, path: str) -> None:
-        spark = active_session()
-        spark.createDataFrame([(json.dumps(self._state()),)], "state string").coalesce(1).write.mode("overwrite").text(f"{path}/state")
+    def __init__(self, labels, pairs: np.ndarray, weights: np.ndarray, sigmoids: np.ndarray, waves: np.ndarray | None = None,
+                 params: dict | None = None):
+        super().__init__(labels, params=params)
+        self.pairs, self.weights, self.sigmoids, self.waves = pairs, weights, sigmoids, waves
 
     @classmethod
-    def load_state(cls, path: str, meta: dict):
-        spark = active_session()
-        st = json.loads(spark.read.text(f"{path}/state").first()[0])
-        obj = cls(meta["labels"], st["machines"], Signature.from_json(meta["signature"]), meta["params"])
-        obj._load_extra(st)
-        return obj
+    def feature_waves(cls, blocks: RDD, fits: list[Fit]) -> list[np.ndarray | None]:
+        """Random directions and phases per fit; none for the linear machine."""
+        return [None] * len(fits)
 
-    def _load_extra(self, st: dict) -> None:
-        pass
+    @classmethod
+    def fit_many(cls, blocks: RDD, labels: list[int], fits: list[Fit]) -> list["LinearSVM"]:
+        """Parameter: C (1)."""
+        counts = class_counts(blocks, len(labels))
+        waves = cls.feature_waves(blocks, fits)
+        problems = []
+        for i, f in enumerate(fits):
+            present = np.flatnonzero(counts[f.fold])
+            problems += [(i, a, b) for a in present for b in present if a < b]
+        if not problems:  # a single class: no machine, all votes are its own
+            return [cls(labels, np.zeros((0, 2), int), np.zeros((0, 1)), np.zeros((0, 2)), w, dict(f.params)) for f, w in zip(fits, waves)]
+        weight = np.array([f.params.get("C", 1.0) for f in fits])
+
+        def sides(b: Block):
+            """Per problem: its number, its rows' features and +1 for the second class, -1 for the first."""
+            last, z = None, None
+            for t, (i, first, second) in enumerate(problems):
+                if i != last:
+                    last, z = i, expand(b.x, waves[i])
+                rows = np.flatnonzero(b.member[:, fits[i].fold] & ((b.y == first) | (b.y == second)))
+                yield t, i, z[rows], np.where(b.y[rows] == second, 1.0, -1.0)
+
+        def hinge(h: float):
+            def curves(b: Block, w: np.ndarray) -> tuple:
+                grad, hess = np.zeros(w.shape), np.zeros((*w.shape, w.shape[1]))
+                for t, i, z, s in sides(b):
+                    p = logistic((1 - s * (z @ w[t])) / h)
+                    grad[t] = -weight[i] * (s * p) @ z
+                    hess[t] = weight[i] / h * (z * (p * (1 - p))[:, None]).T @ z
+                return grad, hess
+
+            def losses(b: Block, trials: np.ndarray) -> np.ndarray:
+                out = np.zeros(trials.shape[:2])
+                for t, i, z, s in sides(b):
+                    short = 1 - s[:, None] * (z @ trials[:, t].T)
+                    out[:, t] = weight[i] * h * np.logaddexp(0, short / h).sum(axis=0)
+                return out
+
+            return curves, losses
+
+        n_rows = np.array([counts[fits[i].fold][[a, b]].sum() for i, a, b in problems])
+        d = blocks.map(lambda b: b.x.shape[1]).first() + 1 if waves[0] is None else waves[0].shape[0] + 1
+        w = np.zeros((len(problems), d))
+        ridge = np.append(np.full(d - 1, 0.5), 0.0) * np.ones_like(w)
+        straight = np.zeros_like(w)
+        straight[:, -1] = 1e-6 * n_rows * weight[[i for i, _, _ in problems]]
+        for h in ROUNDING:
+            w = minimise(blocks, *hinge(h), w, np.zeros_like(w), ridge, straight, tol=1e-3 if h > ROUNDING[-1] else 1e-6)
+
+        # Soft targets keep the sigmoid finite where the classes separate.
+        high = np.array([(counts[fits[i].fold][b] + 1) / (counts[fits[i].fold][b] + 2) for i, _, b in problems])
+        low = np.array([1 / (counts[fits[i].fold][a] + 2) for i, a, _ in problems])
+
+        def sigmoid_curves(b: Block, v: np.ndarray) -> tuple:
+            grad, hess = np.zeros(v.shape), np.zeros((*v.shape, 2))
+            for t, _, z, s in sides(b):
+                m = with_ones((z @ w[t])[:, None])
+                p = logistic(m @ v[t])
+                grad[t] = (p - np.where(s > 0, high[t], low[t])) @ m
+                hess[t] = (m * (p * (1 - p))[:, None]).T @ m
+            return grad, hess
+
+        def sigmoid_losses(b: Block, trials: np.ndarray) -> np.ndarray:
+            out = np.zeros(trials.shape[:2])
+            for t, _, z, s in sides(b):
+                u = with_ones((z @ w[t])[:, None]) @ trials[:, t].T
+                out[:, t] = (np.logaddexp(0, u) - np.where(s > 0, high[t], low[t])[:, None] * u).sum(axis=0)
+            return out
+
+        none = np.zeros((len(problems), 2))
+        v = minimise(blocks, sigmoid_curves, sigmoid_losses, none, none, none, none + 1e-9, tol=1e-7)
+        out = []
+        for i, f in enumerate(fits):
+            own = [t for t, p in enumerate(problems) if p[0] == i]
+            pairs = np.array([problems[t][1:] for t in own], dtype=int).reshape(-1, 2)
+            out.append(cls(labels, pairs, w[own], v[own], waves[i], dict(f.params)))
+        return out
+
+    def class_probabilities(self, x: np.ndarray) -> np.ndarray:
+        n, k = len(x), len(self.labels)
+        votes, mass = np.zeros((n, k)), np.zeros((n, k))
+        if not len(self.pairs):
+            votes[:, 0] = 1.0
+            return votes
+        margins = expand(x, self.waves) @ self.weights.T
+        for (a, b), m, (slope, offset) in zip(self.pairs, margins.T, self.sigmoids):
+            p = logistic(slope * m + offset)
+            votes[:, b] += m > 0
+            votes[:, a] += m <= 0
+            mass[:, b] += p
+            mass[:, a] += 1 - p
+        blend = (votes + mass) / (2 * len(self.pairs))
+        rows, voted, top = np.arange(n), votes.argmax(axis=1), blend.argmax(axis=1)
+        blend[rows, voted], blend[rows, top] = blend[rows, top], blend[rows, voted]
+        # An exact tie with an earlier class would hide the voted one.
+        tied = blend.argmax(axis=1) != voted
+        blend[rows[tied], voted[tied]] += 1e-12
+        return blend / blend.sum(axis=1, keepdims=True)
+
+    def state(self) -> dict:
+        names = ("pairs", "weights", "sigmoids", "waves")
+        return {n: None if getattr(self, n) is None else getattr(self, n).tolist() for n in names}
 
+    @classmethod
+    def from_state(cls, labels: list[int], state: dict) -> "LinearSVM":
+        waves = None if state["waves"] is None else np.array(state["waves"])
+        return cls(labels, np.array(state["pairs"], dtype=int).reshape(-1, 2), np.array(state["weights"]), np.array(state["sigmoids"]), waves)
 
-def rff_columns(W: np.ndarray, b: np.ndarray, features: list[str]) -> list[Column]:
-    D = W.shape[0]
-    scale = math.sqrt(2.0 / D)
-    cols = []
-    for d in range(D):
-        arg = sum((F.col(f) * F.lit(float(W[d, j])) for j, f in enumerate(features)), F.lit(float(b[d])))
-        cols.append((F.lit(scale) * F.cos(arg)).alias(f"_z{d}"))
-    return cols
 
+def logistic(u: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -u))
 
-class RbfSVM(LinearSVM):
-    family = "svm_rbf"
 
-    def __init__(self, labels, machines, W, b, signature=None, params=None):
-        super().__init__(labels, machines, signature, params)
-        self.W = np.asarray(W, dtype=float)
-        self.b = np.asarray(b, dtype=float)
-
-    @staticmethod
-    def gamma_for(train: DataFrame, gamma="scale") -> float:
-        d = len(FEATURES)
-        if gamma == "auto":
-            return 1.0 / d
-        if gamma != "scale":
-            return float(gamma)
-        # Variance of all train feature cells, from per-column sums.
-        r = train.agg(
-            F.count(F.lit(1)).alias("n"),
-            *[F.sum(f).alias(f"s{i}") for i, f in enumerate(FEATURES)],
-            *[F.sum(F.col(f) * F.col(f)).alias(f"q{i}") for i, f in enumerate(FEATURES)],
-        ).first()
-        cells = r["n"] * d
-        s = sum(r[f"s{i}"] for i in range(d))
-        q = sum(r[f"q{i}"] for i in range(d))
-        var = q / cells - (s / cells) ** 2
-        return 1.0 / (d * var) if var > 0 else 1.0
+def expand(x: np.ndarray, waves: np.ndarray | None) -> np.ndarray:
+    """The machine's inputs, with a last column of ones."""
+    if waves is None:
+        return with_ones(x)
+    return with_ones(math.sqrt(2.0 / len(waves)) * np.cos(with_ones(x) @ waves.T))
 
-    @classmethod
-    def fit(cls, train: DataFrame, labels, C=1.0, gamma="scale", n_components=100, seed=42, max_iter=100, **_) -> "RbfSVM":
-        g = cls.gamma_for(train, gamma)
-        rng = np.random.default_rng(seed)
-        W = rng.normal(0.0, math.sqrt(2.0 * g), size=(n_components, len(FEATURES)))
-        b = rng.uniform(0.0, 2.0 * math.pi, size=n_components)
-        z = train.select("label", *rff_columns(W, b, FEATURES)).cache()
-        cols = [f"_z{d}" for d in range(n_components)]
-        machines = fit_ovo(z, cols, float(C), int(max_iter))
-        z.unpersist()
-        return cls(labels, machines, W, b, params={"C": C, "gamma": gamma, "gamma_value": g, "n_components": n_components, "seed": seed})
-
-    def _inputs(self, df: DataFrame) -> tuple[DataFrame, list[str]]:
-        staged = df.select("*", *rff_columns(self.W, self.b, self.features))
-        return staged, [f"_z{d}" for d in range(self.W.shape[0])]
-
-    def _state(self) -> dict:
-        return {"machines": self.machines, "W": self.W.tolist(), "b": self.b.tolist()}
+
+class RbfSVM(LinearSVM):
+    family = "svm_rbf"
 
     @classmethod
-    def load_state(cls, path: str, meta: dict):
-        spark = active_session()
-        st = json.loads(spark.read.text(f"{path}/state").first()[0])
-        return cls(meta["labels"], st["machines"], st["W"], st["b"], Signature.from_json(meta["signature"]), meta["params"])
+    def feature_waves(cls, blocks: RDD, fits: list[Fit]) -> list[np.ndarray]:
+        """Parameters: gamma ('scale': one over features times the variance of all
+        train cells; 'auto': one over features; or a number), seed (42) and, the
+        same for all fits, n_components (100)."""
+        def moments(b: Block) -> tuple:
+            cells = [b.x[m] for m in b.member.T]
+            return (np.array([[c.size, c.sum(), (c * c).sum()] for c in cells]),)
+
+        size, total, squares = add_up(blocks, moments)[0].T
+        variance = squares / np.maximum(size, 1) - (total / np.maximum(size, 1)) ** 2
+        d = blocks.map(lambda b: b.x.shape[1]).first()
+        out = []
+        for f in fits:
+            gamma = f.params.get("gamma", "scale")
+            if gamma == "scale":
+                gamma = 1 / (d * variance[f.fold]) if variance[f.fold] > 0 else 1.0
+            elif gamma == "auto":
+                gamma = 1 / d
+            rng, n = np.random.default_rng(f.params.get("seed", 42)), f.params.get("n_components", 100)
+            out.append(np.hstack([rng.normal(0, math.sqrt(2 * gamma), (n, d)), rng.uniform(0, 2 * math.pi, (n, 1))]))
+        return out

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from cultivar.functions.hashing import row_hash
 from cultivar.models import FAMILIES, fit_family
+from cultivar.models.blocks import BlockClassifier
 from cultivar.models.knn import metric_p, nearest_neighbors, vote
 from cultivar.models.naive_bayes import GaussianNB
 from cultivar.operators.cvstats import rank_candidates
@@ -31,7 +32,15 @@ from cultivar.operators.splits import (
     split_stratified_rows,
     stratified_fold_rows,
 )
-from cultivar.plans.crossval import fold_metrics, fold_predictions, knn_fold_neighbors, membership_from_folds, membership_from_repeats
+from cultivar.plans.crossval import (
+    candidate_accuracy,
+    fold_blocks,
+    fold_metrics,
+    fold_predictions,
+    knn_fold_neighbors,
+    membership_from_folds,
+    membership_from_repeats,
+)
 from cultivar.session import checkpoint_dir
 from cultivar.sources.tables import FEATURES, read_table, usable_specimens
 
@@ -244,8 +253,12 @@ def membership_for(data: DataFrame, strategy: str, k: int = 5, seed: int = 42) -
 def cross_validation(spark: SparkSession, folder: str, families: list[str] | None = None,
                      strategies: list[str] | None = None, k: int = 5, seed: int = 42, out_dir: str | None = None,
                      threads: int = 4) -> DataFrame:
-    """Train and test scores per family, strategy and fold (1-based)."""
-    chosen = [f for f in (families or ["gaussian_nb", "knn", "decision_tree", "random_forest"]) if f in FAMILIES]
+    """Train and test scores per family, strategy and fold (1-based).
+
+    With ``out_dir``, fold details, a summary and one recorded run per family
+    and strategy are written there as JSON.
+    """
+    chosen = [f for f in (families or FAMILY_ORDER) if f in FAMILIES]
     strategies = list(strategies or STRATEGIES)
     labels = class_labels(spark, folder)
     data = usable(spark, folder).cache()
@@ -279,6 +292,12 @@ def cross_validation(spark: SparkSession, folder: str, families: list[str] | Non
             *[F.stddev_pop(c).alias(f"{c}_std") for c in ("train_accuracy", "test_accuracy", "test_f1_macro")],
         )
         summary.write.mode("overwrite").json(f"{out_dir}/summary")
+        runs = summary.select(
+            F.concat_ws("_", "model_name", "strategy").alias("run_name"),
+            F.struct("model_name", "strategy", F.lit(k).alias("k"), F.lit(seed).alias("seed")).alias("params"),
+            F.struct(*[c for c in summary.columns if c not in ("model_name", "strategy")]).alias("metrics"),
+        )
+        runs.write.mode("overwrite").json(f"{out_dir}/runs")
     return out
 
 
@@ -293,10 +312,19 @@ KNN_RANDOM_GRID = {
     "n_neighbors": [3, 5, 7, 9, 11, 15], "weights": ["uniform", "distance"],
     "metric": ["euclidean", "manhattan", "minkowski"], "p": [1, 2],
 }
-TREE_GRID = {"max_depth": [None, 5, 10, 15, 20, 25], "min_samples_leaf": [1, 2, 4, 8], "criterion": ["gini", "entropy"]}
-# The forest grid without a minimum split size, which MLlib trees do not have.
-FOREST_GRID = {"n_estimators": [50, 100, 200, 300], "max_depth": [None, 5, 10, 15, 20], "min_samples_leaf": [1, 2, 4],
-               "max_features": ["sqrt", "log2"]}
+# MLlib trees have no minimum split size, so the grids of tree and forest leave it out.
+GRIDS = {
+    "knn": KNN_RANDOM_GRID,
+    "decision_tree": {"max_depth": [None, 5, 10, 15, 20, 25], "min_samples_leaf": [1, 2, 4, 8], "criterion": ["gini", "entropy"]},
+    "random_forest": {"n_estimators": [50, 100, 200, 300], "max_depth": [None, 5, 10, 15, 20], "min_samples_leaf": [1, 2, 4],
+                      "max_features": ["sqrt", "log2"]},
+    "svm_rbf": {"C": [0.1, 1, 10, 100], "gamma": ["scale", "auto", 0.001, 0.01, 0.1, 1]},
+    "svm_linear": {"C": [0.1, 1, 10, 100, 1000]},
+    "logistic_regression": {"C": [0.01, 0.1, 1, 10, 100], "penalty": ["l1", "l2", "elasticnet"]},
+    "gradient_boosting": {"n_estimators": [50, 100, 200], "learning_rate": [0.01, 0.1, 0.2, 0.3], "max_depth": [3, 5, 7, 9],
+                          "min_samples_split": [2, 5, 10], "min_samples_leaf": [1, 2, 4]},
+    "gaussian_nb": {"var_smoothing": [1e-9]},
+}
 
 
 def grid_candidates(grid: dict) -> list[dict]:
@@ -392,7 +420,7 @@ def random_search(spark: SparkSession, folder: str, family: str = "knn", grid: d
                   seed: int = 42, cutoff: str = CUTOFF) -> DataFrame:
     """Seeded draw of distinct candidates, each scored by shuffled stratified 5-fold CV."""
     labels = class_labels(spark, folder)
-    grid = grid or (KNN_RANDOM_GRID if family == "knn" else TREE_GRID)
+    grid = grid or GRIDS[family]
     cands = draw_candidates(spark, grid, n_iter, seed)
     rows = cutoff_split_rows(usable(spark, folder), cutoff).cache()
     train = rows.filter(F.col("split") == "train").drop("split").cache()
@@ -400,6 +428,11 @@ def random_search(spark: SparkSession, folder: str, family: str = "knn", grid: d
     member = membership_from_folds(stratified_fold_rows(train, 5, True, seed)).cache()
     if family == "knn":
         scores = _knn_candidate_scores(train, member, labels, cands)
+    elif issubclass(FAMILIES[family], BlockClassifier):
+        blocks = fold_blocks(train, member, labels, [1, 2, 3, 4, 5])
+        found = candidate_accuracy(blocks, family, labels, cands, 5)
+        blocks.unpersist()
+        scores = spark.createDataFrame([(json.dumps(c, sort_keys=True), a) for c, a in zip(cands, found)], "candidate string, cv_accuracy double")
     else:
         parts = []
         for c in cands:
@@ -419,27 +452,35 @@ def random_search(spark: SparkSession, folder: str, family: str = "knn", grid: d
                          F.when(F.col("is_best"), F.lit(acc)).cast("double").alias("test_accuracy"))
 
 
-def tune_families(spark: SparkSession, folder: str, cutoff: str = CUTOFF, tree_iter: int = 4, forest_iter: int = 2) -> DataFrame:
-    """Best candidate per tuned family (KNN by grid; decision tree and random
-    forest by seeded random search), refit on all train rows and scored on the
-    holdout."""
+# Candidates drawn per family: the whole grid where fits are quick.
+DRAWS = {"random_forest": 3, "svm_rbf": 6, "svm_linear": 5, "logistic_regression": 15, "decision_tree": 8, "gradient_boosting": 2}
+
+
+def tune_families(spark: SparkSession, folder: str, cutoff: str = CUTOFF, draws: dict[str, int] | None = None, threads: int = 4) -> DataFrame:
+    """Best candidate per tuned family, refit on all train rows and scored on the holdout.
+
+    KNN is tuned over its grid, the other families over a seeded draw of
+    ``draws[family]`` candidates of theirs (a draw as large as the grid is the grid).
+    """
+    draws = DRAWS if draws is None else draws
     labels = class_labels(spark, folder)
     rows = cutoff_split_rows(usable(spark, folder), cutoff).cache()
     train = rows.filter(F.col("split") == "train").drop("split").cache()
     test = rows.filter(F.col("split") == "test")
-    entries = []
-    g = grid_search_knn(spark, folder, cutoff).orderBy("rank", "k").first()
-    knn_params = {"k": g["k"], "weights": g["weights"], "metric": g["metric"]}
-    entries.append(("knn", "grid", json.dumps(knn_params, sort_keys=True), g["cv_accuracy"], knn_params))
-    r = random_search(spark, folder, "decision_tree", TREE_GRID, tree_iter, 42, cutoff).filter(F.col("rank") == 1).orderBy("candidate").first()
-    tree_params = json.loads(r["candidate"])
-    entries.append(("decision_tree", "random", r["candidate"], r["cv_accuracy"], tree_params))
-    f = random_search(spark, folder, "random_forest", FOREST_GRID, forest_iter, 42, cutoff).filter(F.col("rank") == 1).orderBy("candidate").first()
-    entries.append(("random_forest", "random", f["candidate"], f["cv_accuracy"], json.loads(f["candidate"])))
-    out = []
-    for order, (fam, search, cand, cv, params) in enumerate(entries):
-        acc, f1 = _holdout_accuracy(train, test, fam, labels, params)
-        out.append((fam, search, cand, float(cv), float(acc), float(f1), order))
+
+    def tune(family: str) -> tuple:
+        if family == "knn":
+            best = grid_search_knn(spark, folder, cutoff).filter("test_accuracy IS NOT NULL").first()
+            search, params = "grid", {"k": best["k"], "weights": best["weights"], "metric": best["metric"]}
+        else:
+            best = random_search(spark, folder, family, n_iter=draws[family], cutoff=cutoff).filter("test_accuracy IS NOT NULL").first()
+            search, params = "random", json.loads(best["candidate"])
+        acc, f1 = _holdout_accuracy(train, test, family, labels, params)
+        return family, search, json.dumps(params, sort_keys=True), float(best["cv_accuracy"]), float(acc), float(f1)
+
+    families = [f for f in FAMILY_ORDER if f == "knn" or f in draws]
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        out = [(*r, i) for i, r in enumerate(pool.map(tune, families))]
     df = spark.createDataFrame(out, "model_family string, search_type string, best_params string, cv_score double, test_accuracy double, test_f1_macro double, _order int")
     w = Window.orderBy(F.desc(F.round("test_accuracy", 9)), "_order")
     return df.withColumn("is_winner", F.row_number().over(w) == 1).drop("_order")

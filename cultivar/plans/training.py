@@ -14,6 +14,7 @@ import logging
 import time
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,7 +34,7 @@ from cultivar.operators.splits import (
     stratified_fold_rows,
 )
 from cultivar.plans.crossval import (
-    candidate_accuracy,
+    fold_accuracies,
     fold_blocks,
     fold_metrics,
     fold_predictions,
@@ -150,12 +151,14 @@ def train_baseline_forest(spark: SparkSession, folder: str, seed: int = 42, mode
     )
 
 
-def _cv_accuracy(data: DataFrame, family: str, labels: list[int], params: dict | None = None, k: int = 5, shuffle: bool = False,
-                 seed: int = 42) -> tuple[float, float]:
-    folds = stratified_fold_rows(data, k, shuffle, seed)
-    preds = fold_predictions(data, membership_from_folds(folds), family, labels, params)
-    fm = fold_metrics(preds)
-    r = fm.agg(F.avg("test_accuracy").alias("m"), F.stddev_pop("test_accuracy").alias("s")).first()
+def _cv_accuracy(data: DataFrame, member: DataFrame, blocks: RDD, family: str, labels: list[int], k: int) -> tuple[float, float]:
+    """Mean and population standard deviation of a family's accuracy over ``k`` folds."""
+    if issubclass(FAMILIES[family], BlockClassifier):
+        found = fold_accuracies(blocks, family, labels, {}, k)
+        return float(found.mean()), float(found.std())
+    preds = fold_predictions(data, member, family, labels).filter(F.col("role") == "test")
+    per_fold = preds.groupBy("fold").agg(F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("a"))
+    r = per_fold.agg(F.avg("a").alias("m"), F.stddev_pop("a").alias("s")).first()
     return r["m"], r["s"]
 
 
@@ -167,7 +170,9 @@ def compare_classifiers(spark: SparkSession, folder: str, families: list[str] |
     the mean and population std of accuracy over 5 unshuffled stratified folds
     of the train rows. Unknown names are ignored; a family whose fit fails is
     left out. The leaderboard is written as CSV and JSON with a report and
-    confusion matrix per family and the fitted models.
+    confusion matrix per family and the fitted models. The holdout models are
+    fitted one after another, so that their times compare; scoring and
+    cross-validation of the families then run side by side.
     """
     chosen = [f for f in (families or FAMILY_ORDER) if f in FAMILIES]
     labels = class_labels(spark, folder)
@@ -178,18 +183,28 @@ def compare_classifiers(spark: SparkSession, folder: str, families: list[str] |
     out_dir = out_dir or default_model_dir(spark, "comparison")
     names = read_table(spark, folder, "class_names")
 
-    def run(order_fam):
-        order, fam = order_fam
+    folds = 5
+    member = membership_from_folds(stratified_fold_rows(train, folds, False, seed)).cache()
+    blocks = fold_blocks(train, member, labels, list(range(1, folds + 1)))
+    fitted = {}
+    for fam in chosen:
+        t0 = time.perf_counter()
         try:
-            t0 = time.perf_counter()
             model = fit_family(fam, train, labels)
             if fam == "knn":
                 model.train = model.train.cache()
                 model.train.count()
-            fit_seconds = time.perf_counter() - t0
+            fitted[fam] = (model, time.perf_counter() - t0)
+        except Exception as exc:  # a family whose fit fails is left out of the comparison
+            log.warning("family %s left out of the comparison: %r", fam, exc)
+
+    def run(order_fam):
+        order, fam = order_fam
+        try:
+            model, fit_seconds = fitted[fam]
             scored = model.transform(test).withColumn("model_name", F.lit(fam)).cache()
             ev = evaluate(scored, [], actual="label", predicted="prediction").first()
-            cv_m, cv_s = _cv_accuracy(train, fam, labels)
+            cv_m, cv_s = _cv_accuracy(train, member, blocks, fam, labels, folds)
             if fam == "knn":
                 model.train.write.mode("overwrite").parquet(f"{out_dir}/models/knn/train")
             else:
@@ -206,14 +221,12 @@ def compare_classifiers(spark: SparkSession, folder: str, families: list[str] |
             return (fam, n_train, n_test, ev["accuracy"], ev["f1_macro"], ev["precision_weighted"], ev["recall_weighted"],
                     ev["f1_weighted"], cv_m, cv_s, max(fit_seconds, 1e-9), order)
         except Exception as exc:  # a family whose fit fails is left out of the comparison
-            failures[fam] = repr(exc)
             log.warning("family %s left out of the comparison: %r", fam, exc)
             return None
 
-    failures: dict[str, str] = {}
-    # Families are independent distributed jobs; a few run at once.
     with ThreadPoolExecutor(max_workers=threads) as pool:
-        results = [r for r in pool.map(run, list(enumerate(chosen))) if r is not None]
+        results = [r for r in pool.map(run, list(enumerate(fitted))) if r is not None]
+    blocks.unpersist()
     board = spark.createDataFrame(
         results,
         "model_name string, n_train bigint, n_test bigint, accuracy double, f1_macro double, precision_weighted double, "
@@ -430,7 +443,7 @@ def random_search(spark: SparkSession, folder: str, family: str = "knn", grid: d
         scores = _knn_candidate_scores(train, member, labels, cands)
     elif issubclass(FAMILIES[family], BlockClassifier):
         blocks = fold_blocks(train, member, labels, [1, 2, 3, 4, 5])
-        found = candidate_accuracy(blocks, family, labels, cands, 5)
+        found = [float(fold_accuracies(blocks, family, labels, c, 5).mean()) for c in cands]
         blocks.unpersist()
         scores = spark.createDataFrame([(json.dumps(c, sort_keys=True), a) for c, a in zip(cands, found)], "candidate string, cv_accuracy double")
     else:

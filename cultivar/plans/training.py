@@ -154,7 +154,7 @@ def train_baseline_forest(spark: SparkSession, folder: str, seed: int = 42, mode
 def _cv_accuracy(data: DataFrame, member: DataFrame, blocks: RDD, family: str, labels: list[int], k: int) -> tuple[float, float]:
     """Mean and population standard deviation of a family's accuracy over ``k`` folds."""
     if issubclass(FAMILIES[family], BlockClassifier):
-        found = fold_accuracies(blocks, family, labels, {}, k)
+        found = fold_accuracies(blocks, family, labels, [{}], k)[0]
         return float(found.mean()), float(found.std())
     preds = fold_predictions(data, member, family, labels).filter(F.col("role") == "test")
     per_fold = preds.groupBy("fold").agg(F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("a"))
@@ -244,6 +244,8 @@ def compare_classifiers_job(spark, folder):
 
 
 STRATEGIES = ("kfold", "stratified_kfold", "shuffle_split", "leave_one_out")
+# More than the folds of any strategy (leave-one-out has at most 200).
+FOLD_STRIDE = 250
 
 
 def membership_for(data: DataFrame, strategy: str, k: int = 5, seed: int = 42) -> DataFrame | None:
@@ -275,21 +277,25 @@ def cross_validation(spark: SparkSession, folder: str, families: list[str] | Non
     strategies = list(strategies or STRATEGIES)
     labels = class_labels(spark, folder)
     data = usable(spark, folder).cache()
-    members = {}
+    # The folds of all strategies are numbered through, so that a family's fits share their passes.
+    used, member = [], None
     for strategy in strategies:
-        member = membership_for(data, strategy, k, seed)
-        if member is not None:
-            members[strategy] = member.cache()
-
-    def run(combo):
-        strategy, fam = combo
-        fm = fold_metrics(fold_predictions(data, members[strategy], fam, labels)).cache()
+        part = membership_for(data, strategy, k, seed)
+        if part is not None:
+            part = part.withColumn("fold", F.col("fold") + len(used) * FOLD_STRIDE)
+            member = part if member is None else member.unionByName(part)
+            used.append(strategy)
+    member = member.cache()
+
+    def run(fam: str) -> DataFrame:
+        fm = fold_metrics(fold_predictions(data, member, fam, labels)).cache()
         fm.count()
-        return fm.select(F.lit(fam).alias("model_name"), F.lit(strategy).alias("strategy"), "*")
+        strategy = F.element_at(F.array(*[F.lit(s) for s in used]), (F.floor((F.col("fold") - 1) / FOLD_STRIDE) + 1).cast("int"))
+        return fm.select(F.lit(fam).alias("model_name"), strategy.alias("strategy"), ((F.col("fold") - 1) % FOLD_STRIDE + 1).alias("fold"),
+                         *[c for c in fm.columns if c != "fold"])
 
-    combos = [(s_, f_) for s_ in members for f_ in chosen]
     with ThreadPoolExecutor(max_workers=threads) as pool:
-        parts = list(pool.map(run, combos))
+        parts = list(pool.map(run, chosen))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -443,7 +449,7 @@ def random_search(spark: SparkSession, folder: str, family: str = "knn", grid: d
         scores = _knn_candidate_scores(train, member, labels, cands)
     elif issubclass(FAMILIES[family], BlockClassifier):
         blocks = fold_blocks(train, member, labels, [1, 2, 3, 4, 5])
-        found = [float(fold_accuracies(blocks, family, labels, c, 5).mean()) for c in cands]
+        found = fold_accuracies(blocks, family, labels, cands, 5).mean(axis=1).tolist()
         blocks.unpersist()
         scores = spark.createDataFrame([(json.dumps(c, sort_keys=True), a) for c, a in zip(cands, found)], "candidate string, cv_accuracy double")
     else:
@@ -465,8 +471,9 @@ def random_search(spark: SparkSession, folder: str, family: str = "knn", grid: d
                          F.when(F.col("is_best"), F.lit(acc)).cast("double").alias("test_accuracy"))
 
 
-# Candidates drawn per family: the whole grid where fits are quick.
-DRAWS = {"random_forest": 3, "svm_rbf": 6, "svm_linear": 5, "logistic_regression": 15, "decision_tree": 8, "gradient_boosting": 2}
+# Candidates drawn per family: the whole grid where fits are quick. Boosting,
+# whose grid holds trees of depth 9, is tuned when ``draws`` names it.
+DRAWS = {"random_forest": 2, "svm_rbf": 5, "svm_linear": 5, "logistic_regression": 15, "decision_tree": 4}
 
 
 def tune_families(spark: SparkSession, folder: str, cutoff: str = CUTOFF, draws: dict[str, int] | None = None, threads: int = 4) -> DataFrame:

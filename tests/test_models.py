@@ -5,10 +5,12 @@ from __future__ import annotations
 
 import tempfile
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cultivar.models import fit_family, load_model
+from cultivar.models import FAMILIES, fit_family, load_model
+from cultivar.models.blocks import Fit, row_blocks
 from cultivar.operators.splits import cutoff_split_rows
 from cultivar.sources.tables import FEATURES, read_table, usable_specimens
 
@@ -87,18 +89,38 @@ def test_slow_family_laws_small(spark, sf0001, family):
     assert r["dev"] < 1e-9 and r["bad"] == 0 and r["acc"] > majority
 
 
-def test_block_diagonal_pairs_separate(spark):
-    from cultivar.models.svm import fit_ovo
-
+def test_machines_separate_their_pairs(spark):
     # Three well separated classes made up for the test.
     pts = [(i, c, float(c * 10 + (i % 3)), float((i % 5) - 2), 0.0, 0.0) for c in range(3) for i in range(c * 20, c * 20 + 20)]
     df = spark.createDataFrame(pts, "row_id long, label int, stem_length_cm double, stem_width_cm double, bract_length_cm double, bract_width_cm double")
-    machines = fit_ovo(df, FEATURES, C=1.0)
-    assert [(m["a"], m["b"]) for m in machines] == [(0, 1), (0, 2), (1, 2)]
-    for m in machines:
-        sides = {}
-        for _, c, *x in pts:
-            if c in (m["a"], m["b"]):
-                f = sum(w * v for w, v in zip(m["w"], x)) + m["c"]
-                sides.setdefault(c, []).append(f > 0)
-        assert all(not v for v in sides[m["a"]]) and all(sides[m["b"]])
+    model = fit_family("svm_linear", df, [0, 1, 2])
+    assert model.pairs.tolist() == [[0, 1], [0, 2], [1, 2]]
+    assert model.transform(df).filter("prediction != label").count() == 0
+
+
+def test_logistic_regression_is_at_its_minimum(spark, sf0001):
+    """No small change of the weights lowers the penalised loss."""
+    train = usable_specimens(read_table(spark, sf0001, "specimens"))
+    rows = train.select(*FEATURES, "label").toPandas()
+    z, y = np.hstack([rows[FEATURES].to_numpy(), np.ones((len(rows), 1))]), rows["label"].to_numpy()
+
+    def objective(w):
+        s = z @ w.T
+        return (np.logaddexp.reduce(s, axis=1) - s[np.arange(len(y)), y]).sum() + (w[:, :-1] ** 2).sum()
+
+    best = fit_family("logistic_regression", train, [0, 1, 2, 3]).weights
+    changes = np.random.default_rng(1).normal(0, 1e-2, (200, *best.shape))
+    assert all(objective(best) <= objective(best + c) * (1 + 1e-6) for c in changes)
+
+
+def test_folds_fitted_together_equal_single_fits(spark, sf0001):
+    rows = usable_specimens(read_table(spark, sf0001, "specimens")).select("row_id", *FEATURES, "label").cache()
+    odd = F.col("row_id") % 2 == 1
+    blocks = row_blocks(rows.withColumn("train_in", F.array(odd, ~odd)), [0, 1, 2, 3])
+    x = rows.select(*FEATURES).toPandas().to_numpy()
+    params = {"n_estimators": 12}
+    both = FAMILIES["gradient_boosting"].fit_many(blocks, [0, 1, 2, 3], [Fit(0, params), Fit(1, params)])
+    for fold, model in enumerate(both):
+        alone = FAMILIES["gradient_boosting"].fit_many(blocks, [0, 1, 2, 3], [Fit(fold, params)])[0]
+        assert np.allclose(model.class_probabilities(x), alone.class_probabilities(x))
+    blocks.unpersist()

@@ -87,6 +87,16 @@ def test_perplexity_tells_noise_from_prose(spark):
     assert kept == set(range(200))
 
 
+def test_copies_do_not_decide_what_is_ordinary(spark):
+    draw = random.Random(3)
+    words = ["the", "river", "runs", "along", "a", "green", "valley", "and", "people", "walk", "there", "every", "morning"]
+    prose = [" ".join(draw.choice(words) for _ in range(400)) for _ in range(102)]
+    rows = [(i, text, "en") for i, text in enumerate(prose[:100])] + [(1000 + i, prose[0], "en") for i in range(300)]
+    rows += [(2000, prose[100], "de"), (2001, prose[101], "de")]  # a language with just two texts
+    judged = quality_rules.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(5))
+    assert {r.doc_id for r in judged.where("not kept").collect()} == set()
+
+
 def test_model_probabilities_sum_to_one():
     import numpy as np
 

@@ -12,6 +12,11 @@ shingle set. Within a group a document leaves the list of those still to be
 compared as soon as it is linked, so a group of copies takes one pass and not all
 pairs. Documents with equal sets are compared once for all.
 
+A group with more text than one task should hold stays spread over all tasks. In
+rounds, some of its documents are compared with every other one. The group is
+done when all that were not compared in this way are linked with each other, so
+no pair is left that could still change the result.
+
 Defined cases: a document with fewer than five words has one shingle, all its
 words; one without words has none and is linked with nothing; a null id is larger
 than any other; rows that repeat an id are linked with each other and share one
@@ -39,6 +44,10 @@ LEAST_EQUAL_BITS = 122
 FACTORS = mix(np.arange(1, ORDERS + 1, dtype=np.uint64) * BASE) | np.uint64(1)
 BIT = np.uint64(13)
 LAST_ID = (1 << 63) - 1
+# Bytes of text up to which a group is compared in one task.
+GROUP_BYTES = 32 << 20
+# Documents, and bytes of their text, that a round compares with all others of their large groups.
+ROUND_DOCS, ROUND_BYTES = 1000, 8 << 20
 
 
 def shingle_sets(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
@@ -63,7 +72,7 @@ def shingle_sets(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
 
 
 def sign(texts: DataFrame) -> DataFrame:
-    """doc, n_shingles, two hashes of the whole set, one key per triple of orders and three words of bits."""
+    """doc, n_bytes, n_shingles, two hashes of the whole set, one key per triple of orders and three words of bits."""
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -81,11 +90,11 @@ def sign(texts: DataFrame) -> DataFrame:
                             keys[full, i // 3] = mix(keys[full, i // 3] + lowest + np.uint64(i))
                 lists = pa.ListArray.from_arrays(pa.array(np.arange(len(block) + 1, dtype=np.int32) * TRIPLES), pa.array(keys.view(np.int64).ravel()))
                 yield pa.RecordBatch.from_arrays(
-                    [rows["doc"], pa.array(count), *(pa.array(w.view(np.int64)) for w in whole), lists, *(pa.array(b.view(np.int64)) for b in bits)],
-                    ["doc", "n_shingles", "set_a", "set_b", "keys", "bits_a", "bits_b", "bits_c"],
+                    [rows["doc"], pa.array(np.diff(block.starts)), pa.array(count), *(pa.array(w.view(np.int64)) for w in whole), lists, *(pa.array(b.view(np.int64)) for b in bits)],
+                    ["doc", "n_bytes", "n_shingles", "set_a", "set_b", "keys", "bits_a", "bits_b", "bits_c"],
                 )
 
-    return texts.mapInArrow(signed, "doc long, n_shingles long, set_a long, set_b long, keys array<long>, bits_a long, bits_b long, bits_c long")
+    return texts.mapInArrow(signed, "doc long, n_bytes long, n_shingles long, set_a long, set_b long, keys array<long>, bits_a long, bits_b long, bits_c long")
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str, least_rows: int) -> Iterator[pa.Table]:
@@ -173,6 +182,12 @@ def link(shingles: np.ndarray, count: np.ndarray) -> np.ndarray:
     return out
 
 
+def texts_of(texts: DataFrame, groups: DataFrame) -> DataFrame:
+    """doc, component and text of the documents in groups (node, component)."""
+    texts = marked(texts, "doc", groups.select("node")).where("may_match")
+    return texts.join(groups.withColumnRenamed("node", "doc"), "doc").select("doc", "component", "text")
+
+
 def compare_groups(texts: DataFrame, groups: DataFrame) -> DataFrame:
     """doc and component of the documents in groups (node, component), by exact comparison."""
 
@@ -186,9 +201,53 @@ def compare_groups(texts: DataFrame, groups: DataFrame) -> DataFrame:
             first = np.concatenate([a + link(shingles[at[a] : at[b]], count[a:b]) for a, b in zip(begins, begins[1:])])
             yield pa.RecordBatch.from_arrays([pa.array(doc), pa.array(doc[first])], ["doc", "component"])
 
-    texts = marked(texts, "doc", groups.select("node")).where("may_match")
-    rows = texts.join(groups.withColumnRenamed("node", "doc"), "doc").select("doc", "component", "text")
-    return rows.repartition("component").sortWithinPartitions("component", "doc").mapInArrow(compared, "doc long, component long")
+    return texts_of(texts, groups).repartition("component").sortWithinPartitions("component", "doc").mapInArrow(compared, "doc long, component long")
+
+
+def links_with(chosen: pa.Table, members: DataFrame) -> DataFrame:
+    """Edges (a, b) that connect all similar documents of which one is chosen; both tables have doc, component and text."""
+    shared = members.sparkSession.sparkContext.broadcast(chosen)
+
+    def sets_by_group(rows: pa.Table | pa.RecordBatch, block: TextBlock) -> dict[int, tuple[np.ndarray, list[np.ndarray]]]:
+        shingles, count = shingle_sets(block)
+        sets = np.split(shingles, np.cumsum(count)[:-1])
+        doc, component = (rows[c].to_numpy() for c in ("doc", "component"))
+        own = {c: np.flatnonzero((component == c) & (count > 0)) for c in np.unique(component)}
+        return {c: (doc[at], [sets[i] for i in at]) for c, at in own.items() if len(at)}
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = sets_by_group(shared.value, TextBlock.of(shared.value["text"]))
+        for batch in batches:
+            for rows, block in slices(batch, "text", ROUND_BYTES):
+                for component, (doc, sets) in sets_by_group(rows, block).items():
+                    if component not in known:
+                        continue
+                    doc, sets = np.concatenate([known[component][0], doc]), known[component][1] + sets
+                    first = doc[link(np.concatenate(sets), np.array([len(s) for s in sets]))]
+                    new = doc != first
+                    yield pa.RecordBatch.from_arrays([pa.array(doc[new]), pa.array(first[new])], ["a", "b"])
+
+    return members.mapInArrow(compared, "a long, b long").distinct()
+
+
+def compare_large_groups(texts: DataFrame, groups: DataFrame) -> DataFrame:
+    """The same as compare_groups, for groups of any size: no task holds more than a part of one."""
+    members = stored(texts_of(texts, groups), "large-groups")
+    ids = stored(members.groupBy("doc", "component").agg(F.sum(F.octet_length("text")).alias("n_bytes")), "large-group-ids")
+    state, edges, done = ids.withColumn("root", F.col("doc")), None, ids.select("doc").limit(0)
+    while True:
+        largest = state.groupBy("component", "root").count().groupBy("component").agg(F.max_by("root", F.struct("count", "root")).alias("largest"))
+        left = state.join(largest, "component").where("root != largest").join(done, "doc", "left_anti")
+        some = left.select("doc", "n_bytes").orderBy(F.xxhash64("doc"), "doc").limit(ROUND_DOCS).collect()
+        if not some:
+            return state.select("doc", F.col("root").alias("component"))
+        fits = max(1, int(np.searchsorted(np.cumsum([r.n_bytes for r in some]), ROUND_BYTES, side="right")))
+        chosen = [r.doc for r in some[:fits]]
+        found = stored(links_with(members.where(F.col("doc").isin(chosen)).toArrow(), members), "links")
+        edges = found if edges is None else edges.unionByName(found)
+        done = done.unionByName(stored(ids.where(F.col("doc").isin(chosen)).select("doc"), "compared"))
+        roots = connected_components(edges).select(F.col("node").alias("doc"), F.col("component").alias("root"))
+        state = stored(ids.join(roots, "doc", "left").withColumn("root", F.coalesce("root", "doc")), "linked")
 
 
 def group_near_duplicates(docs: DataFrame) -> DataFrame:
@@ -198,7 +257,12 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     same_set = ["n_shingles", "set_a", "set_b"]
     equal = stored(signed.where("n_shingles > 0").groupBy(*same_set).agg(F.min("doc").alias("first")), "equal-sets")
     firsts = signed.join(equal.select(F.col("first").alias("doc")), "doc", "left_semi").where("n_shingles > 0")
-    found = compare_groups(texts, connected_components(candidate_edges(firsts)))
+    groups = connected_components(candidate_edges(firsts))
+    size = groups.join(firsts.select(F.col("doc").alias("node"), "n_bytes"), "node").groupBy("component").agg(F.sum("n_bytes").alias("size"))
+    large = stored(size.where(F.col("size") > GROUP_BYTES).select("component"), "large")
+    found = compare_groups(texts, groups.join(large, "component", "left_anti").select("node", "component"))
+    if not large.isEmpty():
+        found = found.unionByName(compare_large_groups(texts, groups.join(large, "component", "left_semi").select("node", "component")))
     named = equal.join(found.distinct().withColumnRenamed("doc", "first"), "first", "left").select(*same_set, F.coalesce("component", "first").alias("component"))
     out = signed.select("doc", *same_set).join(named, same_set, "left")
     as_id = lambda c: F.when(c != LAST_ID, c)

@@ -9,6 +9,7 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from cultivar.llm import exact_dedup, near_duplicates, piece_encoding, quality_rules, repeated_passages, source_mixing
 
@@ -142,6 +143,21 @@ def test_near_duplicates(docs, empty):
     assert near_duplicates.group_near_duplicates(empty).count() == 0
 
 
+def test_large_groups_are_compared_in_parts(docs, monkeypatch):
+    want = {r.doc_id: r.component_id for r in near_duplicates.group_near_duplicates(docs).collect()}
+    whole = near_duplicates.compare_groups
+
+    def small_groups(texts, groups):
+        size = texts.join(groups, texts.doc == groups.node).groupBy("component").agg(F.sum(F.octet_length("text")).alias("size"))
+        assert size.where("size > 5000").count() == 0
+        return whole(texts, groups)
+
+    monkeypatch.setattr(near_duplicates, "compare_groups", small_groups)
+    monkeypatch.setattr(near_duplicates, "GROUP_BYTES", 5000, raising=False)
+    monkeypatch.setattr(near_duplicates, "ROUND_DOCS", 60, raising=False)
+    assert {r.doc_id: r.component_id for r in near_duplicates.group_near_duplicates(docs).collect()} == want
+
+
 def test_source_targets(spark, docs, empty):
     found = {r.source: r for r in source_mixing.source_targets(spark.createDataFrame([("a", 10), ("b", 100), ("c", 1000), (None, 0)], "source string, size long")).collect()}
     # a and b stop at three times their size; c takes what they leave.

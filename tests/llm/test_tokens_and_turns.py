@@ -51,7 +51,7 @@ def test_count_document_tokens(spark, byte_model):
     rows = [(1, "two words", 7), (1, "two words", 7), (None, "x", 7), (2, None, 7), (3, "é " * 600, 7)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, n_tokens int")
     found = token_counts.count_document_tokens(docs, token_counts.model_path())
-    assert sorted((r.doc_id or 0, r.n_bytes, r.n_tokens, r.over_limit) for r in found.collect()) == [(0, 1, 1, False), (1, 9, 2, False), (1, 9, 2, False), (2, 0, 0, False), (3, 1800, 1201, True)]
+    assert sorted((r.doc_id or 0, r.n_bytes, r.n_tokens, r.over_limit) for r in found.collect()) == [(0, 1, 1, False), (1, 9, 2, False), (1, 9, 2, False), (2, 0, 0, False), (3, 1800, *library_counts(["é " * 600]), True)]
     assert token_counts.count_document_tokens(docs.limit(0), token_counts.model_path()).count() == 0
 
 

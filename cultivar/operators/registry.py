@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cultivar.sources.added_rows import add_new, added_rows
+from cultivar.sources.added_rows import added_rows
 from cultivar.sources.tables import SCHEMAS
 
 from cultivar.operators.runs import final_metrics
@@ -39,11 +39,10 @@ def registered_versions(live: DataFrame) -> DataFrame:
         "model_name", "version", "run_id", F.col("seq").alias("reg_seq"), F.col("event_time").alias("reg_time"),
         "description", "tags",
     )
-    dels = live.filter((F.col("action") == "delete") & F.col("version").isNotNull()).groupBy("model_name", "version").agg(
-        F.min("seq").alias("del_seq")
-    )
+    # A delete may name a version number before that version exists; only a later one removes it.
+    dels = live.filter((F.col("action") == "delete") & F.col("version").isNotNull()).select("model_name", "version", F.col("seq").alias("_del"))
     out = reg.join(dels, ["model_name", "version"], "left")
-    return out.withColumn("del_seq", F.when(F.col("del_seq") > F.col("reg_seq"), F.col("del_seq")))
+    return out.groupBy(*reg.columns).agg(F.min(F.when(F.col("_del") > F.col("reg_seq"), F.col("_del"))).alias("del_seq"))
 
 
 def parse_tags(tags: Column) -> Column:
@@ -83,35 +82,32 @@ def _valid_transitions(live: DataFrame, versions: DataFrame) -> DataFrame:
 
 
 def version_stages(model_events: DataFrame) -> DataFrame:
+    """Stage of each standing version, and when it last changed.
+
+    A transition opens a stay in its stage, up to the version's next transition.
+    The first archiving transition of another version to that stage ends the stay
+    early. A transition to the stage that the version already holds changes nothing.
+    """
     live = live_events(model_events).cache()
     versions = registered_versions(live)
-    valid = _valid_transitions(live, versions)
-    last = valid.groupBy("model_name", "version").agg(F.max(F.struct("seq", "event_time", "stage")).alias("t"))
-    standing = versions.filter(F.col("del_seq").isNull())
-    state = standing.join(last, ["model_name", "version"], "left").select(
-        "model_name", "version", "run_id",
-        F.coalesce(F.col("t.seq"), F.col("reg_seq")).alias("since"),
-        F.coalesce(F.col("t.event_time"), F.col("reg_time")).alias("since_time"),
-        F.coalesce(F.col("t.stage"), F.lit("None")).alias("stage0"),
+    own = Window.partitionBy("model_name", "version").orderBy("seq")
+    later = Window.partitionBy("model_name", "stage").orderBy(F.desc("seq")).rowsBetween(Window.unboundedPreceding, -1)
+    archives = F.col("archive_existing") & F.col("stage").isin(*ARCHIVING_STAGES)
+    stays = _valid_transitions(live, versions).withColumns({
+        "_until": F.lead("seq").over(own),
+        "_end": F.min(F.when(archives, F.struct("seq", "event_time"))).over(later),
+    })
+    archived = F.col("_end").isNotNull() & (F.col("_until").isNull() | (F.col("_end.seq") < F.col("_until")))
+    stays = stays.withColumn("_state", F.when(archived, "Archived").otherwise(F.col("stage")))
+    before = F.coalesce(F.lag("_state").over(own), F.lit("None"))
+    change = F.when(archived & (F.col("stage") != "Archived"), F.col("_end")).when(F.col("stage") != before, F.struct("seq", "event_time"))
+    last = stays.withColumn("_change", change).groupBy("model_name", "version").agg(
+        F.max_by("_state", "seq").alias("_state"), F.max("_change").alias("_change")
     )
-    # The first archiving transition to the version's stage after it got there
-    # (necessarily by another version) archives it.
-    arch = valid.filter(F.col("archive_existing") & F.col("stage").isin(*ARCHIVING_STAGES)).select(
-        "model_name", F.col("stage").alias("stage0"), F.col("seq").alias("since"), F.col("event_time").alias("since_time"),
-        F.lit(True).alias("_arch"),
-    )
-    marks = state.select("model_name", "stage0", "since", "since_time", F.lit(False).alias("_arch"), "version", "run_id")
-    events = marks.unionByName(arch.withColumn("version", F.lit(None).cast("int")).withColumn("run_id", F.lit(None).cast("string")))
-    # At equal seq the archiving event sorts first, so a version's own archiving
-    # transition is never among the events that follow it.
-    w = Window.partitionBy("model_name", "stage0").orderBy("since", F.col("_arch").desc()).rowsBetween(1, Window.unboundedFollowing)
-    nxt = events.withColumn("_next", F.min(F.when(F.col("_arch"), F.struct("since", "since_time"))).over(w))
-    out = nxt.filter(~F.col("_arch"))
-    archived = F.col("_next").isNotNull() & F.col("stage0").isin(*ARCHIVING_STAGES)
+    out = versions.filter(F.col("del_seq").isNull()).join(last, ["model_name", "version"], "left")
     return out.select(
-        "model_name", "version", "run_id",
-        F.when(archived, F.lit("Archived")).otherwise(F.col("stage0")).alias("stage"),
-        F.when(archived, F.col("_next.since_time")).otherwise(F.col("since_time")).alias("updated_at"),
+        "model_name", "version", "run_id", F.coalesce("_state", F.lit("None")).alias("stage"),
+        F.coalesce(F.col("_change.event_time"), F.col("reg_time")).alias("updated_at"),
     )
 
 
@@ -153,6 +149,13 @@ def resolve_request(resolved: DataFrame, model_name: str, version: int | None =
     return None
 
 
+def requested_run(model_events: DataFrame, version: int | None = None, stage: str = "Production") -> DataFrame:
+    """Per model the run of the given version, or of the highest version in the stage: model_name, version, run_id."""
+    stages = version_stages(model_events)
+    wanted = stages.filter(F.col("version") == version) if version is not None else stages.filter(F.col("stage") == stage)
+    return wanted.groupBy("model_name").agg(F.max(F.struct("version", "run_id")).alias("_v")).select("model_name", "_v.version", "_v.run_id")
+
+
 def version_runs(model_events: DataFrame) -> DataFrame:
     return registered_versions(live_events(model_events)).select("model_name", "version", "run_id", "del_seq", "description")
 
@@ -225,10 +228,16 @@ def promotion_events(decisions: DataFrame, model_events: DataFrame, event_time:
 
 
 def add_promotions(decisions: DataFrame, model_events: DataFrame, event_time: str, path: str) -> None:
-    """Add the promotion events to the log's added rows under path, each once."""
+    """Add the promotion events to the log's added rows under path.
+
+    A version that the log with its added rows already has in Production is left
+    out, so a repeated run adds nothing; one that was archived since is promoted again.
+    """
     schema = SCHEMAS["model_events"]
     log = model_events.unionByName(added_rows(model_events.sparkSession, path, schema))
-    add_new(promotion_events(decisions, log, event_time), path, schema, ["model_name", "action", "version", "stage"])
+    there = version_stages(log).filter(F.col("stage") == "Production").select("model_name", F.col("version").alias("staging_version"))
+    due = decisions.join(there, ["model_name", "staging_version"], "left_anti")
+    promotion_events(due, log, event_time).write.mode("append").parquet(path)
 
 
 def model_catalog(model_events: DataFrame) -> DataFrame:

@@ -4,16 +4,20 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cultivar.functions.joins import lookup
 from cultivar.models import fit_family
 from cultivar.models.base import Classifier, Signature
-from cultivar.operators.registry import resolve_request, resolve_version
+from cultivar.models.saved import SavedModel, best_label, class_scores, is_finite, load_saved, saved_models
+from cultivar.operators.asof import asof_join
+from cultivar.operators.registry import requested_run
 from cultivar.operators.requests import instance_rows, parse_requests
 from cultivar.plans.training import class_labels, default_model_dir, usable
 from cultivar.sources import files
+from cultivar.sources.added_rows import source_key
 from cultivar.sources.tables import FEATURES, distinct_specimens, read_table
 
 
@@ -88,45 +92,88 @@ def score_delimited(spark: SparkSession, folder: str, model: Classifier | None =
     return out.select("request_id", *FEATURES, "error", "prediction")
 
 
+def registered_model(spark: SparkSession, folder: str, model_name: str | None = None, version: int | None = None,
+                     stage: str = "Production") -> tuple[str, int, SavedModel] | None:
+    """Name, version and saved model that a load request resolves to.
+
+    Without a name, it is the first in byte order whose version has a usable saved
+    model, or None. A named model without one raises ``ValueError``.
+    """
+    runs = requested_run(read_table(spark, folder, "model_events"), version, stage)
+    weights = read_table(spark, folder, "model_weights")
+    if model_name is not None:
+        runs = runs.filter(F.col("model_name") == model_name)
+    found = runs.join(saved_models(weights), "run_id").orderBy("model_name").first()
+    if found is None:
+        if model_name is None:
+            return None
+        raise ValueError(f"{model_name!r} has no usable saved model for {f'version {version}' if version is not None else f'stage {stage}'}")
+    return found["model_name"], found["version"], SavedModel(found["run_id"], found["used"], found["classes"])
+
+
+def misfit(features: list[str]) -> Column:
+    """Why a row can't be scored: its first feature that is missing or not finite."""
+    reason = F.when(F.lit(False), "")
+    for f in features:
+        missing = F.col(f).isNull() | F.isnan(f)
+        reason = reason.when(missing, F.lit(f"missing: {f}")).when(~is_finite(F.col(f)), F.lit(f"not finite: {f}"))
+    return reason
+
+
+def write_batch(scored: DataFrame, rejected: DataFrame, model_name: str, version: int, out_dir: str) -> DataFrame:
+    """Write predictions, rejected rows and a run with the class distribution; return the predictions as written."""
+    written = files.sink_csv(scored, f"{out_dir}/predictions")
+    rejected.write.mode("overwrite").json(f"{out_dir}/rejected")
+    counts = {str(r["prediction"]): r["count"] for r in written.groupBy("prediction").count().orderBy("prediction").collect()}
+    total = sum(counts.values())
+    run = {"model_name": model_name, "version": version, "batch_size": total,
+           "distribution": {label: {"count": n, "percent": 100.0 * n / total} for label, n in counts.items()}}
+    scored.sparkSession.createDataFrame([(json.dumps(run),)], "run string").write.mode("overwrite").text(f"{out_dir}/run")
+    return written
+
+
+def registered_scoring(spark: SparkSession, folder: str, model_name: str | None = None, version: int | None = None,
+                       stage: str = "Production", out_dir: str | None = None) -> DataFrame:
+    """Score specimens with a registered version's own saved model.
+
+    A row needs the features that the model uses. Predictions with their confidence
+    are written as CSV, other rows with a reason, and the class distribution as a run.
+    """
+    loaded = registered_model(spark, folder, model_name, version, stage)
+    if loaded is None:
+        return spark.createDataFrame([], "row_id long, model_name string, version int, run_id string, prediction int, confidence double")
+    name, number, model = loaded
+    rows = read_table(spark, folder, "specimens", ["row_id", *FEATURES]).dropDuplicates(["row_id"])
+    scored = model.transform(rows.filter(model.fits())).select(
+        "row_id", F.lit(name).alias("model_name"), F.lit(number).cast("int").alias("version"), F.lit(model.run_id).alias("run_id"),
+        "prediction", F.array_max("probabilities").alias("confidence"),
+    )
+    rejected = rows.filter(~model.fits()).withColumn("reason", misfit(model.features))
+    return write_batch(scored, rejected, name, number, out_dir or default_model_dir(spark, f"registered_scoring-{source_key(folder)}"))
+
+
+def registered_model_scoring_job(spark, folder):
+    return registered_scoring(spark, folder)
+
+
 def batch_scoring(spark: SparkSession, folder: str, model_name: str | None = None, version: int | None = None,
-                  stage: str | None = None, as_of: str = "2026-07-01 00:00:00", out_dir: str | None = None,
-                  model: Classifier | None = None) -> DataFrame:
-    """Score specimens with a registry-resolved model and stamp one batch time.
+                  stage: str = "Production", as_of: str = "2026-07-01 00:00:00", out_dir: str | None = None) -> DataFrame:
+    """Score complete specimens with a registry-resolved model and stamp one batch time.
 
-    The version comes from the registry log (its version, else its stage,
-    else Production). With no version resolved the job fails and writes
+    All specimen columns are kept. With no usable version the job fails and writes
     nothing. Rows with a missing feature go to the rejected output.
     """
-    events = read_table(spark, folder, "model_events")
-    resolved = resolve_version(events).cache()
-    if model_name is None:
-        first = resolved.filter(F.col("production_version").isNotNull()).orderBy("model_name").first()
-        if first is None:
-            raise ValueError("no registered model has a Production version")
-        model_name = first["model_name"]
-    chosen = resolve_request(resolved, model_name, version, stage)
-    if chosen is None:
-        raise ValueError(f"no version of {model_name!r} resolves for stage {stage or 'Production'}")
-    model = model or request_model(spark, folder)
+    loaded = registered_model(spark, folder, model_name, version, stage)
+    if loaded is None:
+        raise ValueError(f"no registered model has a usable version in {stage}")
+    name, number, model = loaded
     rows = distinct_specimens(read_table(spark, folder, "specimens"))
     complete = F.lit(True)
     for f in FEATURES:
         complete = complete & F.col(f).isNotNull()
-    good = rows.filter(complete)
-    scored = model.transform(good).drop("probabilities").withColumn("prediction_timestamp", F.to_timestamp(F.lit(as_of)))
-    out_dir = out_dir or default_model_dir(spark, "batch_scoring")
-    written = files.sink_csv(scored, f"{out_dir}/predictions")
-    rejected = rows.filter(~complete)
-    reason = None
-    for f in FEATURES:
-        reason = F.when(F.col(f).isNull(), F.lit(f"missing: {f}")) if reason is None else reason.when(F.col(f).isNull(), F.lit(f"missing: {f}"))
-    rejected.withColumn("reason", reason).write.mode("overwrite").json(f"{out_dir}/rejected")
-    dist = scored.groupBy("prediction").count()
-    total = dist.agg(F.sum("count")).first()[0] or 0
-    log = {"model_name": model_name, "version": chosen, "batch_size": total,
-           "distribution": {str(r["prediction"]): {"count": r["count"], "percent": 100.0 * r["count"] / total} for r in dist.collect()}}
-    spark.createDataFrame([(json.dumps(log),)], "run string").write.mode("overwrite").text(f"{out_dir}/run")
-    return written
+    scored = model.transform(rows.filter(complete)).drop("probabilities").withColumn("prediction_timestamp", F.to_timestamp(F.lit(as_of)))
+    rejected = rows.filter(~complete).withColumn("reason", misfit(FEATURES))
+    return write_batch(scored, rejected, name, number, out_dir or default_model_dir(spark, f"batch_scoring-{source_key(folder)}"))
 
 
 def batch_scoring_job(spark, folder):
@@ -134,39 +181,46 @@ def batch_scoring_job(spark, folder):
 
 
 def model_smoke_test(spark: SparkSession, folder: str, experiment_id: int | None = None, out_dir: str | None = None) -> DataFrame:
-    """Score complete specimens with the model of an experiment's newest model-bearing run.
-
-    The run store holds metadata, not artifacts, so the run's model is rebuilt
-    from its logged ``model_type`` on the labelled table (Gaussian naive Bayes
-    when the type is not one of the families).
-    """
-    runs = read_table(spark, folder, "runs")
-    params = read_table(spark, folder, "run_params")
-    cand = runs.filter(F.col("has_model"))
+    """Score complete specimens with the saved model of an experiment's newest model-bearing run."""
+    runs = read_table(spark, folder, "runs").filter("has_model")
     if experiment_id is not None:
-        cand = cand.filter(F.col("experiment_id") == experiment_id)
-    best = cand.orderBy(F.desc("start_time"), F.desc("run_id")).first()
-    schema = "run_id string, n_rows bigint, mean_confidence double, n_classes_predicted int"
-    if best is None:
-        return spark.createDataFrame([], schema)
-    mt = params.filter((F.col("run_id") == best["run_id"]) & (F.col("param_key") == "model_type")).first()
-    aliases = {"forest": "random_forest", "tree": "decision_tree", "logreg": "logistic_regression", "knn": "knn",
-               "bayes": "gaussian_nb", "svm-linear": "svm_linear", "svm-rbf": "svm_rbf", "boost": "gradient_boosting"}
-    family = aliases.get(mt["param_value"] if mt else None, "gaussian_nb")
-    if family not in ("gaussian_nb", "decision_tree", "random_forest", "knn"):
-        family = "gaussian_nb"
-    labels = class_labels(spark, folder)
-    model = fit_family(family, usable(spark, folder), labels)
-    rows = distinct_specimens(read_table(spark, folder, "specimens"))
-    for f in FEATURES:
-        rows = rows.filter(F.col(f).isNotNull())
-    scored = model.transform(rows.select("row_id", *FEATURES)).withColumn("confidence", F.array_max("probabilities"))
+        runs = runs.filter(F.col("experiment_id") == experiment_id)
+    newest = runs.orderBy(F.desc("start_time"), F.desc("run_id")).first()
+    if newest is None:
+        return spark.createDataFrame([], "run_id string, n_rows bigint, mean_confidence double, n_classes_predicted int")
+    model = load_saved(read_table(spark, folder, "model_weights"), newest["run_id"])
+    if model is None:
+        raise ValueError(f"the saved model of run {newest['run_id']} is lost or not finite")
+    rows = distinct_specimens(read_table(spark, folder, "specimens")).select("row_id", *FEATURES).dropna(subset=FEATURES)
+    scored = model.transform(rows).withColumn("confidence", F.array_max("probabilities")).drop("probabilities")
     names = read_table(spark, folder, "class_names").select(F.col("label").alias("prediction"), "class_name")
-    out_dir = out_dir or default_model_dir(spark, "smoke_test")
-    scored.join(F.broadcast(names), "prediction", "left").drop("probabilities").write.mode("overwrite").parquet(f"{out_dir}/scored")
-    agg = scored.agg(F.count(F.lit(1)).alias("n_rows"), F.avg("confidence").alias("mean_confidence"),
-                     F.count_distinct("prediction").cast("int").alias("n_classes_predicted"))
-    return agg.select(F.lit(best["run_id"]).alias("run_id"), "n_rows", "mean_confidence", "n_classes_predicted")
+    path = f"{out_dir or default_model_dir(spark, f'smoke_test-{source_key(folder)}')}/scored"
+    scored.join(lookup(names), "prediction", "left").write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.avg("confidence").alias("mean_confidence"), F.count_distinct("prediction").cast("int").alias("n_classes_predicted")
+    ).select(F.lit(newest["run_id"]).alias("run_id"), "n_rows", "mean_confidence", "n_classes_predicted")
+
+
+def answer_requests(requests: DataFrame, deployments: DataFrame, weights: DataFrame) -> DataFrame:
+    """Answer each request with the model that was deployed when it arrived.
+
+    Per request: model_name, version, error (the payload's, or 'no_model' where no
+    usable model was deployed), n_predictions, and predictions in payload order.
+    """
+    parsed = parse_requests(requests).select("request_id", "received_at", "model_name", "error", "instances")
+    served = asof_join(parsed, deployments, "model_name", "received_at", "deployed_at", "deploy_id")
+    served = served.join(lookup(saved_models(weights)), "run_id", "left")
+    answer = F.transform("instances", lambda x: best_label(class_scores(F.col("classes"), [x[i] for i in range(len(FEATURES))])))
+    error = F.coalesce("error", F.when(F.col("classes").isNull(), "no_model"))
+    return served.select("request_id", "model_name", "version", error.alias("error"), F.when(error.isNull(), answer).alias("predictions")).select(
+        "request_id", "model_name", "version", "error", F.coalesce(F.size("predictions"), F.lit(0)).alias("n_predictions"), "predictions"
+    )
+
+
+def answer_requests_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write one JSON answer per request and return the answers."""
+    tables = [read_table(spark, folder, t) for t in ("score_requests", "deployments", "model_weights")]
+    return files.sink_json(answer_requests(*tables), f"{out_dir or default_model_dir(spark, f'answers-{source_key(folder)}')}/answers")
 
 
 def score_batch(spark: SparkSession, folder: str, as_of: str = "2026-07-01 00:00:00", model: Classifier | None = None) -> DataFrame:

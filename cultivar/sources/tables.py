@@ -57,6 +57,8 @@ SCHEMAS: dict[str, T.StructType] = {
         ("strategy", _S), ("fold", _I), ("metric", _S), ("train_score", _D), ("test_score", _D),
         ("fit_seconds", _D),
     ),
+    "model_weights": _schema(("run_id", _S), ("label", _I), ("term", _S), ("weight", _D)),
+    "deployments": _schema(("deploy_id", _L), ("deployed_at", _TS), ("model_name", _S), ("version", _I), ("run_id", _S)),
 }
 
 

@@ -1,20 +1,25 @@
 WITH tr AS (
-  SELECT t.model_name, t.version, t.seq, t.event_time, t.stage, coalesce(t.archive_existing, false) AS ae
+  SELECT t.model_name, t.version, t.seq, t.event_time, t.stage, coalesce(t.archive_existing, false) AS ae,
+         lead(t.seq) OVER (PARTITION BY t.model_name, t.version ORDER BY t.seq) AS until
   FROM le t JOIN vv v ON v.model_name = t.model_name AND v.version = t.version
   WHERE t.action = 'transition' AND t.seq > v.reg_seq AND (v.del_seq IS NULL OR t.seq < v.del_seq)
 ),
-last AS (SELECT model_name, version, max(seq) AS s, arg_max(event_time, seq) AS et, arg_max(stage, seq) AS st FROM tr GROUP BY ALL),
-state AS (
-  SELECT v.model_name, v.version, v.run_id, coalesce(l.s, v.reg_seq) AS since, coalesce(l.et, v.reg_time) AS since_time,
-         coalesce(l.st, 'None') AS stage0
-  FROM vv v LEFT JOIN last l USING (model_name, version) WHERE v.del_seq IS NULL
+stays AS (
+  SELECT s.*, (SELECT min(a.seq) FROM tr a WHERE a.ae AND a.stage IN ('Staging', 'Production') AND a.model_name = s.model_name
+               AND a.stage = s.stage AND a.version <> s.version AND a.seq > s.seq AND (s.until IS NULL OR a.seq < s.until)) AS ended
+  FROM tr s
+),
+-- Every moment at which a version gets a stage, changed or not.
+marks AS (
+  SELECT model_name, version, seq, stage FROM stays
+  UNION ALL SELECT model_name, version, ended, 'Archived' FROM stays WHERE ended IS NOT NULL
 ),
-arch AS (SELECT model_name, stage, seq, event_time FROM tr WHERE ae AND stage IN ('Staging', 'Production')),
-marked AS (
-  SELECT s.*, (SELECT arg_min(a.event_time, a.seq) FROM arch a WHERE a.model_name = s.model_name AND a.stage = s.stage0 AND a.seq > s.since) AS arch_time
-  FROM state s
+changes AS (
+  SELECT *, lag(stage, 1, 'None') OVER (PARTITION BY model_name, version ORDER BY seq) AS before FROM marks
+),
+state AS (
+  SELECT model_name, version, arg_max(stage, seq) AS stage, max(seq) FILTER (WHERE stage <> before) AS changed FROM changes GROUP BY ALL
 )
-SELECT model_name, version, run_id,
-  CASE WHEN arch_time IS NOT NULL AND stage0 IN ('Staging', 'Production') THEN 'Archived' ELSE stage0 END AS stage,
-  CASE WHEN arch_time IS NOT NULL AND stage0 IN ('Staging', 'Production') THEN arch_time ELSE since_time END AS updated_at
-FROM marked
+SELECT v.model_name, v.version, v.run_id, coalesce(s.stage, 'None') AS stage, coalesce(e.event_time, v.reg_time) AS updated_at
+FROM vv v LEFT JOIN state s USING (model_name, version) LEFT JOIN le e ON e.model_name = v.model_name AND e.seq = s.changed
+WHERE v.del_seq IS NULL

@@ -8,9 +8,9 @@ from cultivar.models.base import Classifier, read_meta
 from cultivar.models.boosting import GradientBoosting
 from cultivar.models.knn import KNN
 from cultivar.models.logistic import LogisticRegression
-from cultivar.models.mllib import DecisionTree, RandomForest
 from cultivar.models.naive_bayes import GaussianNB
 from cultivar.models.svm import LinearSVM, RbfSVM
+from cultivar.models.trees import DecisionTree, RandomForest
 
 # Model families in the default comparison order.
 FAMILIES = {

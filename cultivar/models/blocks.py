@@ -26,6 +26,7 @@ class Block(NamedTuple):
     x: np.ndarray  # features, one row per specimen
     y: np.ndarray  # position of the label among all labels
     member: np.ndarray  # per fold: does the row train in it?
+    key: np.ndarray  # hash of the row's id, for draws
 
 
 class Fit(NamedTuple):
@@ -41,6 +42,7 @@ def row_blocks(rows: DataFrame, labels: list[int]) -> RDD:
     ``rows`` holds the features, ``label`` and optionally ``train_in``, an
     array with one boolean per fold; without it, all rows train in fold 0.
     """
+    key = F.xxhash64("row_id" if "row_id" in rows.columns else F.struct(*FEATURES))
     member = F.col("train_in") if "train_in" in rows.columns else F.array(F.lit(True))
     known = np.array(sorted(labels))
 
@@ -50,13 +52,13 @@ def row_blocks(rows: DataFrame, labels: list[int]) -> RDD:
                 x = b[FEATURES].to_numpy(dtype=np.float64)
                 y = np.searchsorted(known, b["label"].to_numpy())
                 m = np.stack(b["member"].to_numpy()).astype(np.uint8)
-                yield pd.DataFrame({"n": [len(b)], "x": [x.tobytes()], "y": [y.astype(np.int64).tobytes()], "m": [m.tobytes()]})
+                yield pd.DataFrame({"n": [len(b)], "x": [x.tobytes()], "y": [y.astype(np.int64).tobytes()], "m": [m.tobytes()], "k": [b["key"].to_numpy(np.int64).tobytes()]})
 
     def unpack(r) -> Block:
-        return Block(np.frombuffer(r.x).reshape(r.n, -1), np.frombuffer(r.y, np.int64), np.frombuffer(r.m, np.uint8).reshape(r.n, -1) > 0)
+        return Block(np.frombuffer(r.x).reshape(r.n, -1), np.frombuffer(r.y, np.int64), np.frombuffer(r.m, np.uint8).reshape(r.n, -1) > 0, np.frombuffer(r.k, np.uint64))
 
-    frame = sized_partitions(rows.select(*FEATURES, "label", member.alias("member")))
-    return frame.mapInPandas(pack, "n long, x binary, y binary, m binary").rdd.map(unpack).persist(StorageLevel.MEMORY_AND_DISK)
+    frame = sized_partitions(rows.select(*FEATURES, "label", member.alias("member"), key.alias("key")))
+    return frame.mapInPandas(pack, "n long, x binary, y binary, m binary, k binary").rdd.map(unpack).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def add_up(blocks: RDD, measure: Callable[[Block], tuple]) -> tuple:
@@ -64,6 +66,13 @@ def add_up(blocks: RDD, measure: Callable[[Block], tuple]) -> tuple:
     return blocks.map(measure).treeReduce(lambda a, b: tuple(p + q for p, q in zip(a, b)))
 
 
+def spread(blocks: RDD, rows: int = 1000) -> RDD:
+    """The blocks in smaller pieces over all cores, for work that is heavy per row."""
+    if blocks.getNumPartitions() >= blocks.context.defaultParallelism:
+        return blocks
+    return blocks.flatMap(lambda b: [Block(*(v[i:i + rows] for v in b)) for i in range(0, len(b.y), rows)]).repartition(blocks.context.defaultParallelism)
+
+
 def class_counts(blocks: RDD, n_labels: int) -> np.ndarray:
     """Train rows per fold and class."""
     def count(b: Block) -> tuple:
@@ -72,9 +81,31 @@ def class_counts(blocks: RDD, n_labels: int) -> np.ndarray:
     return add_up(blocks, count)[0]
 
 
+def split_points(blocks: RDD, max_bins: int) -> list[np.ndarray]:
+    """Per feature, the thresholds a tree may use: midway between neighbouring
+    distinct values, or ``max_bins`` evenly spread ones where more are distinct.
+
+    Distinct values are thinned by rank wherever a merged list grows past 16
+    times ``max_bins``, which keeps each list bounded.
+    """
+    bound = 16 * max_bins
+
+    def thin(values: np.ndarray, size: int) -> np.ndarray:
+        return values if len(values) <= size else values[np.linspace(0, len(values) - 1, size).round().astype(int)]
+
+    def merge(a: list[np.ndarray], b: list[np.ndarray]) -> list[np.ndarray]:
+        return [thin(np.union1d(p, q), bound) for p, q in zip(a, b)]
+
+    values = blocks.map(lambda b: [np.unique(c) for c in b.x.T]).treeReduce(merge)
+    return [(v[1:] + v[:-1]) / 2 for v in (thin(v, max_bins + 1) for v in values)]
+
+
 class BlockClassifier(Classifier):
     """A model that scores numpy arrays; subclasses fit many at once."""
 
+    # Candidates of a search that are fitted together, to bound the work arrays of a pass; None for all.
+    joint_candidates: int | None = 5
+
     @classmethod
     def fit_many(cls, blocks: RDD, labels: list[int], fits: list[Fit]) -> list["BlockClassifier"]:
         raise NotImplementedError
@@ -90,6 +121,11 @@ class BlockClassifier(Classifier):
         """One row of probabilities per row of ``x``, the largest at the predicted class."""
         raise NotImplementedError
 
+    @classmethod
+    def predict_many(cls, models: list["BlockClassifier"], rows: list[np.ndarray], x: np.ndarray) -> list[np.ndarray]:
+        """Positions of the labels that each model predicts for its rows of ``x``."""
+        return [m.class_probabilities(x[r]).argmax(axis=1) if len(r) else r for m, r in zip(models, rows)]
+
     def transform(self, df: DataFrame) -> DataFrame:
         model, features = self, self.features
 

@@ -11,32 +11,13 @@ from __future__ import annotations
 import numpy as np
 from pyspark import RDD, StorageLevel
 
-from cultivar.models.blocks import Block, BlockClassifier, Fit, add_up, class_counts, softmax
+from cultivar.models.blocks import Block, BlockClassifier, Fit, add_up, class_counts, softmax, split_points
 
 # Scores are written into the blocks after this many stages; until then each
 # pass adds the newest trees itself.
 STAGES_PER_WRITE = 10
 
 
-def split_points(blocks: RDD, max_bins: int) -> list[np.ndarray]:
-    """Per feature, the thresholds a tree may use: midway between neighbouring
-    distinct values, or ``max_bins`` evenly spread ones where more are distinct.
-
-    Distinct values are thinned by rank wherever a merged list grows past 16
-    times ``max_bins``, which keeps each list bounded.
-    """
-    bound = 16 * max_bins
-
-    def thin(values: np.ndarray, size: int) -> np.ndarray:
-        return values if len(values) <= size else values[np.linspace(0, len(values) - 1, size).round().astype(int)]
-
-    def merge(a: list[np.ndarray], b: list[np.ndarray]) -> list[np.ndarray]:
-        return [thin(np.union1d(p, q), bound) for p, q in zip(a, b)]
-
-    values = blocks.map(lambda b: [np.unique(c) for c in b.x.T]).treeReduce(merge)
-    return [(v[1:] + v[:-1]) / 2 for v in (thin(v, max_bins + 1) for v in values)]
-
-
 def tree_nodes(x: np.ndarray, feature: np.ndarray, threshold: np.ndarray, depth: int) -> np.ndarray:
     """Position within level ``depth`` that each row of ``x`` reaches."""
     node = np.zeros(len(x), dtype=np.int64)

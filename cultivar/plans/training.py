@@ -36,8 +36,8 @@ from cultivar.operators.splits import (
 from cultivar.plans.crossval import (
     fold_accuracies,
     fold_blocks,
+    fold_cells,
     fold_metrics,
-    fold_predictions,
     knn_fold_neighbors,
     membership_from_folds,
     membership_from_repeats,
@@ -156,9 +156,7 @@ def _cv_accuracy(data: DataFrame, member: DataFrame, blocks: RDD, family: str, l
     if issubclass(FAMILIES[family], BlockClassifier):
         found = fold_accuracies(blocks, family, labels, [{}], k)[0]
         return float(found.mean()), float(found.std())
-    preds = fold_predictions(data, member, family, labels).filter(F.col("role") == "test")
-    per_fold = preds.groupBy("fold").agg(F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("a"))
-    r = per_fold.agg(F.avg("a").alias("m"), F.stddev_pop("a").alias("s")).first()
+    r = fold_metrics(fold_cells(data, member, family, labels)).agg(F.avg("test_accuracy").alias("m"), F.stddev_pop("test_accuracy").alias("s")).first()
     return r["m"], r["s"]
 
 
@@ -267,7 +265,7 @@ def membership_for(data: DataFrame, strategy: str, k: int = 5, seed: int = 42) -
 
 def cross_validation(spark: SparkSession, folder: str, families: list[str] | None = None,
                      strategies: list[str] | None = None, k: int = 5, seed: int = 42, out_dir: str | None = None,
-                     threads: int = 4) -> DataFrame:
+                     threads: int = 8) -> DataFrame:
     """Train and test scores per family, strategy and fold (1-based).
 
     With ``out_dir``, fold details, a summary and one recorded run per family
@@ -288,7 +286,7 @@ def cross_validation(spark: SparkSession, folder: str, families: list[str] | Non
     member = member.cache()
 
     def run(fam: str) -> DataFrame:
-        fm = fold_metrics(fold_predictions(data, member, fam, labels)).cache()
+        fm = fold_metrics(fold_cells(data, member, fam, labels)).cache()
         fm.count()
         strategy = F.element_at(F.array(*[F.lit(s) for s in used]), (F.floor((F.col("fold") - 1) / FOLD_STRIDE) + 1).cast("int"))
         return fm.select(F.lit(fam).alias("model_name"), strategy.alias("strategy"), ((F.col("fold") - 1) % FOLD_STRIDE + 1).alias("fold"),
@@ -455,7 +453,7 @@ def random_search(spark: SparkSession, folder: str, family: str = "knn", grid: d
     else:
         parts = []
         for c in cands:
-            fm = fold_metrics(fold_predictions(train, member, family, labels, c))
+            fm = fold_metrics(fold_cells(train, member, family, labels, c))
             parts.append(fm.agg(F.avg("test_accuracy").alias("cv_accuracy")).select(F.lit(json.dumps(c, sort_keys=True)).alias("candidate"), "cv_accuracy"))
         scores = parts[0]
         for p in parts[1:]:

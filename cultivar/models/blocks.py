@@ -4,10 +4,14 @@ A solver fits many models at once: every row says in which folds it trains,
 each fit names its fold, and one pass measures all fits. A pass sends the
 current models out and adds up what the blocks return, so its result has the
 size of the models and never of the data.
+
+A table of up to ROWS_AT_HAND rows would be one block in one task. There every
+task gets a copy of it instead and fits models of its own, with the same code.
 """
 
 from __future__ import annotations
 
+import functools
 import json
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
@@ -18,9 +22,11 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cultivar.models.base import Classifier, Signature, active_session, argmax_label, sized_partitions
+from cultivar.models.base import ROWS_PER_PARTITION, Classifier, Signature, active_session, argmax_label, sized_partitions
 from cultivar.sources.tables import FEATURES
 
+ROWS_AT_HAND = ROWS_PER_PARTITION
+
 
 class Block(NamedTuple):
     x: np.ndarray  # features, one row per specimen
@@ -36,6 +42,25 @@ class Fit(NamedTuple):
     params: dict
 
 
+class RowsAtHand(list):
+    """Blocks in one process, with the methods of an RDD that solvers call."""
+
+    def map(self, f: Callable) -> "RowsAtHand":
+        return RowsAtHand(f(b) for b in self)
+
+    def treeReduce(self, f: Callable) -> object:
+        return functools.reduce(f, self)
+
+    def first(self) -> Block:
+        return self[0]
+
+    def persist(self, level: StorageLevel) -> "RowsAtHand":
+        return self
+
+    def unpersist(self) -> None:
+        pass
+
+
 def row_blocks(rows: DataFrame, labels: list[int]) -> RDD:
     """Blocks of ``rows``, kept in memory or on disk until ``unpersist()``.
 
@@ -73,6 +98,17 @@ def spread(blocks: RDD, rows: int = 1000) -> RDD:
     return blocks.flatMap(lambda b: [Block(*(v[i:i + rows] for v in b)) for i in range(0, len(b.y), rows)]).repartition(blocks.context.defaultParallelism)
 
 
+def each_apart(blocks: RDD, work: list, do: Callable[[RowsAtHand, object], object]) -> list | None:
+    """``do(rows, item)`` for each item of the work, every one in a task of its own
+    with a copy of all rows; None for tables too large for that."""
+    if blocks.map(lambda b: len(b.y)).sum() > ROWS_AT_HAND:
+        return None
+    rows = blocks.context.broadcast(blocks.collect())
+    out = blocks.context.parallelize(list(enumerate(work)), len(work)).map(lambda item: (item[0], do(RowsAtHand(rows.value), item[1]))).collect()
+    rows.unpersist()
+    return [found for _, found in sorted(out, key=lambda item: item[0])]
+
+
 def class_counts(blocks: RDD, n_labels: int) -> np.ndarray:
     """Train rows per fold and class."""
     def count(b: Block) -> tuple:
@@ -110,10 +146,26 @@ class BlockClassifier(Classifier):
     def fit_many(cls, blocks: RDD, labels: list[int], fits: list[Fit]) -> list["BlockClassifier"]:
         raise NotImplementedError
 
+    @classmethod
+    def fit_all(cls, blocks: RDD, labels: list[int], fits: list[Fit]) -> list["BlockClassifier"]:
+        """``fit_many``, or for a small table every fit in a task of its own."""
+        return each_apart(blocks, fits, lambda rows, fit: cls.fit_many(rows, labels, [fit])[0]) or cls.fit_many(blocks, labels, fits)
+
+    @classmethod
+    def held_out_hits(cls, rows: RowsAtHand, labels: list[int], fold: int, candidates: list[dict]) -> list[int]:
+        """How many rows outside the fold's train rows each candidate predicts as labelled."""
+        models = [cls.fit_many(rows, labels, [Fit(fold, c)])[0] for c in candidates]
+        return [sum(int((m.class_probabilities(b.x[out]).argmax(axis=1) == b.y[out]).sum()) for b in rows if (out := ~b.member[:, fold]).any()) for m in models]
+
+    @classmethod
+    def sharing(cls, candidates: list[dict]) -> list[list[int]]:
+        """Candidates in groups that share their fit; here each stands alone."""
+        return [[i] for i in range(len(candidates))]
+
     @classmethod
     def fit(cls, train: DataFrame, labels, **params) -> "BlockClassifier":
         blocks = row_blocks(train.drop("train_in"), labels)
-        model = cls.fit_many(blocks, sorted(labels), [Fit(0, params)])[0]
+        model = cls.fit_all(blocks, sorted(labels), [Fit(0, params)])[0]
         blocks.unpersist()
         return model
 

@@ -4,18 +4,26 @@ Each stage adds one regression tree per class and fit, grown level by level on
 the residuals of the softmax. One pass over the data gives the histograms of a
 whole level for all trees at once, so the number of Spark jobs is stages times
 depth, however many folds are fitted.
+
+Rows at hand in one task are kept in the order of each feature instead, and only
+dealt to the children at each level: histograms of deep trees are mostly empty.
+A run with fewer stages is the start of a longer one, so a search makes only the
+longest run of each setting and reads the shorter ones off it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 from pyspark import RDD, StorageLevel
 
-from cultivar.models.blocks import Block, BlockClassifier, Fit, add_up, class_counts, softmax, split_points
+from cultivar.models.blocks import Block, BlockClassifier, Fit, RowsAtHand, add_up, class_counts, softmax, split_points
 
 # Scores are written into the blocks after this many stages; until then each
 # pass adds the newest trees itself.
 STAGES_PER_WRITE = 10
+MAX_BINS = 4096
 
 
 def tree_nodes(x: np.ndarray, feature: np.ndarray, threshold: np.ndarray, depth: int) -> np.ndarray:
@@ -28,6 +36,64 @@ def tree_nodes(x: np.ndarray, feature: np.ndarray, threshold: np.ndarray, depth:
     return node
 
 
+def stages_at_hand(x: np.ndarray, y: np.ndarray, edges: list[np.ndarray], n_labels: int, params: dict) -> Iterator[tuple]:
+    """Features, thresholds and leaf values of all classes' trees, stage after stage, from the train rows."""
+    depth, rate = int(params.get("max_depth", 3)), params.get("learning_rate", 0.1)
+    least_leaf, least_split = max(int(params.get("min_samples_leaf", 1)), 1), int(params.get("min_samples_split", 2))
+    n, k = len(y), n_labels
+    bins = np.stack([np.searchsorted(e, c) for e, c in zip(edges, x.T)], axis=1)
+    bins = [np.tile(b, k) for b in bins.T]  # one copy of the rows per class
+    orders = [np.argsort(np.arange(n * k) // n * (len(e) + 1) + b, kind="stable") for e, b in zip(edges, bins)]
+    counts = np.bincount(y, minlength=k)
+    present = max(int((counts > 0).sum()), 1)
+    with np.errstate(divide="ignore"):
+        scores = np.tile(np.log(counts / max(n, 1)), (n, 1))
+    while True:
+        p = softmax(scores)
+        r = ((y[:, None] == np.arange(k)) - p).T.ravel()
+        feature, threshold = np.zeros((k, (1 << depth) - 1), np.int64), np.full((k, (1 << depth) - 1), np.inf)
+        node, sorted_by = np.repeat(np.arange(k), n), orders
+        for level in range(depth):
+            width = k << level
+            total, size = np.bincount(node, r, width), np.bincount(node, minlength=width)
+            begin = np.cumsum(size) - size
+            best, at, cut = np.full(width, 1e-12), np.zeros(width, np.int64), np.full(width, -1)
+            splittable = size >= max(least_split, 2 * least_leaf)
+            for f, order in enumerate(sorted_by):
+                owner, value = node[order], bins[f][order]
+                ends = np.flatnonzero((value[1:] != value[:-1]) & (owner[1:] == owner[:-1]) & splittable[owner[:-1]])
+                if not len(ends):
+                    continue
+                of = owner[ends]
+                below = np.concatenate([[0.0], np.cumsum(r[order])])
+                a, s = ends + 1 - begin[of], below[ends + 1] - below[begin[of]]
+                b, t = size[of] - a, total[of] - s
+                gain = np.where(np.minimum(a, b) >= least_leaf, (b * s - a * t) ** 2 / (a * b * (a + b)), 0.0)
+                first = np.flatnonzero(np.concatenate([[True], of[1:] != of[:-1]]))
+                top = np.maximum.reduceat(gain, first)
+                hit = np.flatnonzero(gain == np.repeat(top, np.diff(np.append(first, len(of)))))
+                hit = hit[np.concatenate([[True], of[hit[1:]] != of[hit[:-1]]])]
+                here = top > best[of[first]] + 1e-12
+                nodes = of[first][here]
+                best[nodes], at[nodes], cut[nodes] = top[here], f, value[ends[hit[here]]]
+            place = slice((1 << level) - 1, (1 << (level + 1)) - 1)
+            feature[:, place] = at.reshape(k, -1)
+            limits = np.array([edges[f][c] if c >= 0 else np.inf for f, c in zip(at, cut)])
+            threshold[:, place] = limits.reshape(k, -1)
+            right = np.zeros(len(node), bool)
+            for f in range(len(bins)):
+                right |= (at[node] == f) & (cut[node] >= 0) & (bins[f] > cut[node])
+            node = 2 * node + right
+            if level + 1 < depth:
+                small = node.astype(np.uint16) if 2 * width <= 1 << 16 else node
+                sorted_by = [order[np.argsort(small[order], kind="stable")] for order in sorted_by]
+        width = k << depth
+        curve = np.bincount(node, np.abs(r) * (1 - np.abs(r)), width)
+        leaf = np.where(curve > 1e-150, np.bincount(node, r, width) / np.maximum(curve, 1e-150), 0.0) * rate * (present - 1) / present
+        scores += leaf[node].reshape(k, n).T
+        yield feature, threshold, leaf.reshape(k, -1)
+
+
 class GradientBoosting(BlockClassifier):
     """``trees[stage][class]`` holds features and thresholds in heap order, then leaf values."""
 
@@ -41,7 +107,10 @@ class GradientBoosting(BlockClassifier):
     def fit_many(cls, blocks: RDD, labels: list[int], fits: list[Fit]) -> list["GradientBoosting"]:
         """Parameters: n_estimators (100), learning_rate (0.1), max_depth (3),
         min_samples_leaf (1), min_samples_split (2) and, the same for all fits,
-        max_bins (1024), the most split thresholds of a feature."""
+        max_bins (4096), the most split thresholds of a feature."""
+        if isinstance(blocks, RowsAtHand):
+            return [cls._fit_at_hand(blocks, labels, f) for f in fits]
+
         def setting(name: str, default: float) -> np.ndarray:
             return np.array([f.params.get(name, default) for f in fits])
 
@@ -49,7 +118,7 @@ class GradientBoosting(BlockClassifier):
         rate, least_leaf, least_split = setting("learning_rate", 0.1), setting("min_samples_leaf", 1), setting("min_samples_split", 2)
         folds = [f.fold for f in fits]
         n_fits, k, depth = len(fits), len(labels), int(depths.max())
-        edges = split_points(blocks, int(setting("max_bins", 1024).max()))
+        edges = split_points(blocks, int(setting("max_bins", MAX_BINS).max()))
         offsets = np.cumsum([0] + [len(e) + 1 for e in edges])
         counts = class_counts(blocks, k)[folds]
         with np.errstate(divide="ignore"):
@@ -120,6 +189,42 @@ class GradientBoosting(BlockClassifier):
         return [cls(labels, start[f], feature[:stages[f], f], threshold[:stages[f], f], leaf[:stages[f], f], dict(fits[f].params))
                 for f in range(n_fits)]
 
+    @classmethod
+    def _stages(cls, rows: RowsAtHand, labels: list[int], fit: Fit) -> tuple[np.ndarray, Iterator[tuple]]:
+        """Start scores and stages of a fit on rows at hand."""
+        x, y = (np.concatenate([getattr(b, part)[b.member[:, fit.fold]] for b in rows]) for part in ("x", "y"))
+        with np.errstate(divide="ignore"):
+            start = np.log(np.bincount(y, minlength=len(labels)) / max(len(y), 1))
+        return start, stages_at_hand(x, y, split_points(rows, int(fit.params.get("max_bins", MAX_BINS))), len(labels), fit.params)
+
+    @classmethod
+    def _fit_at_hand(cls, rows: RowsAtHand, labels: list[int], fit: Fit) -> "GradientBoosting":
+        start, stages = cls._stages(rows, labels, fit)
+        done = [stage for stage, _ in zip(stages, range(int(fit.params.get("n_estimators", 100))))]
+        return cls(labels, start, *(np.stack(part) for part in zip(*done)), dict(fit.params))
+
+    @classmethod
+    def sharing(cls, candidates: list[dict]) -> list[list[int]]:
+        groups: dict[tuple, list[int]] = {}
+        for i, c in enumerate(candidates):
+            groups.setdefault(tuple(sorted((k, v) for k, v in c.items() if k != "n_estimators")), []).append(i)
+        return sorted(groups.values(), key=lambda g: -candidates[g[0]].get("max_depth", 3))
+
+    @classmethod
+    def held_out_hits(cls, rows: RowsAtHand, labels: list[int], fold: int, candidates: list[dict]) -> list[int]:
+        """Candidates differ in their number of stages only: all are read off the longest run."""
+        sizes = [int(c.get("n_estimators", 100)) for c in candidates]
+        x, y = (np.concatenate([getattr(b, part)[~b.member[:, fold]] for b in rows]) for part in ("x", "y"))
+        start, stages = cls._stages(rows, labels, Fit(fold, candidates[0]))
+        scores, out = np.tile(start, (len(x), 1)), [0] * len(sizes)
+        for done, (feature, threshold, leaf) in zip(range(1, max(sizes) + 1), stages):
+            depth = int(np.log2(leaf.shape[-1]))
+            for c in range(len(labels)):
+                scores[:, c] += leaf[c][tree_nodes(x, feature[c], threshold[c], depth)]
+            for i in np.flatnonzero(np.array(sizes) == done):
+                out[i] = int((scores.argmax(axis=1) == y).sum())
+        return out
+
     def class_probabilities(self, x: np.ndarray) -> np.ndarray:
         scores = np.tile(self.start, (len(x), 1))
         depth = int(np.log2(self.leaf.shape[-1]))

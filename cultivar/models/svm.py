@@ -85,7 +85,7 @@ class LinearSVM(BlockClassifier):
             return curves, losses
 
         n_rows = np.array([counts[fits[i].fold][[a, b]].sum() for i, a, b in problems])
-        d = blocks.map(lambda b: b.x.shape[1]).first() + 1 if waves[0] is None else waves[0].shape[0] + 1
+        d = blocks.map(lambda b: b.x.shape[1]).treeReduce(max) + 1 if waves[0] is None else waves[0].shape[0] + 1
         w = np.zeros((len(problems), d))
         ridge = np.append(np.full(d - 1, 0.5), 0.0) * np.ones_like(w)
         straight = np.zeros_like(w)
@@ -178,7 +178,7 @@ class RbfSVM(LinearSVM):
 
         size, total, squares = add_up(blocks, moments)[0].T
         variance = squares / np.maximum(size, 1) - (total / np.maximum(size, 1)) ** 2
-        d = blocks.map(lambda b: b.x.shape[1]).first()
+        d = blocks.map(lambda b: b.x.shape[1]).treeReduce(max)
         out = []
         for f in fits:
             gamma = f.params.get("gamma", "scale")

@@ -318,6 +318,10 @@ class Trees(BlockClassifier):
         by_plan = {plan: [next(grown) for _ in range(n)] for plan, (n, _) in wanted.items()}
         return [cls(labels, by_plan[plan], dict(f.params)) for f, (plan, _, _) in zip(fits, plans)]
 
+    @classmethod
+    def fit_all(cls, blocks: RDD, labels: list[int], fits: list[Fit]) -> list["Trees"]:
+        return cls.fit_many(blocks, labels, fits)
+
     @property
     def limits(self) -> tuple[int, int]:
         depth = self.params.get("max_depth")

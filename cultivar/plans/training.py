@@ -1,4 +1,4 @@
-"""Training jobs: holdout fits, model comparison, cross-validation and tuning.
+"""Training jobs: holdout fits, model comparison and cross-validation.
 
 Every job reads the labelled table from a folder, keeps usable distinct rows
 (label and all four features present) and works on DataFrames. Fitted models
@@ -8,7 +8,6 @@ folder) with their input signature.
 
 from __future__ import annotations
 
-import itertools
 import json
 import logging
 import time
@@ -18,12 +17,10 @@ from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cultivar.functions.hashing import row_hash
 from cultivar.models import FAMILIES, fit_family
 from cultivar.models.blocks import BlockClassifier
-from cultivar.models.knn import metric_p, nearest_neighbors, vote
+from cultivar.models.knn import nearest_neighbors, vote
 from cultivar.models.naive_bayes import GaussianNB
-from cultivar.operators.cvstats import rank_candidates
 from cultivar.operators.evaluation import class_stats_from_confusion, classification_report_from_stats, confusion_counts, evaluate
 from cultivar.operators.splits import (
     cutoff_split_rows,
@@ -38,7 +35,6 @@ from cultivar.plans.crossval import (
     fold_blocks,
     fold_cells,
     fold_metrics,
-    knn_fold_neighbors,
     membership_from_folds,
     membership_from_repeats,
 )
@@ -322,197 +318,6 @@ def cross_validation_job(spark, folder):
     return cross_validation(spark, folder, out_dir=default_model_dir(spark, "cross_validation"))
 
 
-# ---------------------------------------------------------------- tuning
-
-KNN_GRID = {"n_neighbors": [3, 5, 7, 9, 11, 15], "weights": ["uniform", "distance"], "metric": ["euclidean", "manhattan"]}
-KNN_RANDOM_GRID = {
-    "n_neighbors": [3, 5, 7, 9, 11, 15], "weights": ["uniform", "distance"],
-    "metric": ["euclidean", "manhattan", "minkowski"], "p": [1, 2],
-}
-# MLlib trees have no minimum split size, so the grids of tree and forest leave it out.
-GRIDS = {
-    "knn": KNN_RANDOM_GRID,
-    "decision_tree": {"max_depth": [None, 5, 10, 15, 20, 25], "min_samples_leaf": [1, 2, 4, 8], "criterion": ["gini", "entropy"]},
-    "random_forest": {"n_estimators": [50, 100, 200, 300], "max_depth": [None, 5, 10, 15, 20], "min_samples_leaf": [1, 2, 4],
-                      "max_features": ["sqrt", "log2"]},
-    "svm_rbf": {"C": [0.1, 1, 10, 100], "gamma": ["scale", "auto", 0.001, 0.01, 0.1, 1]},
-    "svm_linear": {"C": [0.1, 1, 10, 100, 1000]},
-    "logistic_regression": {"C": [0.01, 0.1, 1, 10, 100], "penalty": ["l1", "l2", "elasticnet"]},
-    "gradient_boosting": {"n_estimators": [50, 100, 200], "learning_rate": [0.01, 0.1, 0.2, 0.3], "max_depth": [3, 5, 7, 9],
-                          "min_samples_split": [2, 5, 10], "min_samples_leaf": [1, 2, 4]},
-    "gaussian_nb": {"var_smoothing": [1e-9]},
-}
-
-
-def grid_candidates(grid: dict) -> list[dict]:
-    keys = list(grid)
-    return [dict(zip(keys, vals)) for vals in itertools.product(*[grid[k] for k in keys])]
-
-
-def draw_candidates(spark: SparkSession, grid: dict, n_iter: int, seed: int = 42) -> list[dict]:
-    """min(n_iter, grid size) distinct candidates, drawn by seeded hash order."""
-    cands = grid_candidates(grid)
-    df = spark.createDataFrame([(json.dumps(c, sort_keys=True),) for c in cands], "candidate string")
-    drawn = df.withColumn("_h", row_hash("candidate", seed)).orderBy("_h", "candidate").limit(n_iter).collect()
-    return [json.loads(r["candidate"]) for r in drawn]
-
-
-def _knn_candidate_scores(data: DataFrame, member: DataFrame, labels: list[int], cands: list[dict]) -> DataFrame:
-    """Mean fold test accuracy of every KNN candidate.
-
-    Neighbours are searched once per distance at the largest k; every
-    candidate's vote is then one grouped pass over those neighbours, each
-    neighbour row exploded to the candidates whose k it falls within.
-    """
-    k_max = max(int(c["n_neighbors"]) for c in cands)
-    by_p: dict[float, list[dict]] = {}
-    for c in cands:
-        by_p.setdefault(metric_p(c["metric"], c.get("p", 2)), []).append(c)
-    test_member = member.filter(F.col("role") == "test")
-    truth = test_member.join(data.select("row_id", "label"), "row_id").select(
-        (F.col("row_id") * 1024 + F.col("fold")).alias("q_id"), "fold", "label"
-    )
-    scores = []
-    for p, group in by_p.items():
-        nb = knn_fold_neighbors(data, member, k_max, p, roles=("test",))
-        opts = F.array(*[F.struct(F.lit(json.dumps(c, sort_keys=True)).alias("candidate"), F.lit(int(c["n_neighbors"])).alias("k"),
-                                  F.lit(c["weights"] == "distance").alias("dw")) for c in group])
-        ex = nb.select("q_id", "t_label", "distance", "rank", F.explode(opts).alias("c")).filter(F.col("rank") <= F.col("c.k"))
-        ex = ex.select("q_id", "t_label", "distance", F.col("c.candidate").alias("candidate"), F.col("c.dw").alias("dw"))
-        zero = F.max((F.col("distance") == 0).cast("int")).over(Window.partitionBy("candidate", "q_id"))
-        ex = ex.withColumn("_z", zero)
-        wt = F.when(~F.col("dw"), F.lit(1.0)).when(F.col("_z") == 1, F.when(F.col("distance") == 0, 1.0).otherwise(0.0)).otherwise(1.0 / F.col("distance"))
-        per = ex.groupBy("candidate", "q_id").agg(*[F.sum(F.when(F.col("t_label") == l, wt).otherwise(0.0)).alias(f"_v{l}") for l in labels])
-        votes = F.array(*[F.col(f"_v{l}") for l in labels])
-        label_arr = F.array(*[F.lit(int(l)) for l in labels])
-        per = per.withColumn("_votes", votes).withColumn(
-            "prediction", F.element_at(label_arr, F.array_position("_votes", F.array_max("_votes")).cast("int"))
-        )
-        pr = per.join(truth, "q_id", "inner")
-        acc = pr.groupBy("candidate", "fold").agg(F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("a"))
-        scores.append(acc.groupBy("candidate").agg(F.avg("a").alias("cv_accuracy")))
-    out = scores[0]
-    for s in scores[1:]:
-        out = out.unionByName(s)
-    return out
-
-
-def _holdout_accuracy(train: DataFrame, test: DataFrame, family: str, labels: list[int], params: dict) -> tuple[float, float]:
-    model = fit_family(family, train, labels, **params)
-    scored = model.transform(test.select("row_id", "label", *FEATURES))
-    ev = evaluate(scored, [], actual="label", predicted="prediction").first()
-    return ev["accuracy"], ev["f1_macro"]
-
-
-def grid_search_knn(spark: SparkSession, folder: str, cutoff: str = CUTOFF) -> DataFrame:
-    """All 24 KNN candidates over unshuffled stratified 5-fold CV of the train rows."""
-    labels = class_labels(spark, folder)
-    rows = cutoff_split_rows(usable(spark, folder), cutoff).cache()
-    train = rows.filter(F.col("split") == "train").drop("split").cache()
-    test = rows.filter(F.col("split") == "test")
-    cands = grid_candidates(KNN_GRID)
-    member = membership_from_folds(stratified_fold_rows(train, 5, False)).cache()
-    scores = _knn_candidate_scores(train, member, labels, cands)
-    order = {json.dumps(c, sort_keys=True): i for i, c in enumerate(cands)}
-    sdf = spark.createDataFrame([(k, i) for k, i in order.items()], "candidate string, _order int")
-    ranked = _rank_all(scores.join(sdf, "candidate"))
-    best = ranked.filter("is_best").first()
-    best_c = json.loads(best["candidate"])
-    acc, _ = _holdout_accuracy(train, test, "knn", labels, {"k": best_c["n_neighbors"], "weights": best_c["weights"], "metric": best_c["metric"]})
-    out = ranked.select(
-        F.get_json_object("candidate", "$.n_neighbors").cast("int").alias("k"),
-        F.get_json_object("candidate", "$.weights").alias("weights"),
-        F.get_json_object("candidate", "$.metric").alias("metric"),
-        "cv_accuracy", F.col("rank_test_score").alias("rank"),
-        F.when(F.col("is_best"), F.lit(acc)).cast("double").alias("test_accuracy"),
-    )
-    return out
-
-
-def _rank_all(df: DataFrame) -> DataFrame:
-    return rank_candidates(df.withColumn("_all", F.lit(1)), ["_all"], "cv_accuracy", "_order").drop("_all")
-
-
-def random_search(spark: SparkSession, folder: str, family: str = "knn", grid: dict | None = None, n_iter: int = 50,
-                  seed: int = 42, cutoff: str = CUTOFF) -> DataFrame:
-    """Seeded draw of distinct candidates, each scored by shuffled stratified 5-fold CV."""
-    labels = class_labels(spark, folder)
-    grid = grid or GRIDS[family]
-    cands = draw_candidates(spark, grid, n_iter, seed)
-    rows = cutoff_split_rows(usable(spark, folder), cutoff).cache()
-    train = rows.filter(F.col("split") == "train").drop("split").cache()
-    test = rows.filter(F.col("split") == "test")
-    member = membership_from_folds(stratified_fold_rows(train, 5, True, seed)).cache()
-    if family == "knn":
-        scores = _knn_candidate_scores(train, member, labels, cands)
-    elif issubclass(FAMILIES[family], BlockClassifier):
-        blocks = fold_blocks(train, member, labels, [1, 2, 3, 4, 5])
-        found = fold_accuracies(blocks, family, labels, cands, 5).mean(axis=1).tolist()
-        blocks.unpersist()
-        scores = spark.createDataFrame([(json.dumps(c, sort_keys=True), a) for c, a in zip(cands, found)], "candidate string, cv_accuracy double")
-    else:
-        parts = []
-        for c in cands:
-            fm = fold_metrics(fold_cells(train, member, family, labels, c))
-            parts.append(fm.agg(F.avg("test_accuracy").alias("cv_accuracy")).select(F.lit(json.dumps(c, sort_keys=True)).alias("candidate"), "cv_accuracy"))
-        scores = parts[0]
-        for p in parts[1:]:
-            scores = scores.unionByName(p)
-    order = spark.createDataFrame([(json.dumps(c, sort_keys=True), i) for i, c in enumerate(cands)], "candidate string, _order int")
-    ranked = _rank_all(scores.join(order, "candidate")).cache()
-    best = ranked.filter("is_best").first()
-    params = json.loads(best["candidate"])
-    if family == "knn":
-        params = {"k": params["n_neighbors"], "weights": params["weights"], "metric": params["metric"], "p": params.get("p", 2)}
-    acc, _ = _holdout_accuracy(train, test, family, labels, params)
-    return ranked.select("candidate", "cv_accuracy", F.col("rank_test_score").alias("rank"),
-                         F.when(F.col("is_best"), F.lit(acc)).cast("double").alias("test_accuracy"))
-
-
-# Candidates drawn per family: the whole grid where fits are quick. Boosting,
-# whose grid holds trees of depth 9, is tuned when ``draws`` names it.
-DRAWS = {"random_forest": 2, "svm_rbf": 5, "svm_linear": 5, "logistic_regression": 15, "decision_tree": 4}
-
-
-def tune_families(spark: SparkSession, folder: str, cutoff: str = CUTOFF, draws: dict[str, int] | None = None, threads: int = 4) -> DataFrame:
-    """Best candidate per tuned family, refit on all train rows and scored on the holdout.
-
-    KNN is tuned over its grid, the other families over a seeded draw of
-    ``draws[family]`` candidates of theirs (a draw as large as the grid is the grid).
-    """
-    draws = DRAWS if draws is None else draws
-    labels = class_labels(spark, folder)
-    rows = cutoff_split_rows(usable(spark, folder), cutoff).cache()
-    train = rows.filter(F.col("split") == "train").drop("split").cache()
-    test = rows.filter(F.col("split") == "test")
-
-    def tune(family: str) -> tuple:
-        if family == "knn":
-            best = grid_search_knn(spark, folder, cutoff).filter("test_accuracy IS NOT NULL").first()
-            search, params = "grid", {"k": best["k"], "weights": best["weights"], "metric": best["metric"]}
-        else:
-            best = random_search(spark, folder, family, n_iter=draws[family], cutoff=cutoff).filter("test_accuracy IS NOT NULL").first()
-            search, params = "random", json.loads(best["candidate"])
-        acc, f1 = _holdout_accuracy(train, test, family, labels, params)
-        return family, search, json.dumps(params, sort_keys=True), float(best["cv_accuracy"]), float(acc), float(f1)
-
-    families = [f for f in FAMILY_ORDER if f == "knn" or f in draws]
-    with ThreadPoolExecutor(max_workers=threads) as pool:
-        out = [(*r, i) for i, r in enumerate(pool.map(tune, families))]
-    df = spark.createDataFrame(out, "model_family string, search_type string, best_params string, cv_score double, test_accuracy double, test_f1_macro double, _order int")
-    w = Window.orderBy(F.desc(F.round("test_accuracy", 9)), "_order")
-    return df.withColumn("is_winner", F.row_number().over(w) == 1).drop("_order")
-
-
-def evaluate_tuned(spark, folder):
-    return tune_families(spark, folder).select("model_family", "search_type", "cv_score", "test_accuracy", "test_f1_macro", "is_winner")
-
-
-def hyperparameter_tuning_job(spark, folder):
-    """Tuned best candidate per family with its CV score, holdout scores and the winner."""
-    return tune_families(spark, folder)
-
-
 def holdout_classification_report(spark: SparkSession, folder: str, family: str = "gaussian_nb", seed: int = 42) -> DataFrame:
     """How well does a model classify held-out rows? Stratified 80/20 split,
     one fit, then a classification report of the test rows."""

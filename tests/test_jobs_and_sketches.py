@@ -9,7 +9,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from cultivar.operators import profile, registry
-from cultivar.plans import lifecycle, reports, scoring, training
+from cultivar.plans import lifecycle, reports, scoring, training, tuning
 from cultivar.sources import files
 from cultivar.sources.tables import FEATURES, distinct_specimens, read_table
 
@@ -113,7 +113,7 @@ def test_baseline_forest_counts(spark, sf0001):
 
 
 def test_random_search_draws_distinct_candidates(spark, sf0001):
-    out = training.random_search(spark, sf0001, n_iter=10).collect()
+    out = tuning.random_search(spark, sf0001, n_iter=10).collect()
     assert len(out) == 10 and len({r["candidate"] for r in out}) == 10
     assert sum(1 for r in out if r["test_accuracy"] is not None) == 1
 

@@ -1,86 +1,35 @@
 """Exact, linearly interpolated quantiles without gathering a group in one task.
 
-For each group the values are ranked in a distributed way: approximate cut
-points (a bounded sketch per group) split the group's values into ranges,
-each range is ranked on its own, and cumulative range counts turn those ranks
-into exact positions. Only the rows at the needed positions are kept and
-interpolated, so no task ever holds a whole group.
+Equal values are counted first. Running totals of the counts then tell which
+positions of the sorted group each distinct value takes, and the values at the
+wanted positions are picked in one aggregate.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_RANGES = 512
-
-
-def count_below(sorted_cuts: Column, v: Column, n_cuts: int) -> Column:
-    """Number of entries of an ascending array below ``v``, by binary search:
-    about log2(n_cuts) comparisons per row instead of one per cut."""
-    steps = max(1, math.ceil(math.log2(n_cuts + 1)) + 1)
-    init = F.struct(F.lit(0).alias("lo"), F.size(sorted_cuts).alias("hi"))
-
-    def step(acc, _):
-        lo, hi = acc["lo"], acc["hi"]
-        mid = F.floor((lo + hi) / 2).cast("int")
-        below = (lo < hi) & (F.element_at(sorted_cuts, mid + 1) < v)
-        return F.when(lo >= hi, acc).otherwise(
-            F.struct(F.when(below, mid + 1).otherwise(lo).alias("lo"), F.when(below, hi).otherwise(mid).alias("hi"))
-        )
-
-    return F.aggregate(F.sequence(F.lit(1), F.lit(steps)), init, step)["lo"]
-
-
-def exact_positions(
-    df: DataFrame,
-    by: list[str],
-    value: str,
-    tiebreak: list[str] | None = None,
-    n_ranges: int = DEFAULT_RANGES,
-    pos_col: str = "pos",
-) -> DataFrame:
-    """Add the 0-based position of each row by ``(value, tiebreak)`` within ``by``."""
-    by = list(by)
-    tiebreak = list(tiebreak or [])
-    probs = [i / n_ranges for i in range(1, n_ranges)]
-    keyed = df if by else df.withColumn("_all", F.lit(0))
-    keys = by or ["_all"]
-    cuts = keyed.groupBy(*keys).agg(
-        F.percentile_approx(F.col(value).cast("double"), probs, 10 * n_ranges).alias("_cuts")
-    )
-    staged = keyed.join(F.broadcast(cuts), keys, "inner")
-    v = F.col(value).cast("double")
-    staged = staged.withColumn("_range", count_below(F.col("_cuts"), v, n_ranges - 1)).drop("_cuts")
-    counts = staged.groupBy(*keys, "_range").agg(F.count(F.lit(1)).alias("_n"))
-    w_cum = Window.partitionBy(*keys).orderBy("_range")
-    offsets = counts.withColumn("_offset", F.sum("_n").over(w_cum) - F.col("_n")).drop("_n")
-    w_in = Window.partitionBy(*keys, "_range").orderBy(value, *tiebreak)
-    ranked = staged.withColumn("_rank", F.row_number().over(w_in) - 1)
-    out = ranked.join(F.broadcast(offsets), keys + ["_range"], "inner")
-    out = out.withColumn(pos_col, (F.col("_offset") + F.col("_rank")).cast("long")).drop("_offset", "_rank", "_range")
-    return out if by else out.drop("_all")
+from cultivar.functions.running import running_totals
 
 
-def exact_quantiles(df: DataFrame, by: list[str], value: str, qs: list[float], n_ranges: int = DEFAULT_RANGES) -> DataFrame:
+def exact_quantiles(df: DataFrame, by: list[str], value: str, qs: list[float]) -> DataFrame:
     """One row per group and q: ``q``, ``quantile`` and ``count`` of non-NULL values.
 
     Quantile q is the value at position q*(m-1) of the sorted values,
-    interpolated between neighbours; a group with no values gives NULL.
+    interpolated between neighbours; a group with no values gives no row.
     """
-    vals = df.filter(F.col(value).isNotNull())
-    sizes = vals.groupBy(*by).agg(F.count(F.lit(1)).alias("count")) if by else vals.agg(F.count(F.lit(1)).alias("count"))
-    need = sizes.withColumn("q", F.explode(F.array(*[F.lit(float(q)) for q in qs])))
-    t = F.col("q") * (F.col("count") - 1)
-    need = need.withColumn("_lo", F.floor(t).cast("long")).withColumn("_frac", t - F.floor(t))
-    need = need.withColumn("_hi", F.least(F.col("_lo") + 1, F.col("count") - 1))
-    pos = exact_positions(vals, by, value, n_ranges=n_ranges)
-    picks = need.select(*by, "q", F.explode(F.array("_lo", "_hi")).alias("pos")).distinct()
-    at = pos.join(picks, by + ["pos"], "inner").select(*by, "q", "pos", F.col(value).cast("double").alias("_v"))
-    lo = at.select(*by, "q", F.col("pos").alias("_lo"), F.col("_v").alias("_vlo"))
-    hi = at.select(*by, "q", F.col("pos").alias("_hi"), F.col("_v").alias("_vhi"))
-    res = need.join(lo, by + ["q", "_lo"], "left").join(hi, by + ["q", "_hi"], "left")
-    res = res.withColumn("quantile", F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo")))
-    return res.select(*by, "q", "quantile", "count")
+    counts = df.filter(F.col(value).isNotNull()).groupBy(*by, F.col(value).cast("double").alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
+    sizes = counts.groupBy(*by).agg(F.sum("_n").alias("count"))
+    placed = running_totals(counts, by, "_v", ["_n"]).join(sizes, by)
+    picks = []
+    for q in qs:
+        at = F.lit(float(q)) * (F.col("count") - 1)
+        low = F.floor(at)
+        holds = lambda place: (F.col("before__n") <= place) & (place < F.col("before__n") + F.col("_n"))
+        picks.append(F.struct(
+            F.lit(float(q)).alias("q"), F.max(at - low).alias("part"), F.max(F.when(holds(low), F.col("_v"))).alias("low"),
+            F.max(F.when(holds(F.least(low + 1, F.col("count") - 1)), F.col("_v"))).alias("high"),
+        ))
+    found = placed.groupBy(*by, "count").agg(F.array(*picks).alias("_q")).select(*by, "count", F.explode("_q").alias("_q"))
+    return found.select(*by, "_q.q", (F.col("_q.low") + F.col("_q.part") * (F.col("_q.high") - F.col("_q.low"))).alias("quantile"), "count")

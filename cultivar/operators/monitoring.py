@@ -1,8 +1,8 @@
 """Monitoring: batches into log rows, look-back history, trends and degradation.
 
-Log rows are keyed by model; every verdict is one grouped pass with windows
-partitioned by model_name, so the work spreads over models. Time is an
-explicit ``as_of`` instead of the wall clock, so reruns give the same answer.
+Log rows are keyed by model. They are ranked within a day first, and days are put
+together from a few rows or sums each, so a busy model's log is never in one task.
+Time is an explicit ``as_of`` instead of the wall clock, so reruns give the same answer.
 """
 
 from __future__ import annotations
@@ -135,21 +135,22 @@ def performance_history(
     return in_window(log.distinct(), as_of, days).orderBy("logged_at")
 
 
+def _ends(rows: DataFrame, keys: list[str], w: int) -> DataFrame:
+    """Rows with ``_a`` and ``_d``, their ranks by time from either end, as far as one of them is at most w."""
+    ranks = {name: F.row_number().over(Window.partitionBy(*keys).orderBy(order)) for name, order in (("_a", F.asc("logged_at")), ("_d", F.desc("logged_at")))}
+    return rows.withColumns(ranks).filter((F.col("_a") <= w) | (F.col("_d") <= w))
+
+
 def degradation_from_log(
-    window_log: DataFrame, metric: str = "accuracy", threshold: float = 0.05, w: int = 5
+    window_log: DataFrame, metric: str = "accuracy", threshold: float = 0.05, w: int = 5, by: list[str] = ("model_name",)
 ) -> DataFrame:
     """Per model: mean of the first and last w labelled rows, drop and verdict."""
-    lab = window_log.filter(F.col(metric).isNotNull())
-    asc = Window.partitionBy("model_name").orderBy(F.col("logged_at").asc())
-    desc = Window.partitionBy("model_name").orderBy(F.col("logged_at").desc())
-    ranked = lab.withColumn("_a", F.row_number().over(asc)).withColumn("_d", F.row_number().over(desc))
-    means = ranked.groupBy("model_name").agg(
-        F.count(F.lit(1)).alias("n_labelled"),
-        F.avg(F.when(F.col("_a") <= w, F.col(metric))).alias("_base"),
-        F.avg(F.when(F.col("_d") <= w, F.col(metric))).alias("_cur"),
-    )
-    sizes = window_log.groupBy("model_name").agg(F.count(F.lit(1)).alias("n_rows"))
-    j = sizes.join(means, "model_name", "left").withColumn("n_labelled", F.coalesce("n_labelled", F.lit(0)).cast("long"))
+    labelled = F.col(metric).isNotNull()
+    days = window_log.filter(labelled).select(*by, "logged_at", F.col(metric).alias("_m"), F.to_date("logged_at").alias("_day"))
+    ranked = _ends(_ends(days, [*by, "_day"], w), by, w)
+    means = ranked.groupBy(*by).agg(F.avg(F.when(F.col("_a") <= w, F.col("_m"))).alias("_base"), F.avg(F.when(F.col("_d") <= w, F.col("_m"))).alias("_cur"))
+    sizes = window_log.groupBy(*by).agg(F.count(F.lit(1)).alias("n_rows"), F.count_if(labelled).alias("n_labelled"))
+    j = sizes.join(means, list(by), "left")
     enough = (F.col("n_rows") >= 2 * w) & (F.col("n_labelled") >= 2 * w)
     base = F.when(enough, F.col("_base"))
     cur = F.when(enough, F.col("_cur"))
@@ -161,7 +162,7 @@ def degradation_from_log(
         .otherwise("stable")
     )
     return j.select(
-        "model_name",
+        *by,
         F.col("n_rows").cast("long").alias("n_rows"),
         "n_labelled",
         base.alias("baseline"),
@@ -184,46 +185,49 @@ def detect_degradation(
 
 
 def performance_trend(monitor_log: DataFrame, as_of: str = AS_OF, days: int = 30) -> DataFrame:
-    """Least-squares line per model and metric against labelled batch index."""
+    """Least-squares line per model and metric against labelled batch index.
+
+    A row's index is its rank within the day plus the rows of earlier days, so the
+    line follows from sums per day.
+    """
+    keys = ["model_name", "metric"]
     log = in_window(monitor_log.distinct(), as_of, days)
-    long = log.select(
-        "model_name", "logged_at",
-        F.explode(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("value")) for m in METRICS])).alias("s"),
-    ).select("model_name", "logged_at", "s.*").filter(F.col("value").isNotNull())
-    w = Window.partitionBy("model_name", "metric").orderBy("logged_at")
-    idx = long.withColumn("i", (F.row_number().over(w) - 1).cast("double"))
-    out = idx.groupBy("model_name", "metric").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.regr_slope("value", "i").alias("_slope"),
-        F.regr_intercept("value", "i").alias("_icpt"),
-        F.first("value").alias("_first"),
+    long = log.unpivot(["model_name", "logged_at"], list(METRICS), "metric", "value").filter(F.col("value").isNotNull())
+    long = long.withColumn("_day", F.to_date("logged_at"))
+    rank = F.row_number().over(Window.partitionBy(*keys, "_day").orderBy("logged_at")) - 1
+    per_day = long.withColumn("_i", rank).groupBy(*keys, "_day").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("value").alias("_v"), F.sum(F.col("_i") * F.col("value")).alias("_iv")
     )
-    return out.select(
-        "model_name", "metric", "n",
-        F.when(F.col("n") > 1, F.col("_slope")).alias("slope"),
-        F.when(F.col("n") > 1, F.col("_icpt")).otherwise(F.col("_first")).alias("intercept"),
+    earlier = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    per_day = per_day.withColumns({"_before": F.coalesce(F.sum("_n").over(earlier), F.lit(0)), "n": F.sum("_n").over(Window.partitionBy(*keys))})
+    middle = (F.col("n") - 1) / 2
+    out = per_day.groupBy(*keys, "n").agg((F.sum("_v") / F.col("n")).alias("_mean"), F.sum(F.col("_iv") + (F.col("_before") - middle) * F.col("_v")).alias("_cov"))
+    slope = F.when(F.col("n") > 1, 12 * F.col("_cov") / (F.col("n").cast("double") * (F.col("n").cast("double") * F.col("n") - 1)))
+    return out.select(*keys, "n", slope.alias("slope"), (F.col("_mean") - F.coalesce(slope, F.lit(0.0)) * middle).alias("intercept"))
+
+
+def window_statistics(window_log: DataFrame, metrics: dict[str, str], by: list[str]) -> DataFrame:
+    """Batch and prediction totals, and mean, deviation, least and largest value of each metric (given with the name it gets)."""
+    stats = []
+    for metric, name in metrics.items():
+        value = F.when(~F.isnan(metric), F.col(metric))
+        stats += [f(value).alias(f"{name}_{end}") for end, f in (("mean", F.avg), ("std", F.stddev_samp), ("min", F.min), ("max", F.max))]
+    return window_log.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("total_batches"), F.count_if("has_labels").alias("labelled_batches"), F.sum("batch_size").alias("total_predictions"),
+        F.coalesce(F.sum(F.when(F.col("has_labels"), F.col("batch_size"))), F.lit(0)).alias("labelled_predictions"), *stats,
     )
 
 
 def report_from_window(window_log: DataFrame, verdict: DataFrame) -> DataFrame:
-    stats = window_log.groupBy("model_name").agg(
-        F.count(F.lit(1)).alias("total_batches"),
-        F.count_if(F.col("has_labels")).alias("labelled_batches"),
-        F.sum("batch_size").alias("total_predictions"),
-        F.coalesce(F.sum(F.when(F.col("has_labels"), F.col("batch_size"))), F.lit(0)).alias("labelled_predictions"),
-        F.avg("accuracy").alias("accuracy_mean"), F.stddev_samp("accuracy").alias("accuracy_std"),
-        F.min("accuracy").alias("accuracy_min"), F.max("accuracy").alias("accuracy_max"),
-        F.avg("f1_score").alias("f1_mean"), F.stddev_samp("f1_score").alias("f1_std"),
-        F.min("f1_score").alias("f1_min"), F.max("f1_score").alias("f1_max"),
-    )
-    out = stats.join(verdict.select("model_name", "degraded", "reason"), "model_name", "left")
-    return out.select(
-        "model_name",
-        F.col("total_batches").cast("long"), F.col("labelled_batches").cast("long"),
-        F.col("total_predictions").cast("long"), F.col("labelled_predictions").cast("long"),
-        "accuracy_mean", "accuracy_std", "accuracy_min", "accuracy_max",
-        "f1_mean", "f1_std", "f1_min", "f1_max", "degraded", "reason",
-    )
+    stats = window_statistics(window_log, {"accuracy": "accuracy", "f1_score": "f1"}, ["model_name"])
+    return stats.join(verdict.select("model_name", "degraded", "reason"), "model_name", "left")
+
+
+def version_report(monitor_log: DataFrame, as_of: str = AS_OF, days: int = 30) -> DataFrame:
+    """The monitoring report per model version, with all four metrics; versions are compared as text."""
+    by, win = ["model_name", "version"], in_window(monitor_log.distinct(), as_of, days)
+    verdict = degradation_from_log(win, by=by)
+    return window_statistics(win, {m: m for m in METRICS}, by).join(verdict.select(*by, "degraded", "reason"), by)
 
 
 def monitoring_report(

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cultivar.operators import cvstats, evaluation, monitoring, preprocess, profile, registry, runs, splits, validation
+from cultivar.operators import cvstats, distributions, evaluation, monitoring, preprocess, profile, registry, runs, splits, validation
+from cultivar.session import checkpoint_dir
 from cultivar.sources.added_rows import source_key
 from cultivar.sources.tables import read_table
 
@@ -20,8 +21,15 @@ def _t(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
 
 # profiling and preprocessing of the labelled table
 
-def scan_labeled(spark, folder):
-    return profile.scan_labeled(*_t(spark, folder, "specimens"))
+def _out(spark: SparkSession, folder: str, name: str) -> str:
+    return f"{checkpoint_dir(spark).rstrip('/')}/reports/{name}-{source_key(folder)}"
+
+
+def scan_labeled(spark, folder, out_dir: str | None = None):
+    """The labelled table; how many repeated rows were dropped is written beside it."""
+    rows, report = profile.scan_labeled_with_report(*_t(spark, folder, "specimens"))
+    report.write.mode("overwrite").json(out_dir or _out(spark, folder, "repeated_rows"))
+    return rows
 
 
 def dataset_profile(spark, folder):
@@ -40,8 +48,11 @@ def missing_count(spark, folder):
     return profile.missing_count(*_t(spark, folder, "specimens"))
 
 
-def encode_labels(spark, folder):
-    return profile.encode_labels(*_t(spark, folder, "specimens"))
+def encode_labels(spark, folder, out_dir: str | None = None):
+    """The code of each class name; the specimens with their code are written beside it."""
+    codes, rows = profile.encode_labels_with_rows(*_t(spark, folder, "specimens"))
+    rows.write.mode("overwrite").parquet(out_dir or _out(spark, folder, "coded_specimens"))
+    return codes
 
 
 def approx_feature_quantiles(spark, folder):
@@ -75,7 +86,6 @@ def anova_f_scores(spark, folder):
 def select_k_best(spark, folder, k: int = 3, out_dir: str | None = None):
     """Feature ranks and selection; the specimen rows projected onto the
     selected features (in table order) are written beside them."""
-    from cultivar.session import checkpoint_dir
     from cultivar.sources.tables import usable_specimens
 
     specimens = read_table(spark, folder, "specimens")
@@ -164,19 +174,11 @@ def classification_report(spark, folder):
     return evaluation.classification_report(*_t(spark, folder, "scored_rows", "class_names"))
 
 
-def track_batches(spark, folder):
-    return monitoring.track_batches(*_t(spark, folder, "scored_rows"))
-
-
 def _pair(spark, folder):
+    """The log with the model and versions to compare; without any, names that no row has."""
     scored = read_table(spark, folder, "scored_rows")
-    pair = validation.shadow_pair(scored)
-    if pair is None:
-        raise ValueError("no two versions of one model scored the same rows")
-    name, a, b = pair
-    key = lambda v: (0, int(v)) if v.isdigit() else (1, v)
-    champ, chall = sorted([a, b], key=key)
-    return scored, name, champ, chall
+    name, *versions = validation.shadow_pair(scored) or ("", "", "")
+    return scored, name, *validation.by_age(*versions)
 
 
 def ab_compare(spark, folder):
@@ -220,6 +222,20 @@ def monitoring_report(spark, folder):
     return monitoring.monitoring_report(*_t(spark, folder, "monitor_log"))
 
 
+def version_monitoring_report(spark, folder):
+    return monitoring.version_report(*_t(spark, folder, "monitor_log"))
+
+
+# whole distributions
+
+def roc_auc_by_version(spark, folder):
+    return distributions.roc_auc(*_t(spark, folder, "scored_rows"))
+
+
+def input_drift_report(spark, folder):
+    return distributions.input_drift(*_t(spark, folder, "scored_rows", "specimens"))
+
+
 # cross-validation and search scores
 
 def cv_summary(spark, folder):
@@ -242,6 +258,11 @@ def cv_comparison(spark, folder):
     return cvstats.cv_comparison(*_t(spark, folder, "fold_scores"))
 
 
+def cv_comparison_grid(spark, folder):
+    """The comparison of families and strategies over hyperparameter searches."""
+    return cvstats.cv_comparison(*_t(spark, folder, "fold_scores"), ("grid", "random"))
+
+
 def search_results(spark, folder):
     return cvstats.search_results(*_t(spark, folder, "fold_scores"))
 
@@ -304,7 +325,6 @@ def compare_versions(spark, folder):
 def promotion_gate(spark, folder, out_dir: str | None = None, event_time: str = "2026-07-01 00:00:00"):
     """Gate decisions; for passed models a transition to Production that
     archives other holders is added to the registry log, once."""
-    from cultivar.session import checkpoint_dir
 
     events, metrics = _t(spark, folder, "model_events", "run_metrics")
     decisions = registry.promotion_gate(events, metrics).cache()
@@ -337,5 +357,4 @@ def folds_leave_one_out(spark, folder):
 def append_monitor_log(spark, folder):
     """The monitoring log with the tracked batches of the prediction log appended by column name."""
     log, scored = _t(spark, folder, "monitor_log", "scored_rows")
-    new = monitoring.track_batches(scored).withColumnRenamed("batch_id", "data_source")
-    return monitoring.append_monitor_log(log, new)
+    return monitoring.append_monitor_log(log, monitoring.track_batches(scored))

@@ -61,12 +61,17 @@ def score_instances(rows: DataFrame, model: Classifier) -> DataFrame:
     return scored.unionByName(bad)
 
 
-def score_json_requests(spark: SparkSession, folder: str, model: Classifier | None = None) -> DataFrame:
-    """One row per instance of each valid JSON request, one per rejected request."""
+def score_json_requests(spark: SparkSession, folder: str, model: Classifier | None = None, out_dir: str | None = None) -> DataFrame:
+    """One row per instance of each valid JSON request, one per rejected request.
+
+    The answer to each request (predictions in order, their count, model name and
+    version) is written as JSON.
+    """
     req = read_table(spark, folder, "score_requests")
     parsed = parse_requests(req).filter(F.col("kind") == "json")
     model = model or request_model(spark, folder)
-    out = score_instances(instance_rows(parsed), model)
+    out = score_instances(instance_rows(parsed), model).cache()
+    request_summaries(out).write.mode("overwrite").json(out_dir or default_model_dir(spark, f"json_answers-{source_key(folder)}"))
     return out.select("request_id", "instance", *FEATURES, "error", "prediction")
 
 

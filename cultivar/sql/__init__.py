@@ -99,6 +99,10 @@ QUERIES = {
     "mcnemar_test": ("paired_mcnemar", ("sc",)),
     "ab_compare": ("paired_metric_comparison", ("sc",)),
     "performance_history": ("window_history", ()),
+    "version_monitoring_report": ("window_report_by_version", ("lw",)),
+    "roc_auc_by_version": ("roc_area_by_pairs", ("dsr",)),
+    "cv_comparison": ("family_strategy_scores", ()),
+    "cv_comparison_grid": ("searched_family_strategy_scores", ()),
 }
 
 

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from cultivar.functions.hashing import row_hash
 from cultivar.functions.quantiles import exact_quantiles
+from cultivar.functions.running import running_totals
 from cultivar.functions.stats import chi2_sf_1df, erfc_py
 from cultivar.operators.registry import parse_tags
 
@@ -39,7 +41,7 @@ def test_parse_tags(spark):
 def test_exact_quantiles_match_interpolation(spark):
     vals = [3.0, 1.0, 4.0, 1.0, 5.0, 9.0, 2.0, 6.0, None]
     df = spark.createDataFrame([("a", v) for v in vals] + [("b", 7.0)], "g string, v double")
-    out = {(r["g"], r["q"]): r["quantile"] for r in exact_quantiles(df, ["g"], "v", [0.25, 0.5, 0.75], n_ranges=3).collect()}
+    out = {(r["g"], r["q"]): r["quantile"] for r in exact_quantiles(df, ["g"], "v", [0.25, 0.5, 0.75]).collect()}
     xs = sorted(v for v in vals if v is not None)
 
     def interp(q):
@@ -53,11 +55,10 @@ def test_exact_quantiles_match_interpolation(spark):
         assert out[("b", q)] == 7.0
 
 
-def test_count_below_matches_linear_count(spark):
-    from cultivar.functions.quantiles import count_below
-
-    cuts = [0.5, 1.0, 1.0, 2.0, 3.5, 3.5, 7.0]
-    vals = [-1.0, 0.5, 0.75, 1.0, 1.5, 3.5, 5.0, 7.0, 9.0]
-    df = spark.createDataFrame([(v,) for v in vals], "v double").withColumn("c", F.array(*[F.lit(c) for c in cuts]))
-    got = [r[0] for r in df.select(count_below(F.col("c"), F.col("v"), len(cuts))).collect()]
-    assert got == [sum(1 for c in cuts if c < v) for v in vals]
+def test_running_totals_over_odd_values(spark):
+    draw = random.Random(2)
+    values = [-math.inf, -1e300, -5.0, -1e-300, 0.0, 1e-9, 2.0, 2.0000001, 1e17, 1e18, math.inf] + [draw.gauss(0, 3) for _ in range(200)]
+    rows = [(g, v, draw.randint(0, 5)) for g in "ab" for v in set(values)]
+    found = running_totals(spark.createDataFrame(rows, "g string, v double, n long"), ["g"], "v", ["n"]).collect()
+    assert len(found) == len(rows)
+    assert all(r.before_n == sum(n for g, v, n in rows if g == r.g and v < r.v) for r in found)

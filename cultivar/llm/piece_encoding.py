@@ -4,7 +4,9 @@ The pieces of such a model never reach across a space, so a text is encoded
 word by word, and a word that occurs often only once per batch. Words of equal
 length advance together: for each end position, the hashes of all substrings
 that end there are looked up among the sorted piece keys, and the best piece is
-stored with its length as the way back (a Viterbi pass).
+stored with its length as the way back (a Viterbi pass). Long words, as in
+scripts written without spaces, are cut first wherever no piece holds both
+characters side by side; no piece can reach across such a place either.
 
 What makes a piece the best one follows from how BPE merges: a row of pieces is
 the encoding of a text exactly if no two neighbours would have been merged
@@ -34,6 +36,8 @@ MODEL_FILE = "piece_bpe_32k.model"
 UNKNOWN = -1
 BLOCKS_TOGETHER = 6  # of 1 MB of text, whose new words are encoded at once
 NEVER = np.int64(1) << 40
+LONG_WORD = 24  # bytes from which a word is cut into parts
+INNER = np.uint64(0x5851F42D4C957F2D)  # sets the hash of a part within a word apart from that of a word
 
 
 def character_values(points: np.ndarray) -> np.ndarray:
@@ -131,6 +135,8 @@ class PieceModel:
                 self.left[i], self.right[i] = parts
             else:  # merging never ends in this piece
                 del within[i]
+        beside = {(ord(a), ord(b)) for piece in text.values() for a, b in zip(piece, piece[1:])}
+        self.beside = SortedKeys(self._pair_hash(*np.array(sorted(beside)).T), np.ones(len(beside), bool))
         self.merges = SortedKeys(self._pair_hash(*np.array(list(pairs)).T), np.array(list(pairs.values())))
         self.longest = max(map(len, within.values()))
         self.pieces = SortedKeys(np.array([self._hash(p) for p in within.values()], np.uint64), np.array(list(within)))
@@ -229,9 +235,22 @@ class PieceModel:
             n %= width
         return out
 
-    @staticmethod
-    def split(block: TextBlock) -> tuple[TextBlock, np.ndarray, np.ndarray, np.ndarray]:
-        """The texts, and start, end and hash of their words: all that is not a space."""
+    def word_cuts(self, data: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """Places inside long words between characters that no piece holds side by side."""
+        long = last - first > LONG_WORD
+        first, size = first[long], (last - first)[long]
+        at = ragged(first, size)
+        if not len(at):
+            return at
+        at = at[(data[at] & 0xC0) != 0x80]
+        points = np.frombuffer(data[ragged(first, size)].tobytes().decode().encode("utf-32-le"), np.uint32).astype(np.int64)
+        apart = np.ones(len(at) - 1, bool)
+        apart[self.beside.find(self._pair_hash(points[:-1], points[1:]))[0]] = False
+        return np.setdiff1d(at[1:][apart], first)
+
+    def split(self, block: TextBlock) -> tuple[TextBlock, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The texts; start, end and hash of their words, which are all that is not a space, or of
+        the parts of long ones; and which parts continue a word."""
         if SPACE.encode() in block.data.tobytes():
             texts = (block.data[a:b].tobytes().decode().replace(SPACE, " ") for a, b in zip(block.starts, block.starts[1:]))
             block = TextBlock.of(pa.array(texts, pa.large_string()))
@@ -240,7 +259,11 @@ class PieceModel:
         cuts[block.starts] = True
         first = np.flatnonzero(filled[1:-1] & (~filled[:-2] | cuts[:-1]))
         last = np.flatnonzero(filled[1:-1] & (~filled[2:] | cuts[1:])) + 1
-        return block, first, last, span_hashes(block.data, first, last)
+        cuts = self.word_cuts(block.data, first, last)
+        place = np.searchsorted(first, cuts)
+        inner = np.insert(np.zeros(len(first), bool), place, True)
+        first, last = np.insert(first, place, cuts), np.sort(np.concatenate([last, cuts]))
+        return block, first, last, span_hashes(block.data, first, last) ^ np.where(inner, INNER, np.uint64(0)), inner
 
     def encode(self, blocks: list[TextBlock], memory: WordMemory) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each block, the ids of all its texts, end to end, and the number of ids of each text.
@@ -250,26 +273,28 @@ class PieceModel:
         parts = [self.split(block) for block in blocks]
         if len(memory.hashes) > memory.LIMIT:
             memory.__init__()
-        new_hashes, new_bytes, new_sizes = [], [], []
-        for block, first, last, hashes in parts:
+        new_hashes, new_bytes, new_sizes, new_inner = [], [], [], []
+        for block, first, last, hashes, inner in parts:
             hashes, example = np.unique(hashes, return_index=True)
             new = memory.missing(hashes)
             size = (last - first)[example[new]]
             new_hashes.append(hashes[new])
             new_sizes.append(size)
+            new_inner.append(inner[example[new]])
             new_bytes.append(block.data[ragged(first[example[new]], size)])
         hashes, example = np.unique(np.concatenate(new_hashes), return_index=True)
         size = np.concatenate(new_sizes)
         bytes_ = np.concatenate(new_bytes)[ragged((np.cumsum(size) - size)[example], size[example])]
         points = np.frombuffer(bytes_.tobytes().decode().encode("utf-32-le"), np.uint32)
         lengths = row_sums((bytes_ & 0xC0) != 0x80, np.concatenate([[0], np.cumsum(size[example])]))
-        with_space = np.full(len(points) + len(lengths), ord(SPACE), np.uint32)
-        with_space[ragged(np.cumsum(lengths + 1) - lengths, lengths)] = points
-        memory.add(hashes, *self.encode_words(with_space, lengths + 1))
+        padded = lengths + ~np.concatenate(new_inner)[example]
+        with_space = np.full(padded.sum(), ord(SPACE), np.uint32)
+        with_space[ragged(np.cumsum(padded) - lengths, lengths)] = points
+        memory.add(hashes, *self.encode_words(with_space, padded))
         for part in parts:
             yield self._assemble(*part, memory)
 
-    def _assemble(self, block: TextBlock, first: np.ndarray, last: np.ndarray, hashes: np.ndarray, memory: WordMemory) -> tuple[np.ndarray, np.ndarray]:
+    def _assemble(self, block: TextBlock, first: np.ndarray, last: np.ndarray, hashes: np.ndarray, inner: np.ndarray, memory: WordMemory) -> tuple[np.ndarray, np.ndarray]:
         """Put the ids of known words and of the spaces between them together."""
         starts = block.starts
         row = np.searchsorted(starts, first, side="right") - 1
@@ -281,7 +306,7 @@ class PieceModel:
 
         # The spaces before each word, but for the one that its first piece holds; one more stands before each text.
         previous = np.where(np.concatenate([[-1], row[:-1]]) == row, np.concatenate([[0], last[:-1]]), starts[row] - 1) if len(row) else first
-        gap = first - previous - 1 + bare[word]
+        gap = np.where(inner, 0, first - previous - 1 + bare[word])
         ends = np.zeros(len(block), np.int64)
         ends[:] = starts[:-1] - 1
         ends[row] = last

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -27,6 +29,32 @@ def test_main_text_of_odd_pages(html, text):
     assert main_text.main_text(html) == text
 
 
+def test_main_text_keeps_all_of_an_article():
+    """Short sections, loose text and harmless class names stay; furniture in it goes."""
+    page = f"""<body><nav><a href=/>Home</a></nav><article>Lead.<section><p>{PARAGRAPH * 6}<p>{PARAGRAPH * 6}</section>between
+    <section id="related-work"><p>Short.</p><p class="share-price">42 euro</p></section>tail<div class="share-buttons">Share</div></article><footer>x</footer>"""
+    whole = (PARAGRAPH * 6).strip()
+    assert main_text.main_text(page) == f"Lead.\n{whole}\n{whole}\nbetween\nShort.\n42 euro\ntail"
+
+
+def test_main_text_without_article_element():
+    page = f"""<body><div><a href=/>Home</a> <a href=/b>B</a></div><div>{PARAGRAPH}<div><p>{PARAGRAPH * 3}<p>{PARAGRAPH * 3}</div><div><p>{PARAGRAPH}</div>{PARAGRAPH}</div><div class=footer>Imprint</div>"""
+    assert main_text.main_text(page) == "\n".join((PARAGRAPH * n).strip() for n in (1, 3, 3, 1, 1))
+
+
+@pytest.mark.parametrize("markup", ["<b>x", "<div>x", "<p><table><div>x", "<select><option>x", "<a href=x>y", "</p>", "<svg><g>"])
+def test_main_text_takes_time_by_length(markup):
+    start = time.perf_counter()
+    main_text.main_text(markup * 50_000)
+    assert time.perf_counter() - start < 5
+
+
+def test_page_table(spark):
+    pages = spark.createDataFrame([(1, "u", "<p>a"), (1, "u", "<p>a"), (None, None, None)], "page_id long, url string, html string").withColumn("text", F.lit(1))
+    assert sorted(map(str, map(tuple, main_text.extract_main_text(pages).collect()))) == ["(1, 'u', 'a', 1)", "(1, 'u', 'a', 1)", "(None, None, '', 0)"]
+    assert main_text.extract_main_text(pages.limit(0)).count() == 0
+
+
 def test_url_rules_and_reputation(spark):
     urls = [None, "no scheme", "http://A.com/x", "http://www.example.com/en/1", "http://x.example.com/en/1?q", "http://n.net/es/", "http://com", "http://o.org/de/"]
     urls += [f"http://bad.net/fr/{i}" for i in range(300)] + ["http://bad.net/en/1"] + [f"http://good.net/en/{i}" for i in range(300)]

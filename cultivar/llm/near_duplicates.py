@@ -1,11 +1,16 @@
 """Documents whose word shingles overlap by three quarters or more, and the groups they link up to.
 
-Candidates come from many global orders of all shingles. Two sets with Jaccard
-similarity J begin with the same shingle under an order with probability J. So
-two documents become candidates only if they begin alike under three orders at
-once, for one of 48 triples of orders, and if one bit kept for each of 192 orders
-agrees as often as similar documents' bits do. At a similarity of 0.75, the
-chance to miss a pair is below 1e-11.
+Candidates have to pass filters under many global orders of all shingles. In the
+first order the rarest come first: two sets with a similarity of 0.75 share a
+shingle among the first quarter of each, whatever the order, while text that many
+pages have in common comes after it. How common a shingle is, is read from a table
+of POPULARITY_SLOTS counters over all documents. Of long sets a longer prefix is
+taken and thinned out by hash, which leaves about PREFIX_SAMPLE * PREFIX_SHARE
+shingles. The other orders are given by hashes; a bit of the first shingle under
+each of them must agree as often as it does for similar sets.
+
+A pair of equal size is missed with a chance below 1e-10, one of a text with a third
+more text added below 1e-6.
 
 Candidates that hang together are then compared exactly, shingle set against
 shingle set. Within a group a document leaves the list of those still to be
@@ -39,8 +44,13 @@ from cultivar.llm.textblock import BASE, TextBlock, mix, slices, span_hashes, wi
 
 SHINGLE_WORDS = 5
 SIMILARITY = (75, 100)
-ORDERS, TRIPLES = 192, 48
-LEAST_EQUAL_BITS = 122
+ORDERS = 128
+LEAST_EQUAL_BITS = 83
+POPULARITY_SLOTS = 1 << 20
+# From sets of up to SURE_SIZE shingles no similar pair is missed. Of larger ones, this share
+# comes first, of which as many are kept as if the whole set were thinned out to PREFIX_SAMPLE.
+PREFIX_SAMPLE, PREFIX_SHARE = 213, 0.35
+SURE_SIZE = int(0.75 * PREFIX_SAMPLE)
 FACTORS = mix(np.arange(1, ORDERS + 1, dtype=np.uint64) * BASE) | np.uint64(1)
 BIT = np.uint64(13)
 LAST_ID = (1 << 63) - 1
@@ -71,8 +81,51 @@ def shingle_sets(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
     return shingles[new], np.bincount(row[new], minlength=len(block))
 
 
-def sign(texts: DataFrame) -> DataFrame:
-    """doc, n_bytes, n_shingles, two hashes of the whole set, one key per triple of orders and three words of bits."""
+def popularity(texts: DataFrame) -> np.ndarray:
+    """How many sets have a shingle in each slot, over all documents."""
+    parts = 64
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(POPULARITY_SLOTS, np.uint32)
+        for batch in batches:
+            for _, block in slices(batch, "text"):
+                total += np.bincount(popularity_slots(shingle_sets(block)[0]), minlength=POPULARITY_SLOTS).astype(np.uint32)
+        yield pa.RecordBatch.from_arrays([pa.array(range(parts), pa.int32()), pa.array([p.tobytes() for p in np.split(total, parts)])], ["part", "counts"])
+
+    def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, counts in zip(batch["part"].to_pylist(), batch["counts"]):
+                sums[part] = sums.get(part, 0) + np.frombuffer(counts.as_buffer(), np.uint32).astype(np.uint64)
+        yield pa.RecordBatch.from_arrays([pa.array(sums, pa.int32()), pa.array([s.tobytes() for s in sums.values()], pa.binary())], ["part", "counts"])
+
+    rows = texts.select("text").mapInArrow(counted, "part int, counts binary").repartition("part").mapInArrow(added, "part int, counts binary").collect()
+    found = {r.part: np.frombuffer(r.counts, np.uint64) for r in rows}
+    return np.concatenate([found.get(p, np.zeros(POPULARITY_SLOTS // parts, np.uint64)) for p in range(parts)])
+
+
+def popularity_slots(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(44)).astype(np.int64)
+
+
+def rare_prefixes(shingles: np.ndarray, count: np.ndarray, popular: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The kept shingles of each set's rarest-first prefix, and how many each set has."""
+    row, size = np.repeat(np.arange(len(count)), count), np.repeat(count, count)
+    spread = mix(shingles)
+    order = np.argsort(np.minimum(popular[popularity_slots(shingles)], (1 << 24) - 1) << np.uint64(40) | spread >> np.uint64(24))
+    order = order[np.argsort(row[order].astype(np.uint16 if len(count) < 1 << 16 else np.int64), kind="stable")]
+    place = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
+    part, whole = SIMILARITY
+    length = np.where(size <= SURE_SIZE, size - -(-size * part // whole) + 1, np.ceil(size * PREFIX_SHARE))
+    kept = order[place < length]
+    thin = mix(spread[kept]) >> np.uint64(11)
+    kept = kept[thin * 2.0**-53 * size[kept] < PREFIX_SAMPLE]
+    return shingles[kept], np.bincount(row[kept], minlength=len(count))
+
+
+def sign(texts: DataFrame, popular: np.ndarray) -> DataFrame:
+    """doc, n_bytes, n_shingles, two hashes of the whole set, the shingles of its prefix and two words of bits."""
+    shared = texts.sparkSession.sparkContext.broadcast(popular)
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -80,21 +133,20 @@ def sign(texts: DataFrame) -> DataFrame:
                 shingles, count = shingle_sets(block)
                 full = np.flatnonzero(count)
                 begins = (np.cumsum(count) - count)[full]
-                whole, keys, bits = np.zeros((2, len(block)), np.uint64), np.zeros((len(block), TRIPLES), np.uint64), np.zeros((3, len(block)), np.uint64)
+                whole, bits = np.zeros((2, len(block)), np.uint64), np.zeros((2, len(block)), np.uint64)
                 if len(full):
                     whole[0, full], whole[1, full] = np.add.reduceat(shingles, begins), np.add.reduceat(mix(shingles), begins)
                     for i, factor in enumerate(FACTORS):
                         lowest = np.minimum.reduceat(shingles * factor, begins)
                         bits[i // 64, full] |= (lowest >> BIT & np.uint64(1)) << np.uint64(i % 64)
-                        if i < 3 * TRIPLES:
-                            keys[full, i // 3] = mix(keys[full, i // 3] + lowest + np.uint64(i))
-                lists = pa.ListArray.from_arrays(pa.array(np.arange(len(block) + 1, dtype=np.int32) * TRIPLES), pa.array(keys.view(np.int64).ravel()))
+                keys, n_keys = rare_prefixes(shingles, count, shared.value)
+                lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(n_keys)]).astype(np.int32)), pa.array(keys.view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
                     [rows["doc"], pa.array(np.diff(block.starts)), pa.array(count), *(pa.array(w.view(np.int64)) for w in whole), lists, *(pa.array(b.view(np.int64)) for b in bits)],
-                    ["doc", "n_bytes", "n_shingles", "set_a", "set_b", "keys", "bits_a", "bits_b", "bits_c"],
+                    ["doc", "n_bytes", "n_shingles", "set_a", "set_b", "keys", "bits_a", "bits_b"],
                 )
 
-    return texts.mapInArrow(signed, "doc long, n_bytes long, n_shingles long, set_a long, set_b long, keys array<long>, bits_a long, bits_b long, bits_c long")
+    return texts.mapInArrow(signed, "doc long, n_bytes long, n_shingles long, set_a long, set_b long, keys array<long>, bits_a long, bits_b long")
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str, least_rows: int) -> Iterator[pa.Table]:
@@ -136,18 +188,18 @@ def candidate_edges(signed: DataFrame) -> DataFrame:
     def paired(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "key", 100_000):
             key, doc = table["key"].to_numpy(), table["doc"].to_numpy()
-            bits = np.stack([table[c].to_numpy() for c in ("bits_a", "bits_b", "bits_c")], axis=1).view(np.uint64)
+            bits = np.stack([table[c].to_numpy() for c in ("bits_a", "bits_b")], axis=1).view(np.uint64)
             begins = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
             size = np.diff(np.append(begins, len(key)))
             two = begins[size == 2]
-            two = two[192 - np.bitwise_count(bits[two] ^ bits[two + 1]).sum(axis=1, dtype=np.int64) >= LEAST_EQUAL_BITS]
+            two = two[ORDERS - np.bitwise_count(bits[two] ^ bits[two + 1]).sum(axis=1, dtype=np.int64) >= LEAST_EQUAL_BITS]
             edges = [np.stack([doc[two + 1], doc[two]])]
             for begin, n in zip(begins[size > 2], size[size > 2]):
                 edges += [np.stack([doc[begin + others], np.full(len(others), doc[begin + root])]) for root, others in begin_alike(bits[begin : begin + n])]
             edges = np.unique(np.concatenate(edges, axis=1), axis=1)
             yield pa.RecordBatch.from_arrays([pa.array(edges[0]), pa.array(edges[1])], ["a", "b"])
 
-    rows = signed.select(F.explode("keys").alias("key"), "doc", "bits_a", "bits_b", "bits_c")
+    rows = signed.select(F.explode("keys").alias("key"), "doc", "bits_a", "bits_b")
     return rows.repartition("key").sortWithinPartitions("key", "doc").mapInArrow(paired, "a long, b long").distinct()
 
 
@@ -253,7 +305,7 @@ def compare_large_groups(texts: DataFrame, groups: DataFrame) -> DataFrame:
 def group_near_duplicates(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles and component_id, the smallest id that links lead to, of each document."""
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("doc"), F.col("text").cast("string").alias("text"))
-    signed = stored(sign(texts), "signatures")
+    signed = stored(sign(texts, popularity(texts)), "signatures")
     same_set = ["n_shingles", "set_a", "set_b"]
     equal = stored(signed.where("n_shingles > 0").groupBy(*same_set).agg(F.min("doc").alias("first")), "equal-sets")
     firsts = signed.join(equal.select(F.col("first").alias("doc")), "doc", "left_semi").where("n_shingles > 0")

@@ -143,6 +143,20 @@ def test_near_duplicates(docs, empty):
     assert near_duplicates.group_near_duplicates(empty).count() == 0
 
 
+def test_pages_with_one_template_are_no_candidates(spark):
+    """Made-up pages share 60% of their text: less alike than a link needs, and not even compared."""
+    draw = random.Random(8)
+    words = lambda n: [f"w{draw.randint(0, 9999)}" for _ in range(n)]
+    template, article = words(250), words(400)
+    pages = [(i, " ".join(template + words(160))) for i in range(400)]
+    copies = [(1000 + i, " ".join(article[:i] + ["changed"] + article[i + 1 :])) for i in range(100)]
+    rows = spark.createDataFrame(pages + copies, "doc long, text string")
+    edges = near_duplicates.candidate_edges(near_duplicates.sign(rows, near_duplicates.popularity(rows))).collect()
+    assert sum(e.b < 1000 for e in edges) < 40 and len({e.a for e in edges if e.b >= 1000}) == 99
+    found = near_duplicates.group_near_duplicates(rows.withColumnRenamed("doc", "doc_id")).collect()
+    assert {r.doc_id for r in found if r.component_id == r.doc_id} == {*range(400), 1000}
+
+
 def test_large_groups_are_compared_in_parts(docs, monkeypatch):
     want = {r.doc_id: r.component_id for r in near_duplicates.group_near_duplicates(docs).collect()}
     whole = near_duplicates.compare_groups
@@ -170,6 +184,25 @@ def test_source_targets(spark, docs, empty):
     assert source_mixing.mix_sources(empty).count() == 0
 
 
+def test_piece_ids_without_spaces():
+    """Made-up texts in scripts written without spaces, and very long words."""
+    if not os.environ.get("TOKENIZER_DIR"):
+        pytest.skip("TOKENIZER_DIR is not set")
+    import pyarrow as pa
+    import sentencepiece
+
+    from cultivar.llm.textblock import TextBlock
+
+    draw = random.Random(6)
+    spans = [(0x4E00, 0x9FFF), (0x4E00, 0x4E60), (0x3041, 0x30FF), (0xE01, 0xE3A)]
+    known = ["".join(chr(draw.randint(*span)) for _ in range(1000)) for span in spans for _ in range(20)]
+    known += [" ".join(draw.choice(["中文", "日本語の", "", "http://a.example/long/path?x=1", "😀", "กขค", "-" * 30]) for _ in range(60)) for _ in range(50)] + ["ab" * 500]
+    path = piece_encoding.model_path()
+    (ids, counts), = piece_encoding.PieceModel(path).encode([TextBlock.of(pa.array(known))], piece_encoding.WordMemory())
+    want = sentencepiece.SentencePieceProcessor(model_file=path).encode(known)
+    assert counts.tolist() == [len(w) for w in want] and ids.tolist() == sum(want, [])
+
+
 def test_piece_ids_equal_the_library(docs, empty):
     if not os.environ.get("TOKENIZER_DIR"):
         pytest.skip("TOKENIZER_DIR is not set")

@@ -14,7 +14,10 @@ about 3 of 100 positions are in it. Then:
 1. Neighbouring windows with the same cover position form a run. Runs go to
    buckets by the 32 bytes at that position. Of runs that are equal throughout,
    all but the first are repeated as a whole.
-2. Buckets that still hold different runs are sorted: the suffixes at the cover
+2. Buckets that still hold different runs are split by the text beside the cover
+   string: a window has at least 34 bytes before or after it, and equal windows
+   have the same ones. So a phrase that many texts hold in different surroundings
+   is dealt to many buckets. These are sorted: the suffixes at the cover
    positions, and the texts before them read backwards. The ranks settle every
    window: two are equal if they lie equally far before their cover positions,
    agree up to there, and share a class of suffixes from there on.
@@ -45,6 +48,7 @@ LENGTH = 100
 COVER_LENGTH = 32
 REACH = LENGTH - COVER_LENGTH + 1  # cover positions that a window can have
 POSITION = np.uint64((1 << 28) - 1)  # bits of a window hash that make room for its position
+SIDE = (LENGTH - COVER_LENGTH) // 2  # bytes that every window has on one side of its cover string
 BLOCK_RUNS = 50_000
 LAST_ID = (1 << 63) - 1
 
@@ -139,8 +143,26 @@ def chain_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | No
     yield None
 
 
+def split_by_side(data: np.ndarray, begins: np.ndarray, bucket: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Parts of runs whose windows have enough text before their cover string, and those that have it after.
+
+    begins says where each run lies in data. Returns the run of each part, its
+    bucket (told by cover string and neighbouring text), its place and where it begins.
+    """
+    first, windows, cover = unpack_place(place)
+    n_before = np.clip(cover - SIDE, 0, windows)
+    run = np.concatenate([np.flatnonzero(n_before), np.flatnonzero(windows > n_before)])
+    after = np.arange(len(run)) >= np.count_nonzero(n_before)
+    skipped = np.where(after, n_before[run], 0)
+    sides = window_hashes(BYTE_VALUES[data], SIDE)
+    beside = sides[begins[run] + cover[run] + np.where(after, COVER_LENGTH, -SIDE)]
+    found = mix(mix(bucket[run].view(np.uint64) + after.astype(np.uint64)) ^ beside).view(np.int64)
+    part = pack_place(first[run] + skipped, np.where(after, windows[run] - skipped, n_before[run]), cover[run] - skipped)
+    return run, found, part, begins[run] + skipped
+
+
 def read_open_runs(texts: DataFrame, marked: DataFrame) -> DataFrame:
-    """The bytes of the open runs: bucket, doc, place, content."""
+    """The bytes of the open runs, in parts: bucket, doc, place, content."""
     wanted = marked.where("open").groupBy("doc").agg(F.collect_list("bucket").alias("buckets"), F.collect_list("place").alias("places"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,12 +170,12 @@ def read_open_runs(texts: DataFrame, marked: DataFrame) -> DataFrame:
             for rows, block in slices(batch, "text"):
                 places = rows["places"].flatten().to_numpy()
                 count = rows["places"].value_lengths().to_numpy()
-                first, windows, _ = unpack_place(places)
-                begins = first + np.repeat(block.starts[:-1], count)
-                ends = np.minimum(begins + windows - 1 + LENGTH, np.repeat(block.starts[1:], count))
+                doc, until = np.repeat(rows["doc"].to_numpy(), count), np.repeat(block.starts[1:], count)
+                run, bucket, places, begins = split_by_side(block.data, (places >> 16) + np.repeat(block.starts[:-1], count), rows["buckets"].flatten().to_numpy(), places)
+                ends = np.minimum(begins + unpack_place(places)[1] - 1 + LENGTH, until[run])
                 data = block.data.tobytes()
                 content = pa.array([data[a:b] for a, b in zip(begins.tolist(), ends.tolist())], pa.binary())
-                yield pa.RecordBatch.from_arrays([rows["buckets"].flatten(), pa.array(np.repeat(rows["doc"].to_numpy(), count)), pa.array(places), content], ["bucket", "doc", "place", "content"])
+                yield pa.RecordBatch.from_arrays([pa.array(bucket), pa.array(doc[run]), pa.array(places), content], ["bucket", "doc", "place", "content"])
 
     return texts.join(wanted, "doc").select("doc", "text", "buckets", "places").mapInArrow(read, "bucket long, doc long, place long, content binary")
 

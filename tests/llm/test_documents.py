@@ -123,6 +123,18 @@ def test_repeated_passages(docs, empty):
     assert repeated_passages.remove_repeats(empty).count() == 0
 
 
+def test_a_common_phrase_is_dealt_to_many_buckets(spark):
+    """Made-up texts with one phrase in different surroundings: few of its runs meet in a task."""
+    draw = random.Random(9)
+    noise = lambda n: "".join(draw.choice("abcdefghij ") for _ in range(n))
+    phrase = noise(60)
+    rows = spark.createDataFrame([(i, noise(200) + phrase + noise(200)) for i in range(300)], "doc long, text string")
+    marked = repeated_passages.compare_runs(repeated_passages.list_runs(rows))
+    assert marked.where("open").groupBy("bucket").count().agg(F.max("count")).first()[0] > 250
+    parts = repeated_passages.read_open_runs(rows, marked)
+    assert parts.groupBy("bucket").count().agg(F.max("count")).first()[0] < 30
+
+
 def test_near_duplicates(docs, empty):
     sets, parent = {}, {}
     for i, text in texts(docs).items():

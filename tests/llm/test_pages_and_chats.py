@@ -66,6 +66,16 @@ def test_url_rules_and_reputation(spark):
     assert found[308].verdict == "block" and found[309].verdict == "allow"
 
 
+def test_reputation_from_labels(spark):
+    """Only labelled pages count; a new host goes by its domain, and co.uk is a suffix, not a domain."""
+    labels = [(f"http://www{i % 3}.bad.co.uk/{i}", True) for i in range(300)] + [(f"http://good{i % 9}.co.uk/{i}", False) for i in range(300)] + [(None, None)]
+    urls = ["http://new.bad.co.uk/x", "http://new.good1.co.uk/x", "http://other.co.uk/x", "http://www1.bad.co.uk/y", None]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    judged = host_reputation.judge_urls(pages, rules=(), labels=spark.createDataFrame(labels, "url string, bad boolean"))
+    assert [r.verdict for r in judged.orderBy("page_id").collect()] == ["block", "allow", "allow", "block", "allow"]
+    assert host_reputation.judge_urls(pages.limit(0)).count() == 0
+
+
 def test_arc_to_warc(spark):
     folder = shared_path(spark, "arc")
     http = "HTTP/1.1 200 OK\r\n\r\n"

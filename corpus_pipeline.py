@@ -11,9 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from cultivar.llm import exact_dedup, near_duplicates, piece_encoding, quality_rules, source_mixing
 from cultivar.llm.storage import stored
 
+# Documents that go to a Python worker at a time. They are long, so Spark's usual
+# 10,000 would take much memory on both sides.
+ROWS_PER_BATCH = "2000"
+
+
+def in_short_batches(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_PER_BATCH)
+
 
 def keep_sound_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality rules reject go."""
+    in_short_batches(spark)
     return quality_rules.keep_sound(docs)
 
 
@@ -24,6 +33,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of near duplicates, the one with the smallest id stays."""
+    in_short_batches(spark)
     return near_duplicates.drop_near_duplicates(docs)
 
 
@@ -34,6 +44,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Texts become token ids."""
+    in_short_batches(spark)
     return piece_encoding.encode_documents(docs, piece_encoding.model_path())
 
 

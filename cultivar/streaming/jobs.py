@@ -69,19 +69,23 @@ def _read_epochs(spark: SparkSession, out: str, schema: str) -> DataFrame:
 REALTIME_SCHEMA = "request_id bigint, model_name string, status string, error string, n_instances int, predictions array<int>"
 
 
+def score_by_name(instances: DataFrame, models: dict[str, Classifier]) -> DataFrame:
+    """Instances scored by the model of their request's name; requests for a name
+    without a model are kept as rejected, with the reason 'no_model'."""
+    known = F.coalesce(F.col("model_name").isin(*models), F.lit(False))
+    scored = instances.filter(~known).withColumns({"error": F.coalesce("error", F.lit("no_model")), "prediction": F.lit(None).cast("int")})
+    for name, model in models.items():
+        scored = scored.unionByName(score_instances(instances.filter(F.col("model_name") == name), model))
+    return scored
+
+
 def realtime_scoring(spark: SparkSession, source: str, out: str, ckpt: str, models: dict[str, Classifier] | Classifier) -> None:
     """Parse and score requests as they arrive; rejected requests are kept
     with their reason and never stop the stream."""
 
     def process(batch: DataFrame, epoch: int) -> DataFrame:
         inst = instance_rows(parse_requests(batch))
-        if isinstance(models, dict):
-            parts = [score_instances(inst.filter(F.col("model_name") == n), m) for n, m in models.items()]
-            scored = parts[0]
-            for p in parts[1:]:
-                scored = scored.unionByName(p)
-        else:
-            scored = score_instances(inst, models)
+        scored = score_by_name(inst, models) if isinstance(models, dict) else score_instances(inst, models)
         return request_summaries(scored).select(*[c.split(" ")[0] for c in REALTIME_SCHEMA.split(", ")])
 
     _run(_source(spark, source, "score_requests"), out, ckpt, process)

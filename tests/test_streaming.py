@@ -9,6 +9,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cultivar.operators.monitoring import track_batches
+from cultivar.operators.requests import instance_rows, parse_requests
+from cultivar.plans.scoring import request_model, request_summaries
 from cultivar.sources.tables import read_table
 from cultivar.streaming import jobs
 
@@ -84,3 +86,12 @@ def test_rows_months_late_are_kept_once(spark, sf0001):
     want = track_batches(scored)
     got = jobs.monitoring_rows(spark.read.parquet(f"{work}/cells")).select(*want.columns)
     assert rows_of([r.asDict() for r in got.collect()], want.columns) == rows_of([r.asDict() for r in want.collect()], want.columns)
+
+
+def test_requests_for_unknown_models_are_kept(spark, sf0001):
+    # Requests made up for the test: one model is known, one is not, one payload is broken.
+    rows = [(1, "known", "1,2,3,4"), (2, "other", "1,2,3,4"), (3, "other", "1,2"), (4, "known", '{"instances": [[1, 2, 3, 4], [5, 6, 7, 8]]}')]
+    requests = spark.createDataFrame(rows, "request_id long, model_name string, payload string")
+    scored = jobs.score_by_name(instance_rows(parse_requests(requests)), {"known": request_model(spark, sf0001)})
+    found = {r.request_id: (r.status, r.error, r.n_instances) for r in request_summaries(scored).collect()}
+    assert found == {1: ("ok", None, 1), 2: ("rejected", "no_model", 0), 3: ("rejected", "wrong_arity", 0), 4: ("ok", None, 2)}

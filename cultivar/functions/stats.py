@@ -34,12 +34,3 @@ def erfc_py(x: float) -> float:
 def chi2_sf_1df(chi2: Column) -> Column:
     """Upper tail of the chi-square distribution with one degree of freedom."""
     return erfc_expr(F.sqrt(chi2 / F.lit(2.0)))
-
-
-def pop_std(c: str | Column) -> Column:
-    return F.stddev_pop(c)
-
-
-def sample_std(c: str | Column) -> Column:
-    """Sample standard deviation; NULL below two values."""
-    return F.stddev_samp(c)

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cultivar.operators.evaluation import class_stats_from_confusion, weighted_from_class_stats
 from cultivar.sources.tables import distinct_scores
 
 AS_OF = "2026-07-01 00:00:00"
@@ -18,26 +17,6 @@ METRICS = ("accuracy", "precision", "recall", "f1_score")
 BATCH_KEYS = ["model_name", "model_version", "batch_id"]
 
 
-def batch_metrics_from_counts(sizes: DataFrame, conf: DataFrame) -> DataFrame:
-    """Monitoring rows from per-batch sizes and confusion counts, which add up
-    across arrivals; metrics are derived from the summed counts."""
-    stats = class_stats_from_confusion(conf, BATCH_KEYS)
-    w = weighted_from_class_stats(stats, BATCH_KEYS)
-    out = sizes.join(w, BATCH_KEYS, "left")
-    return out.select(
-        "logged_at",
-        "model_name",
-        F.col("model_version").alias("version"),
-        "batch_id",
-        "batch_size",
-        F.col("n").isNotNull().alias("has_labels"),
-        "accuracy",
-        F.col("precision_weighted").alias("precision"),
-        F.col("recall_weighted").alias("recall"),
-        F.col("f1_weighted").alias("f1_score"),
-    )
-
-
 def batch_cells(scored_rows: DataFrame) -> DataFrame:
     """Counts per batch and (actual, prediction) cell, NULLs included, with the
     batch's latest score time: the one aggregate every monitoring row needs."""
@@ -112,14 +91,6 @@ def append_monitor_log(log: DataFrame, new_rows: DataFrame) -> DataFrame:
     return log.unionByName(new_rows, allowMissingColumns=True)
 
 
-def append_new_batches(log: DataFrame, new_rows: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """The log plus only those new rows whose batch is not logged yet, so a
-    rerun for the same batches adds no second copy."""
-    keys = keys or ["model_name", "version", "logged_at", "batch_size"]
-    fresh = new_rows.join(log.select(*keys).dropDuplicates(), keys, "left_anti")
-    return append_monitor_log(log, fresh)
-
-
 def in_window(log: DataFrame, as_of: str = AS_OF, days: int = 30) -> DataFrame:
     end = F.to_timestamp(F.lit(as_of))
     start = end - F.make_dt_interval(F.lit(days))

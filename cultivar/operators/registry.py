@@ -133,22 +133,6 @@ def resolve_version(model_events: DataFrame) -> DataFrame:
     return out.select("model_name", "latest_version", "production_version", "staging_version")
 
 
-def resolve_request(resolved: DataFrame, model_name: str, version: int | None = None, stage: str | None = None, challenger: bool = False) -> int | None:
-    """The version a load request gets: its version, else its stage's highest
-    version, else Production (Staging for a challenger)."""
-    if version is not None:
-        return version
-    row = resolved.filter(F.col("model_name") == model_name).first()
-    if row is None:
-        return None
-    stage = stage or ("Staging" if challenger else "Production")
-    if stage == "Production":
-        return row["production_version"]
-    if stage == "Staging":
-        return row["staging_version"]
-    return None
-
-
 def requested_run(model_events: DataFrame, version: int | None = None, stage: str = "Production") -> DataFrame:
     """Per model the run of the given version, or of the highest version in the stage: model_name, version, run_id."""
     stages = version_stages(model_events)

@@ -128,9 +128,5 @@ def distinct_scores(scored_rows: DataFrame) -> DataFrame:
     return scored_rows.dropDuplicates(["score_id"])
 
 
-def load_specimens(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "specimens")
-
-
 def load_usable(spark: SparkSession, folder: str) -> DataFrame:
     return usable_specimens(read_table(spark, folder, "specimens"))

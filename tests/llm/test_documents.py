@@ -196,6 +196,22 @@ def test_source_targets(spark, docs, empty):
     assert source_mixing.mix_sources(empty).count() == 0
 
 
+def test_small_sources_come_near_their_targets(spark):
+    """Made-up sources of few documents with sizes from 1 to 2000 words."""
+    draw = random.Random(4)
+    rows = [(i, "w " * int(2000 ** draw.random()), f"s{i % 7}") for i in range(7 * 40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    copies = defaultdict(list)
+    for seed in range(12):
+        sources = defaultdict(list)
+        for r in source_mixing.repetition_plan(docs, seed=seed).collect():
+            sources[r.document.source].append(r)
+            copies[r.document.source].append(r.copies - r.target / r.source_size)
+        for plan in sources.values():
+            assert abs(sum(r.size * r.copies for r in plan) - plan[0].target) <= 1.25 * max(r.size for r in plan)
+    assert all(abs(sum(c) / len(c)) < 0.02 for c in copies.values())
+
+
 def test_piece_ids_without_spaces():
     """Made-up texts in scripts written without spaces, and very long words."""
     if not os.environ.get("TOKENIZER_DIR"):

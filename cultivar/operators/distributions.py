@@ -1,4 +1,4 @@
-"""Whole distributions compared: areas under ROC curves and drift of feature values.
+"""Whole distributions compared: areas under ROC curves, drift of feature values and drops in accuracy.
 
 Equal values are counted before anything is sorted, and the sorted counts are added
 up in pieces, so every value counts and no task holds a model's log or a feature.
@@ -69,3 +69,26 @@ def input_drift(scored_rows: DataFrame, specimens: DataFrame, as_of: str = AS_OF
     out = out.join(sides[1], "feature", "left").join(sides[0], ["model_name", "feature"], "left").join(ks, ["model_name", "feature"], "left")
     count = lambda c: F.coalesce(c, F.lit(0)).cast("long").alias(c)
     return out.select("model_name", "feature", count("n_baseline"), count("n_current"), "mean_baseline", "mean_current", "ks")
+
+
+def degradation_onset(scored_rows: DataFrame) -> DataFrame:
+    """Per model, the moment since when its predictions have been worse.
+
+    Every moment at which the model scored splits its labelled rows in two. The
+    onset is where accuracy drops most, weighed by how many rows lie on both sides;
+    the earliest such moment on ties, and NULL where accuracy never drops.
+    """
+    rows = scored_rows.filter(F.col("prediction").isNotNull() & F.col("actual").isNotNull())
+    rows = rows.select("score_id", "model_name", "scored_at", (F.col("prediction") == F.col("actual")).alias("hit")).dropDuplicates(["score_id"])
+    counts = rows.groupBy("model_name", "scored_at").agg(F.count(F.lit(1)).alias("n"), F.count_if("hit").alias("hits"))
+    totals = counts.groupBy("model_name").agg(F.sum("n").alias("n_rows"), F.sum("hits").alias("all_hits"))
+    hour = F.floor(F.unix_seconds("scored_at") / 3600)
+    at = running_totals(counts, ["model_name"], "scored_at", ["n", "hits"], hour).filter("before_n > 0").join(totals, "model_name")
+    at = at.select("model_name", F.col("scored_at").alias("onset"), F.col("before_n").alias("n_before"), (F.col("n_rows") - F.col("before_n")).alias("n_after"),
+                   (F.col("before_hits") / F.col("before_n")).alias("accuracy_before"), ((F.col("all_hits") - F.col("before_hits")) / (F.col("n_rows") - F.col("before_n"))).alias("accuracy_after"))
+    at = at.withColumn("drop", F.col("accuracy_before") - F.col("accuracy_after"))
+    weight = F.sqrt(F.col("n_before").cast("double") * F.col("n_after") / (F.col("n_before") + F.col("n_after")))
+    at = at.withColumn("score", F.col("drop") * weight).filter(F.round("score", 9) > 0)
+    split = F.struct(*[c for c in at.columns if c != "model_name"])
+    best = at.groupBy("model_name").agg(F.max_by(split, F.struct(F.round("score", 9), -F.unix_micros("onset"))).alias("best"))
+    return totals.join(best, "model_name", "left").select("model_name", "n_rows", "best.*")

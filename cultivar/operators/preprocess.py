@@ -199,3 +199,26 @@ def polynomial_features(specimens: DataFrame, degree: int = 2, include_bias: boo
     """Usable specimens projected onto their polynomial terms, keyed by row_id."""
     rows = usable_specimens(specimens)
     return rows.select("row_id", *[e.alias(n) for n, e in polynomial_columns(FEATURES, degree, include_bias)])
+
+
+def fit_steps(train: DataFrame, k: int = 3) -> DataFrame:
+    """What ``prepare`` needs, learned from train rows: one row per polynomial term with
+    its mean, deviation and whether it is among the k best, and the median of each feature."""
+    medians = impute_values(train, "median")
+    terms = polynomial_columns()
+    names = [name for name, _ in terms]
+    expanded = apply_impute(train, medians).select("label", *[term.alias(name) for name, term in terms])
+    scaler = fit_scaler(expanded, "standard", names)
+    ranked = select_k_best_from_scores(anova_f_from_rows(apply_scaler(expanded, scaler), names), k, names).collect()
+    chosen = {r["feature"]: r["selected"] for r in ranked}
+    rows = [(i + 1, name, medians.get(name), *scaler[name], chosen[name]) for i, name in enumerate(names)]
+    return train.sparkSession.createDataFrame(rows, "position int, feature string, median double, mean double, deviation double, selected boolean")
+
+
+def prepare(rows: DataFrame, steps: DataFrame) -> DataFrame:
+    """Rows with the selected terms as arrays feature_names and features."""
+    fitted = {r["feature"]: r for r in steps.collect()}
+    filled = apply_impute(rows, {c: fitted[c]["median"] for c in FEATURES})
+    chosen = [(name, term, fitted[name]) for name, term in polynomial_columns() if fitted[name]["selected"]]
+    scaled = [term if s["mean"] is None else (term - F.lit(s["mean"])) / F.lit(s["deviation"]) for _, term, s in chosen]
+    return filled.select("*", F.array(*[F.lit(name) for name, _, _ in chosen]).alias("feature_names"), F.array(*scaled).alias("features"))

@@ -232,6 +232,10 @@ def roc_auc_by_version(spark, folder):
     return distributions.roc_auc(*_t(spark, folder, "scored_rows"))
 
 
+def degradation_onset(spark, folder):
+    return distributions.degradation_onset(*_t(spark, folder, "scored_rows"))
+
+
 def input_drift_report(spark, folder):
     return distributions.input_drift(*_t(spark, folder, "scored_rows", "specimens"))
 

@@ -100,6 +100,7 @@ QUERIES = {
     "ab_compare": ("paired_metric_comparison", ("sc",)),
     "performance_history": ("window_history", ()),
     "version_monitoring_report": ("window_report_by_version", ("lw",)),
+    "degradation_onset": ("accuracy_drop_onset", ("ls",)),
     "roc_auc_by_version": ("roc_area_by_pairs", ("dsr",)),
     "cv_comparison": ("family_strategy_scores", ()),
     "cv_comparison_grid": ("searched_family_strategy_scores", ()),

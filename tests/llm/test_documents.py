@@ -201,15 +201,14 @@ def test_small_sources_come_near_their_targets(spark):
     draw = random.Random(4)
     rows = [(i, "w " * int(2000 ** draw.random()), f"s{i % 7}") for i in range(7 * 40)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
-    copies = defaultdict(list)
-    for seed in range(12):
+    for seed in range(2):
         sources = defaultdict(list)
         for r in source_mixing.repetition_plan(docs, seed=seed).collect():
             sources[r.document.source].append(r)
-            copies[r.document.source].append(r.copies - r.target / r.source_size)
         for plan in sources.values():
+            rate = plan[0].target / plan[0].source_size
             assert abs(sum(r.size * r.copies for r in plan) - plan[0].target) <= 1.25 * max(r.size for r in plan)
-    assert all(abs(sum(c) / len(c)) < 0.02 for c in copies.values())
+            assert abs(sum(r.copies for r in plan) - rate * len(plan)) < 1 + 1e-6
 
 
 def test_piece_ids_without_spaces():

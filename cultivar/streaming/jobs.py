@@ -27,14 +27,15 @@ from cultivar.session import checkpoint_dir
 from cultivar.sources.tables import SCHEMAS
 
 def _source(spark: SparkSession, path: str, name: str, max_files: int | None = None) -> DataFrame:
-    """A file stream of the table: ``path`` is a folder of its files, or one
-    ``<name>.parquet`` file inside a folder of tables."""
+    """A file stream of the table: ``path`` is a folder of its files, or
+    ``<name>.parquet`` inside a folder of tables, which is one file or a folder."""
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     if path.endswith(".parquet"):
-        folder, _, file_name = path.rstrip("/").rpartition("/")
-        return reader.option("pathGlobFilter", file_name).parquet(folder)
+        # A stream takes a single file only where a pattern matches it; this one matches the name itself.
+        folder, _, table = path.rpartition("/")
+        return reader.parquet(f"{folder}/{{{table}}}")
     return reader.parquet(path)
 
 

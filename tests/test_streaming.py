@@ -88,6 +88,19 @@ def test_rows_months_late_are_kept_once(spark, sf0001):
     assert rows_of([r.asDict() for r in got.collect()], want.columns) == rows_of([r.asDict() for r in want.collect()], want.columns)
 
 
+def in_parts(spark, source: str, name: str) -> str:
+    """A folder of tables in which the table is a folder of three files."""
+    folder = tempfile.mkdtemp(prefix="cultivar-parts-")
+    read_table(spark, source, name).repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def test_clean_log_of_a_table_in_parts(spark, sf0001):
+    found = jobs.stream_dedup_scores(spark, in_parts(spark, sf0001, "scored_rows"))
+    ids = read_table(spark, sf0001, "scored_rows").select("score_id").distinct().count()
+    assert found.count() == ids == found.select("score_id").distinct().count()
+
+
 def test_requests_for_unknown_models_are_kept(spark, sf0001):
     # Requests made up for the test: one model is known, one is not, one payload is broken.
     rows = [(1, "known", "1,2,3,4"), (2, "other", "1,2,3,4"), (3, "other", "1,2"), (4, "known", '{"instances": [[1, 2, 3, 4], [5, 6, 7, 8]]}')]

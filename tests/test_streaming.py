@@ -101,6 +101,12 @@ def test_clean_log_of_a_table_in_parts(spark, sf0001):
     assert found.count() == ids == found.select("score_id").distinct().count()
 
 
+def test_hourly_volume_of_a_table_in_parts(spark, sf0001):
+    found = jobs.stream_hourly_volume(spark, in_parts(spark, sf0001, "scored_rows"))
+    ids = read_table(spark, sf0001, "scored_rows").select("score_id").distinct().count()
+    assert found.agg(F.sum("n")).first()[0] == ids
+
+
 def test_requests_for_unknown_models_are_kept(spark, sf0001):
     # Requests made up for the test: one model is known, one is not, one payload is broken.
     rows = [(1, "known", "1,2,3,4"), (2, "other", "1,2,3,4"), (3, "other", "1,2"), (4, "known", '{"instances": [[1, 2, 3, 4], [5, 6, 7, 8]]}')]

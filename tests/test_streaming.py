@@ -107,6 +107,12 @@ def test_hourly_volume_of_a_table_in_parts(spark, sf0001):
     assert found.agg(F.sum("n")).first()[0] == ids
 
 
+def test_monitor_rows_of_a_table_in_parts(spark, sf0001):
+    want = track_batches(read_table(spark, sf0001, "scored_rows"))
+    got = jobs.stream_monitor(spark, in_parts(spark, sf0001, "scored_rows")).select(*want.columns)
+    assert rows_of([r.asDict() for r in got.collect()], want.columns) == rows_of([r.asDict() for r in want.collect()], want.columns)
+
+
 def test_requests_for_unknown_models_are_kept(spark, sf0001):
     # Requests made up for the test: one model is known, one is not, one payload is broken.
     rows = [(1, "known", "1,2,3,4"), (2, "other", "1,2,3,4"), (3, "other", "1,2"), (4, "known", '{"instances": [[1, 2, 3, 4], [5, 6, 7, 8]]}')]

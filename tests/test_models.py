@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cultivar.models import FAMILIES, fit_family, load_model
 from cultivar.models.blocks import Fit, row_blocks
+from cultivar.models.knn import fit_cells, nearest_neighbors
 from cultivar.operators.splits import cutoff_split_rows
 from cultivar.sources.tables import FEATURES, read_table, usable_specimens
 
@@ -75,6 +76,20 @@ def test_knn_matches_brute_force(spark):
         assert got[qid] == brute(x)
 
 
+@pytest.mark.parametrize("p", [1.0, 2.0])
+def test_neighbours_across_cells_match_brute_force(spark, p):
+    # Points made up for the test, on a coarse lattice with many ties and copies, and one point far out.
+    x = np.random.default_rng(1).integers(0, 6, (400, 4)).astype(float)
+    x[7] = 1000.0
+    rows = spark.createDataFrame([(i, i % 3, *map(float, r)) for i, r in enumerate(x)], f"row_id long, label int, {', '.join(f'{f} double' for f in FEATURES)}")
+    cells = fit_cells(rows, cell_rows=20)
+    assert len(set(cells.of(x))) > 10
+    found = {r.q_id: [n.id for n in r.found] for r in nearest_neighbors(cells, rows, rows, 5, p, skip_own=True).collect()}
+    for i, at in enumerate(x):
+        away = np.abs(x - at).sum(axis=1) if p == 1 else np.sqrt(((x - at) ** 2).sum(axis=1))
+        assert found[i] == [j for j in np.lexsort((np.arange(400), away)) if j != i][:5]
+
+
 @pytest.mark.parametrize("family", ["svm_linear", "svm_rbf", "gradient_boosting"])
 def test_slow_family_laws_small(spark, sf0001, family):
     rows = cutoff_split_rows(usable_specimens(read_table(spark, sf0001, "specimens"))).cache()

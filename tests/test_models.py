@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cultivar.models import FAMILIES, fit_family, load_model
 from cultivar.models.blocks import Fit, row_blocks
-from cultivar.models.knn import fit_cells, nearest_neighbors
+from cultivar.models.knn import fit_cells, most_votes, nearest_neighbors, votes
 from cultivar.operators.splits import cutoff_split_rows
 from cultivar.sources.tables import FEATURES, read_table, usable_specimens
 
@@ -90,6 +90,15 @@ def test_neighbours_across_cells_match_brute_force(spark, p):
         assert found[i] == [j for j in np.lexsort((np.arange(400), away)) if j != i][:5]
 
 
+def test_one_list_of_neighbours_votes_for_every_k(spark):
+    # Neighbours made up for the test: two lists, one of them with a neighbour at distance 0.
+    rows = [(1, [(0.5, 1, 2), (1.0, 2, 0), (1.0, 3, 0)]), (2, [(0.0, 4, 1), (0.1, 5, 0), (0.1, 6, 0)])]
+    lists = spark.createDataFrame(rows, "q_id long, found array<struct<distance: double, id: long, label: int>>")
+    cases = {"first": ("uniform", 1), "all": ("uniform", 3), "near": ("distance", 3)}
+    voted = lists.select("q_id", *[most_votes(votes(F.col("found"), [0, 1, 2], *case), [0, 1, 2]).alias(name) for name, case in cases.items()])
+    assert {tuple(r) for r in voted.collect()} == {(1, 2, 0, 0), (2, 1, 0, 1)}
+
+
 @pytest.mark.parametrize("family", ["svm_linear", "svm_rbf", "gradient_boosting"])
 def test_slow_family_laws_small(spark, sf0001, family):
     rows = cutoff_split_rows(usable_specimens(read_table(spark, sf0001, "specimens"))).cache()

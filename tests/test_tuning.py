@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cultivar.models import FAMILIES
-from cultivar.models.blocks import Fit, RowsAtHand, row_blocks
+from cultivar.models.blocks import Fit, RowsAtHand, conclusion, row_blocks
 from cultivar.operators.splits import split_stratified_rows
 from cultivar.plans import training, tuning
 from cultivar.sources.tables import FEATURES, load_usable
@@ -116,3 +116,10 @@ def test_tuning_writes_candidates_and_models(spark, sf0001):
 def test_full_grids():
     assert {f: len(tuning.grid_candidates(tuning.GRIDS[f])) for f in tuning.GRIDS} == {
         "random_forest": 540, "svm_rbf": 24, "svm_linear": 5, "logistic_regression": 15, "decision_tree": 192, "knn": 72, "gradient_boosting": 432, "gaussian_nb": 1}
+
+
+def test_sums_of_blocks_stay_in_tasks(spark):
+    """However many blocks there are, the driver gets one conclusion from their sum."""
+    for n in (1, 3, 30):
+        blocks = spark.sparkContext.parallelize(range(n), n)
+        assert conclusion(blocks, lambda i: (np.full(5, i), np.ones(5)), lambda a, b: (int(a.sum()), int(b[0]))) == (5 * n * (n - 1) // 2, n)

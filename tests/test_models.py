@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cultivar.models import FAMILIES, fit_family, load_model
 from cultivar.models.blocks import Fit, row_blocks
-from cultivar.models.knn import fit_cells, most_votes, nearest_neighbors, votes
+from cultivar.models.knn import count_hits, fit_cells, most_votes, nearest_neighbors, votes
 from cultivar.operators.splits import cutoff_split_rows
 from cultivar.sources.tables import FEATURES, read_table, usable_specimens
 
@@ -148,3 +148,16 @@ def test_folds_fitted_together_equal_single_fits(spark, sf0001):
         alone = FAMILIES["gradient_boosting"].fit_many(blocks, [0, 1, 2, 3], [Fit(fold, params)])[0]
         assert np.allclose(model.class_probabilities(x), alone.class_probabilities(x))
     blocks.unpersist()
+
+
+def test_votes_of_many_candidates_equal_votes_of_each(spark):
+    """Equal distances, a neighbour at distance 0, tied votes and short lists."""
+    near = [[(0.0, 1, 2), (0.0, 2, 1), (0.5, 3, 1), (0.5, 4, 1)], [(0.3, 5, 3), (0.4, 6, 0), (0.4, 7, 0)], [(1.0, 8, 1)]]
+    found = spark.createDataFrame([((i, 1 + i % 2, label), n) for i, n in enumerate(near) for label in [0, 1, 2, 3]],
+                                  "q_id struct<row_id: long, fold: int, label: int>, found array<struct<distance: double, id: long, label: int>>")
+    choices = [(k, weights) for k in (1, 2, 3, 4, 7) for weights in ("uniform", "distance")]
+    counted = {(r.fold, r.choice): (r.hits, r.n) for r in count_hits(found, [0, 1, 2, 3], choices).collect()}
+    for i, (k, weights) in enumerate(choices):
+        hit = most_votes(votes(F.col("found"), [0, 1, 2, 3], weights, k), [0, 1, 2, 3]) == F.col("q_id.label")
+        for r in found.groupBy("q_id.fold").agg(F.count_if(hit).alias("hits"), F.count(F.lit(1)).alias("n")).collect():
+            assert counted[r.fold, i] == (r.hits, r.n)

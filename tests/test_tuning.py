@@ -9,8 +9,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cultivar.models import FAMILIES
+from cultivar.models import FAMILIES, load_model, trees
 from cultivar.models.blocks import Fit, RowsAtHand, conclusion, row_blocks
+from cultivar.models.trees import WideForest
 from cultivar.operators.splits import split_stratified_rows
 from cultivar.plans import training, tuning
 from cultivar.sources.tables import FEATURES, load_usable
@@ -123,3 +124,24 @@ def test_sums_of_blocks_stay_in_tasks(spark):
     for n in (1, 3, 30):
         blocks = spark.sparkContext.parallelize(range(n), n)
         assert conclusion(blocks, lambda i: (np.full(5, i), np.ones(5)), lambda a, b: (int(a.sum()), int(b[0]))) == (5 * n * (n - 1) // 2, n)
+
+
+def test_distributed_forest_votes_like_a_collected_one(spark, blocks, rows, tmp_path):
+    """Also with upper parts that hold leaves, with repeated rows and missing features, and once saved and loaded."""
+    fit = Fit(1, {"n_estimators": 5, "min_samples_split": 6})
+    whole = FAMILIES["random_forest"].fit_many(blocks, LABELS, [fit])[0]
+    wide = WideForest.fit_all(blocks, LABELS, [fit], local_rows=20)[0]
+    wide.save(str(tmp_path / "forest"))
+    asked = rows.union(rows.limit(3)).union(rows.limit(2).withColumn(FEATURES[0], F.lit(None).cast("double")))
+
+    def answers(model):
+        return sorted(tuple(r) for r in model.transform(asked).select("row_id", "prediction", "probabilities").collect())
+
+    expected = answers(whole)
+    assert answers(wide) == expected
+    assert answers(load_model(spark, str(tmp_path / "forest"))) == expected
+
+
+def test_large_forests_stay_distributed(rows, monkeypatch):
+    monkeypatch.setattr(trees, "WIDE_ROWS", 100)
+    assert isinstance(FAMILIES["random_forest"].fit(rows, LABELS, n_estimators=2), WideForest)

@@ -145,3 +145,11 @@ def test_distributed_forest_votes_like_a_collected_one(spark, blocks, rows, tmp_
 def test_large_forests_stay_distributed(rows, monkeypatch):
     monkeypatch.setattr(trees, "WIDE_ROWS", 100)
     assert isinstance(FAMILIES["random_forest"].fit(rows, LABELS, n_estimators=2), WideForest)
+
+
+def test_baseline_forest_is_the_same_when_distributed(spark, sf0001, monkeypatch, tmp_path):
+    """The report, and the saved model read back, whichever way the forest is kept."""
+    whole = training.train_baseline_forest(spark, sf0001, model_dir=str(tmp_path / "whole")).collect()
+    monkeypatch.setattr(trees, "WIDE_ROWS", 100)
+    assert training.train_baseline_forest(spark, sf0001, model_dir=str(tmp_path / "wide")).collect() == whole
+    assert isinstance(load_model(spark, str(tmp_path / "wide")), WideForest)

@@ -73,6 +73,20 @@ def test_tree_splits_like_a_plain_search(rows):
     assert tree.counts.sum(axis=1).min() >= 5
 
 
+def test_few_large_nodes_are_split_without_sorting(monkeypatch):
+    rng, sizes, sort = np.random.default_rng(1), [], np.argsort
+    bins = rng.integers(0, 20, (4000, 4))
+    y = (bins[:, 0] + bins[:, 1] > 18) + (bins[:, 2] > 15).astype(int)
+    plan = trees.Plan(0, "gini", 1, 4, 42, False)
+    given = np.zeros(4000, int), bins, y, np.ones(4000), np.array([7], np.uint64), [plan], 3, np.array([4])
+    monkeypatch.setattr(np, "argsort", lambda a, *args, **kw: sizes.append(a.size) or sort(a, *args, **kw))
+    found = trees.grow(*given)[0]
+    assert max(sizes) < 2000
+    monkeypatch.setattr(trees, "dense_splits", lambda node, values, *_: pytest.fail("sorted rows expected"))
+    monkeypatch.setattr(trees, "DENSE_ROWS", np.inf)
+    assert all(np.array_equal(a, b) for a, b in zip(found, trees.grow(*given)[0]))
+
+
 def test_boosting_at_hand_equals_passes_over_blocks(blocks, rows):
     x, held = rows.select(*FEATURES).toPandas().to_numpy(), RowsAtHand(blocks.collect())
     kind = FAMILIES["gradient_boosting"]

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cultivar.models import FAMILIES, load_model, trees
+from cultivar.models import FAMILIES, boosting, load_model, trees
 from cultivar.models.blocks import Fit, RowsAtHand, conclusion, row_blocks
 from cultivar.models.trees import WideForest
 from cultivar.operators.splits import split_stratified_rows
@@ -87,6 +87,23 @@ def test_few_large_nodes_are_split_without_sorting(monkeypatch):
     assert all(np.array_equal(a, b) for a, b in zip(found, trees.grow(*given)[0]))
 
 
+def test_later_boosting_passes_do_no_more_work(blocks, monkeypatch):
+    """The trees of earlier stages are added to the scores once, not in every pass."""
+    seen, conclusion, tree_nodes = [], boosting.conclusion, boosting.tree_nodes
+
+    def watched(state, measure, conclude):
+        first, calls = state.first(), []
+        with monkeypatch.context() as patch:
+            patch.setattr(boosting, "tree_nodes", lambda *args: calls.append(1) or tree_nodes(*args))
+            measure(first)
+        seen.append(len(calls))
+        return conclusion(state, measure, conclude)
+
+    monkeypatch.setattr(boosting, "conclusion", watched)
+    boosting.GradientBoosting.fit_many(blocks, LABELS, [Fit(1, {"n_estimators": 12, "max_depth": 1})])
+    assert len(seen) == 12 and len(set(seen)) == 1
+
+
 def test_boosting_at_hand_equals_passes_over_blocks(blocks, rows):
     x, held = rows.select(*FEATURES).toPandas().to_numpy(), RowsAtHand(blocks.collect())
     kind = FAMILIES["gradient_boosting"]

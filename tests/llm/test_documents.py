@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cultivar.llm import exact_dedup, near_duplicates, piece_encoding, quality_rules, repeated_passages, source_mixing
+from cultivar.llm.key_sums import with_key_sums
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, size string"
@@ -98,6 +99,53 @@ def test_copies_do_not_decide_what_is_ordinary(spark):
     assert {r.doc_id for r in judged.where("not kept").collect()} == set()
 
 
+def test_perplexity_tells_word_order(spark):
+    """Made-up texts in which each word has three successors. All words begin and end alike, so only pairs of words show their order."""
+    draw = random.Random(4)
+    words = [f"o{a}{b}o" for a in "bdfgk" for b in "aeiu"]
+    follows = {w: draw.sample(words, 3) for w in words}
+
+    def text():
+        out = [draw.choice(words)]
+        while len(out) < 500:
+            out.append(draw.choice(follows[out[-1]]))
+        return out
+
+    rows = [(i, " ".join(text()), "en") for i in range(200)]
+    rows += [(1000 + i, " ".join(draw.sample(t, len(t))), "en") for i, t in enumerate(text() for _ in range(5))]
+    judged = quality_rules.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(5))
+    assert {r.doc_id for r in judged.where("not kept").collect()} == set(range(1000, 1005))
+
+
+def test_word_probabilities_are_those_of_all_other_texts(spark):
+    """Against a plain version; the third text stands there twice and counts once."""
+    import math
+
+    import numpy as np
+
+    known = ["a b a c", "b a c a b", "a c b d", "a c b d", "", "c a b a"]
+    rows = spark.createDataFrame(list(enumerate(known)), "doc_id long, text string").withColumn("lang", F.lit("en"))
+    pieces = quality_rules.text_pieces(quality_rules.with_copies(rows.repartition(3, "doc_id").cache()))
+    look = lambda piece: quality_rules.Words(quality_rules.opened(piece))
+    found = with_key_sums(pieces, 1, lambda piece: look(piece).counts()).collect()
+    seen = {}
+    for piece, counts in found:
+        words = look(piece)
+        logs = words.log_probabilities(counts, np.full(len(words.word), math.log(0.01)))
+        for i, doc in enumerate(quality_rules.opened(piece)["doc_id"].to_pylist()):
+            seen[doc] = np.exp(logs[words.starts[i] : words.starts[i + 1]])
+    assert sorted(seen) == list(range(6))
+    for doc, text in enumerate(known):
+        others = [t.split() for t in set(known) - {text}]
+        pairs = Counter(p for t in others for p in zip(["^", *t], t))
+        words = Counter(w for t in others for w in t)
+        places = words + Counter({"^": sum(map(bool, others))})
+        for (a, b), p in zip(zip(["^", *text.split()], text.split()), seen[doc]):
+            single = 0.95 * words[b] / sum(words.values()) + 0.05 * 0.01
+            want = (pairs[a, b] + quality_rules.PRIOR * single) / (places[a] + quality_rules.PRIOR)
+            assert p == pytest.approx(want)
+
+
 def test_model_probabilities_sum_to_one():
     import numpy as np
 
